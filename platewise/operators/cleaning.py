@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platewise.functions.numbers import digits_only, parse_number, parse_whole
+from platewise.operators.sql_fragments import STRICT_LISTINGS_CTE, number_sql
 
 LISTING_TEXT_COLUMNS = ["name", "city", "locality", "address", "cuisines", "currency"]
 
@@ -128,3 +129,68 @@ def explode_cuisines(listings: DataFrame) -> DataFrame:
     return listings.select("restaurant_id", F.posexplode(pieces).alias("pos", "cuisine")).select(
         "restaurant_id", (F.col("pos") + 1).cast("int").alias("position"), "cuisine"
     )
+
+
+# -- What each profile returns, as DuckDB SQL over the ``listings`` table. ----
+
+
+_WHOLE_VOTES = f"""CASE WHEN votes_d = round(votes_d) AND abs(votes_d) < 9.2e18 THEN CAST(votes_d AS BIGINT) END"""
+
+COERCE_NUMERIC_SQL = f"""
+SELECT restaurant_id,
+       CASE WHEN isfinite(r) THEN r END AS rating,
+       CASE WHEN isfinite(c) THEN c END AS cost,
+       CASE WHEN isfinite(v) THEN v END AS votes
+FROM (SELECT restaurant_id, {number_sql('rating')} AS r, {number_sql('cost')} AS c, {number_sql('votes')} AS v
+      FROM listings)
+"""
+
+CLEAN_STRICT_SQL = f"WITH {STRICT_LISTINGS_CTE.strip()} SELECT * FROM strict"
+
+CLEAN_LENIENT_SQL = f"""
+SELECT restaurant_id, name, city, locality, address, cuisines,
+       CASE WHEN isfinite(c) THEN c END AS cost, currency,
+       CASE WHEN isfinite(r) THEN r END AS rating, votes, latitude, longitude
+FROM (SELECT *, {number_sql('rating')} AS r, {number_sql('cost')} AS c FROM listings
+      WHERE rating IS NOT NULL AND rating <> '')
+"""
+
+CLEAN_REGEX_NUMERIC_SQL = """
+SELECT restaurant_id, name, city, locality, address, cuisines, cost, currency, rating, votes, latitude, longitude,
+       CAST(r_dec AS DOUBLE) AS avg_rating, CAST(c_dec AS DOUBLE) AS avg_cost
+FROM (SELECT *,
+             CASE WHEN r_txt <> '' AND length(r_txt) - length(replace(r_txt, '.', '')) <= 1
+                  THEN TRY_CAST(r_txt AS DOUBLE) END AS r_dec,
+             CASE WHEN c_txt <> '' AND length(c_txt) - length(replace(c_txt, '.', '')) <= 1
+                  THEN TRY_CAST(c_txt AS DOUBLE) END AS c_dec
+      FROM (SELECT *, regexp_replace(rating, '[^0-9.]', '', 'g') AS r_txt,
+                   regexp_replace(cost, '[^0-9.]', '', 'g') AS c_txt FROM listings))
+WHERE r_dec IS NOT NULL AND c_dec IS NOT NULL
+"""
+
+CLEAN_TRAINING_SQL = f"""
+SELECT restaurant_id, label, votes, avg_cost FROM (
+  SELECT restaurant_id,
+         CASE WHEN isfinite(l) THEN l END AS label,
+         CASE WHEN isfinite(v) THEN v END AS votes,
+         CASE WHEN isfinite(c) THEN c END AS avg_cost
+  FROM (SELECT restaurant_id, {number_sql('rating')} AS l, {number_sql('votes')} AS v,
+               {number_sql("replace(cost, ',', '')")} AS c FROM listings))
+WHERE label IS NOT NULL AND votes IS NOT NULL AND avg_cost IS NOT NULL
+"""
+
+LISTING_FEATURES_SQL = f"""
+WITH {STRICT_LISTINGS_CTE.strip()}
+SELECT restaurant_id,
+       CASE WHEN votes + 1 <> 0 THEN cost / CAST(votes + 1 AS DOUBLE) END AS cost_per_vote,
+       rating * votes AS rating_weighted
+FROM strict
+"""
+
+EXPLODE_CUISINES_SQL = """
+SELECT restaurant_id, CAST(1 AS INTEGER) AS position, CAST(NULL AS VARCHAR) AS cuisine
+FROM listings WHERE cuisines IS NULL OR cuisines = ''
+UNION ALL
+SELECT restaurant_id, CAST(generate_subscripts(parts, 1) AS INTEGER) AS position, unnest(parts) AS cuisine
+FROM (SELECT restaurant_id, string_split(cuisines, ', ') AS parts FROM listings WHERE cuisines <> '')
+"""

@@ -17,6 +17,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.numbers import DECIMAL_TEXT
+
 TEST_SHARE = 0.2
 SPLIT_BUCKETS = 1000
 SEED = 42
@@ -104,3 +106,20 @@ def count_changed_predictions(first: PipelineModel, second: PipelineModel, rows:
     once = first.transform(rows).select(*rows.columns, F.col("prediction").alias("first_prediction"))
     twice = second.transform(once)
     return twice.where(~F.col("prediction").eqNullSafe(F.col("first_prediction"))).count()
+
+
+# Training rows scaled by their sample standard deviations (DuckDB SQL over ``listings``).
+SCALED_FEATURES_SQL = """
+WITH parsed AS (
+  SELECT restaurant_id,
+         TRY_CAST(NULLIF(regexp_extract(rating, '{p}', 1), '') AS DOUBLE) AS label,
+         TRY_CAST(NULLIF(regexp_extract(votes, '{p}', 1), '') AS DOUBLE) AS votes,
+         TRY_CAST(NULLIF(regexp_extract(replace(cost, ',', ''), '{p}', 1), '') AS DOUBLE) AS avg_cost
+  FROM listings),
+training AS (SELECT * FROM parsed WHERE isfinite(label) AND isfinite(votes) AND isfinite(avg_cost)),
+s AS (SELECT stddev_samp(votes) AS sv, stddev_samp(avg_cost) AS sc FROM training)
+SELECT restaurant_id,
+       CASE WHEN sv IS NOT NULL AND sv <> 0 THEN votes / sv ELSE 0.0 END AS votes_scaled,
+       CASE WHEN sc IS NOT NULL AND sc <> 0 THEN avg_cost / sc ELSE 0.0 END AS cost_scaled
+FROM training, s
+""".replace("{p}", DECIMAL_TEXT)

@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, graph, insights
+from platewise.operators.graph import EDGES_CTE
+from platewise.operators.sql_fragments import (
+    REGEX_LISTINGS_CTE,
+    STRICT_LISTINGS_CTE,
+    exact_mean_key_sql,
+    exact_mean_sql,
+)
 from platewise.operators.topk import top_k
 from platewise.session import input_tag, work_path
 from platewise.sources.csv_exports import parse_export_bodies
@@ -168,3 +175,83 @@ def dashboard_overview(listings: DataFrame, k: int = 10) -> DataFrame:
 
 def run_dashboard_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_overview(read_table(spark, data_dir, "listings"))
+
+
+# -- What the jobs return, as DuckDB SQL over the source tables. ---------------
+
+_DIGITS = 12
+
+# Both digits-only reports, ranked.
+RESTAURANT_INSIGHTS_JOB_SQL = f"""
+WITH {REGEX_LISTINGS_CTE.strip()},
+cities AS (
+  SELECT NULLIF(city, '') AS group_value, {exact_mean_key_sql('r_dec', _DIGITS)} AS k,
+         {exact_mean_sql('r_dec', _DIGITS)} AS avg_rating, COUNT(*) AS total_restaurants,
+         {exact_mean_sql('c_dec', _DIGITS)} AS avg_cost
+  FROM regex_rows GROUP BY NULLIF(city, '')),
+cuisines AS (
+  SELECT NULLIF(cuisines, '') AS group_value, {exact_mean_key_sql('r_dec', _DIGITS)} AS k,
+         {exact_mean_sql('r_dec', _DIGITS)} AS avg_rating, COUNT(*) AS total_restaurants,
+         CAST(NULL AS DOUBLE) AS avg_cost
+  FROM regex_rows GROUP BY NULLIF(cuisines, ''))
+SELECT * FROM (
+  SELECT 'top_cities' AS report,
+         CAST(row_number() OVER (ORDER BY k DESC, total_restaurants DESC, group_value ASC NULLS LAST) AS INTEGER) AS rank,
+         group_value, avg_rating, total_restaurants, avg_cost FROM cities)
+WHERE rank <= 20
+UNION ALL
+SELECT * FROM (
+  SELECT 'top_cuisines' AS report,
+         CAST(row_number() OVER (ORDER BY k DESC, total_restaurants DESC, group_value ASC NULLS LAST) AS INTEGER) AS rank,
+         group_value, avg_rating, total_restaurants, avg_cost FROM cuisines)
+WHERE rank <= 20
+"""
+
+
+def _ranked_sql(report: str, src: str, dst: str, key: str, value: str, source: str, group: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT '{report}' AS report,
+         CAST(row_number() OVER (ORDER BY k DESC, src ASC NULLS LAST, dst ASC NULLS LAST) AS INTEGER) AS rank,
+         src, dst, value
+  FROM (SELECT {src} AS src, {dst} AS dst, {key}, {value} AS value FROM {source} GROUP BY {group}))
+WHERE rank <= 20"""
+
+
+_MEAN = f"{exact_mean_key_sql('rating')} AS k"
+_COUNT = "COUNT(*) AS k"
+_NORTH = "(SELECT * FROM edges WHERE contains(dst, 'North Indian'))"
+_SOUTH = "(SELECT * FROM edges WHERE contains(dst, 'South Indian'))"
+
+# The six graph summaries, ranked.
+CITY_CUISINE_GRAPH_JOB_SQL = f"""
+WITH {EDGES_CTE.strip()}
+{_ranked_sql('in_degree', 'CAST(NULL AS VARCHAR)', 'dst', _COUNT, 'CAST(COUNT(*) AS DOUBLE)', 'edges', 'dst')}
+UNION ALL
+{_ranked_sql('edge_rating', 'src', 'dst', _MEAN, exact_mean_sql('rating'), 'edges', 'src, dst')}
+UNION ALL
+{_ranked_sql('north_count', 'src', 'CAST(NULL AS VARCHAR)', _COUNT, 'CAST(COUNT(*) AS DOUBLE)', _NORTH, 'src')}
+UNION ALL
+{_ranked_sql('south_count', 'src', 'CAST(NULL AS VARCHAR)', _COUNT, 'CAST(COUNT(*) AS DOUBLE)', _SOUTH, 'src')}
+UNION ALL
+{_ranked_sql('north_rating', 'src', 'dst', _MEAN, exact_mean_sql('rating'), _NORTH, 'src, dst')}
+UNION ALL
+{_ranked_sql('south_rating', 'src', 'dst', _MEAN, exact_mean_sql('rating'), _SOUTH, 'src, dst')}
+"""
+
+# Ten top-rated and ten most-voted strict rows with the two features.
+DASHBOARD_OVERVIEW_JOB_SQL = f"""
+WITH {STRICT_LISTINGS_CTE.strip()},
+featured AS (
+  SELECT *, CASE WHEN votes + 1 <> 0 THEN cost / CAST(votes + 1 AS DOUBLE) END AS cost_per_vote,
+         rating * votes AS rating_weighted FROM strict)
+SELECT * FROM (
+  SELECT 'top_rated' AS board, CAST(row_number() OVER (ORDER BY rating DESC, restaurant_id) AS INTEGER) AS rank,
+         restaurant_id, name, city, cuisines, rating, cost, votes, cost_per_vote, rating_weighted FROM featured)
+WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'most_voted' AS board, CAST(row_number() OVER (ORDER BY votes DESC, restaurant_id) AS INTEGER) AS rank,
+         restaurant_id, name, city, cuisines, rating, cost, votes, cost_per_vote, rating_weighted FROM featured)
+WHERE rank <= 10
+"""

@@ -103,3 +103,22 @@ def run_rating_prediction_service_job(spark: SparkSession, data_dir: str) -> Dat
     out, topic = _dirs(spark, "rating_prediction_service_job", data_dir)
     model = model_jobs.forest_model(spark, data_dir)
     return rating_prediction_service(model, read_table(spark, data_dir, "prediction_requests"), out, topic)
+
+
+# -- What the services return, as DuckDB SQL over the source tables. -----------
+
+# One row per request with its number of recommendations after the top-20 cut.
+RECOMMENDATION_SERVICE_JOB_SQL = (
+    "WITH counted AS ("
+    + recommend.RECOMMEND_MATCH_COUNT_SQL.strip()
+    + ")\nSELECT q.request_id, 'recommendation' AS event, q.city, q.budget, q.min_rating, c.results\n"
+    "FROM rec_requests q JOIN counted c ON q.request_id = c.request_id"
+)
+
+# One row per non-empty question with its answer.
+QUESTION_ANSWER_SERVICE_JOB_SQL = (
+    "WITH answered AS ("
+    + questions.ANSWER_QUESTIONS_SQL.strip()
+    + ")\nSELECT a.question_id, 'chat_query' AS event, q.question AS query, a.answer AS response\n"
+    "FROM answered a JOIN chat_questions q ON a.question_id = q.question_id"
+)
