@@ -107,7 +107,8 @@ def read_export_files(spark: SparkSession, paths: list[str] | str, multiline: bo
     """Read export files with the encoding and quoting declared.
 
     Quoted line breaks need ``multiline``, which makes each file one split;
-    exports known to have none can turn it off so large files split.
+    exports known to have none can turn it off so large files split.  Spark's
+    reader turns a quoted CRLF into LF; ``parse_export_bodies`` keeps it.
     """
     raw = (
         spark.read.option("header", True)
