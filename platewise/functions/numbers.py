@@ -29,38 +29,49 @@ DIGITS_EXACT = "decimal(38,12)"
 _INF = float("inf")
 
 
-def _finite(value: Column) -> Column:
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(_INF)), value)
+def finite(value: Column) -> Column:
+    """The value when finite; NaN and infinities give null."""
+    return F.when(F.abs(value) < F.lit(_INF), value)
+
+
+def decimal_value(text: Column) -> Column:
+    """The decimal text as a double, possibly infinite on overflow; anything else null (one regex)."""
+    return F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double")
+
+
+def whole(value: Column) -> Column:
+    """A whole double that fits a long, as a long ('12.0' is 12, '12.5' null)."""
+    return F.when((value == F.rint(value)) & (F.abs(value) < F.lit(9.2e18)), value.cast("long"))
 
 
 def parse_number(text: Column) -> Column:
     """Trimmed finite decimal text to double; commas, units, NaN, inf and empty give null."""
-    body = F.regexp_extract(text, DECIMAL_TEXT, 1)
-    return _finite(F.when(body != "", body.try_cast("double")))
+    return finite(decimal_value(text))
 
 
 def parse_whole(text: Column) -> Column:
-    """``parse_number`` that is also whole ('12.0' is 12, '12.5' null) and fits a long."""
-    value = parse_number(text)
-    return F.when((value == F.rint(value)) & (F.abs(value) < F.lit(9.2e18)), value.cast("long"))
+    """``parse_number`` that is also whole and fits a long."""
+    return whole(parse_number(text))
 
 
 def digits_only_text(text: Column) -> Column:
     return F.regexp_replace(text, r"[^0-9.]", "")
 
 
-def digits_only_decimal(text: Column) -> Column:
-    """Digits-only rule as an exact decimal: empty text or more than one '.' gives null."""
-    kept = digits_only_text(text)
+def digits_text_to(kept: Column, type_name: str) -> Column:
+    """Digits-only text read as ``type_name``: empty text or more than one '.' gives null."""
     dots = F.length(kept) - F.length(F.replace(kept, F.lit("."), F.lit("")))
-    return F.when((kept != "") & (dots <= 1), kept.try_cast(DIGITS_EXACT))
+    return F.when((kept != "") & (dots <= 1), kept.try_cast(type_name))
+
+
+def digits_only_decimal(text: Column) -> Column:
+    """Digits-only rule as an exact decimal."""
+    return digits_text_to(digits_only_text(text), DIGITS_EXACT)
 
 
 def digits_only(text: Column) -> Column:
     """Digits-only rule as a double ('-5' gives 5, 'Rs. 500' gives 0.5, '1,200' gives 1200)."""
-    kept = digits_only_text(text)
-    dots = F.length(kept) - F.length(F.replace(kept, F.lit("."), F.lit("")))
-    return _finite(F.when((kept != "") & (dots <= 1), kept.try_cast("double")))
+    return finite(digits_text_to(digits_only_text(text), "double"))
 
 
 def exact_mean(value: Column, exact_type: str = EXACT) -> Column:

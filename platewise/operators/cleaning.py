@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from platewise.functions.numbers import digits_only, parse_number, parse_whole
+from platewise.functions.columns import evaluate_once
+from platewise.functions.numbers import (
+    decimal_value,
+    digits_only_text,
+    digits_text_to,
+    finite,
+    parse_number,
+    whole,
+)
 from platewise.operators.sql_fragments import STRICT_LISTINGS_CTE, number_sql
 
 LISTING_TEXT_COLUMNS = ["name", "city", "locality", "address", "cuisines", "currency"]
@@ -66,12 +74,9 @@ def clean_strict(listings: DataFrame) -> DataFrame:
     Every column takes part in the check, used or not; repeated rows stay and
     a rating of 0 is kept.
     """
-    parsed = listings.withColumns(
-        {
-            "rating": parse_number(F.col("rating")),
-            "cost": parse_number(F.col("cost")),
-            "votes": parse_whole(F.col("votes")),
-        }
+    raw = evaluate_once(listings, {c: decimal_value(F.col(c)) for c in ["rating", "cost", "votes"]})
+    parsed = raw.withColumns(
+        {"rating": finite(F.col("rating")), "cost": finite(F.col("cost")), "votes": whole(finite(F.col("votes")))}
     )
     return drop_incomplete(parsed)
 
@@ -88,22 +93,30 @@ def clean_regex_numeric(listings: DataFrame) -> DataFrame:
 
     Raw columns are returned unchanged beside the two new ones.
     """
-    return listings.withColumns(
-        {"avg_rating": digits_only(F.col("rating")), "avg_cost": digits_only(F.col("cost"))}
+    kept = evaluate_once(
+        listings, {"avg_rating": digits_only_text(F.col("rating")), "avg_cost": digits_only_text(F.col("cost"))}
+    )
+    return kept.withColumns(
+        {
+            "avg_rating": finite(digits_text_to(F.col("avg_rating"), "double")),
+            "avg_cost": finite(digits_text_to(F.col("avg_cost"), "double")),
+        }
     ).where(F.col("avg_rating").isNotNull() & F.col("avg_cost").isNotNull())
 
 
 def clean_training(listings: DataFrame) -> DataFrame:
     """Training rows: label, votes and avg_cost (commas removed) as doubles, incomplete rows dropped."""
-    return (
-        listings.select(
-            "restaurant_id",
-            parse_number(F.col("rating")).alias("label"),
-            parse_number(F.col("votes")).alias("votes"),
-            parse_number(F.replace(F.col("cost"), F.lit(","), F.lit(""))).alias("avg_cost"),
-        )
-        .where(F.col("label").isNotNull() & F.col("votes").isNotNull() & F.col("avg_cost").isNotNull())
+    raw = evaluate_once(
+        listings.select("restaurant_id", "rating", "votes", "cost"),
+        {
+            "label": decimal_value(F.col("rating")),
+            "votes": decimal_value(F.col("votes")),
+            "avg_cost": decimal_value(F.replace(F.col("cost"), F.lit(","), F.lit(""))),
+        },
     )
+    return raw.select(
+        "restaurant_id", *[finite(F.col(c)).alias(c) for c in ["label", "votes", "avg_cost"]]
+    ).where(F.col("label").isNotNull() & F.col("votes").isNotNull() & F.col("avg_cost").isNotNull())
 
 
 def listing_features(strict: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.columns import evaluate_once
 from platewise.functions.json_events import (
     allow_duplicate_keys,
     as_text,
@@ -49,8 +50,8 @@ LATEST_MICROS = 4_102_444_800_000_000
 def with_payload(records: DataFrame) -> DataFrame:
     """Add ``payload`` (VARIANT or null) and ``is_valid`` (payload is a JSON object)."""
     allow_duplicate_keys(records)
-    payload = parse_payload(utf8_text(F.col("value")))
-    return records.withColumn("payload", payload).withColumn("is_valid", is_object(F.col("payload")))
+    parsed = evaluate_once(records, {"payload": parse_payload(utf8_text(F.col("value")))})
+    return parsed.withColumn("is_valid", is_object(F.col("payload")))
 
 
 def decode_events(records: DataFrame, extra: list[str] | None = None) -> DataFrame:

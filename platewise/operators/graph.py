@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.numbers import exact_mean, parse_number
+from platewise.functions.columns import evaluate_once
+from platewise.functions.numbers import decimal_value, exact_mean, finite
 from platewise.operators.cleaning import blank_to_null
 from platewise.operators.sql_fragments import exact_mean_key_sql, exact_mean_sql, number_sql
 from platewise.operators.topk import top_k
@@ -32,10 +33,11 @@ def graph_vertices(listings: DataFrame) -> DataFrame:
 
 def graph_edges(listings: DataFrame) -> DataFrame:
     """One (src city, dst cuisine string, rating) edge per listing with all three present."""
-    return listings.select(
+    raw = evaluate_once(listings.select("city", "cuisines", "rating"), {"rating": decimal_value(F.col("rating"))})
+    return raw.select(
         blank_to_null(F.col("city")).alias("src"),
         blank_to_null(F.col("cuisines")).alias("dst"),
-        parse_number(F.col("rating")).alias("rating"),
+        finite(F.col("rating")).alias("rating"),
     ).where(F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("rating").isNotNull())
 
 

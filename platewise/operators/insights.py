@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.numbers import DIGITS_EXACT, digits_only_decimal, exact_mean, parse_number
+from platewise.functions.columns import evaluate_once
+from platewise.functions.numbers import DIGITS_EXACT, decimal_value, digits_only_text, digits_text_to, exact_mean, finite
 from platewise.operators.cleaning import blank_to_null, split_cuisines
 from platewise.operators.sql_fragments import (
     EXPLODED_CTE,
@@ -29,15 +30,16 @@ from platewise.operators.topk import top_k
 
 def regex_report_rows(listings: DataFrame) -> DataFrame:
     """Rows kept by the digits-only rule, with exact decimal rating and cost and blank keys as null."""
-    return (
-        listings.select(
-            blank_to_null(F.col("city")).alias("city"),
-            blank_to_null(F.col("cuisines")).alias("cuisines"),
-            digits_only_decimal(F.col("rating")).alias("rating_dec"),
-            digits_only_decimal(F.col("cost")).alias("cost_dec"),
-        )
-        .where(F.col("rating_dec").isNotNull() & F.col("cost_dec").isNotNull())
+    kept = evaluate_once(
+        listings.select("city", "cuisines", "rating", "cost"),
+        {"rating_txt": digits_only_text(F.col("rating")), "cost_txt": digits_only_text(F.col("cost"))},
     )
+    return kept.select(
+        blank_to_null(F.col("city")).alias("city"),
+        blank_to_null(F.col("cuisines")).alias("cuisines"),
+        digits_text_to(F.col("rating_txt"), DIGITS_EXACT).alias("rating_dec"),
+        digits_text_to(F.col("cost_txt"), DIGITS_EXACT).alias("cost_dec"),
+    ).where(F.col("rating_dec").isNotNull() & F.col("cost_dec").isNotNull())
 
 
 def _rank_by_rating(grouped: DataFrame, key: str, k: int) -> DataFrame:
@@ -252,12 +254,12 @@ def exploded_rows(rows: DataFrame) -> DataFrame:
     parse; pieces come from splitting on exactly ', '; null or empty city or
     piece is left out.
     """
-    parsed = rows.select(
-        "city",
-        "cuisines",
-        parse_number(F.col("rating")).alias("rating"),
-        parse_number(F.col("votes")).alias("votes"),
-    ).where(F.col("rating").isNotNull() & F.col("votes").isNotNull() & (F.col("city") != ""))
+    raw = evaluate_once(
+        rows.select("city", "cuisines", "rating", "votes"),
+        {"rating": decimal_value(F.col("rating")), "votes": decimal_value(F.col("votes"))},
+    )
+    parsed = raw.select("city", "cuisines", finite(F.col("rating")).alias("rating"), finite(F.col("votes")).alias("votes"))
+    parsed = parsed.where(F.col("rating").isNotNull() & F.col("votes").isNotNull() & (F.col("city") != ""))
     return parsed.select("city", F.explode(split_cuisines(F.col("cuisines"))).alias("cuisine"), "rating").where(
         F.col("cuisine") != ""
     )
