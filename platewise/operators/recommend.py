@@ -10,15 +10,16 @@ averaged, over their number.  The 20 best scores are kept.
 
 Plan, built to scale with requests and listings:
 
-1. Identical requests are served once (a request *signature*).
-2. The pattern is matched against distinct (city, cuisines) strings, not
-   listing rows, and invalid patterns are set aside first.
-3. Candidates come from an equi-join on (city, cuisines) with cost and
-   rating as residual conditions.
-4. votes_pct comes from a per-(signature, votes) histogram: a partial
+1. Identical requests are served once (a request *signature*, keyed by
+   the smallest request id that has it).
+2. Requests without a pattern join listings on city.  Patterns are matched
+   against distinct (pattern, cuisines) strings, not listing rows, after
+   invalid patterns are set aside; those requests join listings on
+   (city, cuisines).  Cost and rating are residual join conditions.
+3. votes_pct comes from a per-(signature, votes) histogram: a partial
    aggregate, a running sum over distinct vote values and a join back, so no
    task ever holds all candidates of one request.
-5. The top 20 per signature use a row_number filter that Spark turns into a
+4. The top 20 per signature use a row_number filter that Spark turns into a
    per-partition group limit before the shuffle.
 """
 
@@ -45,35 +46,88 @@ def request_frame(spark: SparkSession, city: str, budget: float, min_rating: flo
     )
 
 
+def request_signatures(requests: DataFrame) -> DataFrame:
+    """request_id -> sig_id: identical usable requests share one signature, named by their smallest id.
+
+    Requests with a null city, budget or min_rating get no signature.
+    """
+    usable = requests.where(
+        F.col("city").isNotNull() & F.col("budget").isNotNull() & F.col("min_rating").isNotNull()
+    ).select("request_id", "city", "budget", "min_rating", F.coalesce(F.col("cuisine"), F.lit("")).alias("pattern"))
+    sig_id = F.min("request_id").over(Window.partitionBy(*SIGNATURE))
+    return usable.withColumn("sig_id", sig_id)
+
+
 def _signatures(requests: DataFrame) -> DataFrame:
-    """Distinct usable request signatures; null fields and invalid patterns give none."""
+    """One row per signature: sig_id, city, budget, min_rating, pattern; invalid patterns set aside."""
     usable = requests.where(
         F.col("city").isNotNull() & F.col("budget").isNotNull() & F.col("min_rating").isNotNull()
-    ).select("city", "budget", "min_rating", F.coalesce(F.col("cuisine"), F.lit("")).alias("pattern"))
-    sigs = usable.distinct()
-    patterns = sigs.select("pattern").distinct().where(F.col("pattern") != "")
-    valid = patterns.where(pattern_is_valid(F.col("pattern"))).select("pattern")
-    return sigs.where(F.col("pattern") == "").unionByName(sigs.join(valid, "pattern", "left_semi"))
+    ).select("request_id", "city", "budget", "min_rating", F.coalesce(F.col("cuisine"), F.lit("")).alias("pattern"))
+    sigs = usable.groupBy(*SIGNATURE).agg(F.min("request_id").alias("sig_id"))
+    checked = (
+        sigs.select("pattern").distinct().where(F.col("pattern") != "")
+        .withColumn("valid", pattern_is_valid(F.col("pattern")))
+    )
+    return sigs.join(checked, "pattern", "left").where(
+        (F.col("pattern") == "") | F.col("valid")
+    ).select("sig_id", *SIGNATURE)
+
+
+# Characters that give a pattern regular-expression meaning; without them it is plain text.
+PATTERN_SYNTAX = r"[\\^$.|?*+()\[\]{}]"
+
+
+def _pattern_hits(pairs: DataFrame) -> DataFrame:
+    """(pattern, cuisines) pairs whose cuisines contain a match of the pattern.
+
+    Plain-text patterns use a substring test; the others are grouped by
+    pattern so each compiled expression is reused across its rows.
+    """
+    literal = ~F.col("pattern").rlike(PATTERN_SYNTAX)
+    plain = pairs.where(literal & F.col("cuisines").contains(F.col("pattern")))
+    regex = (
+        pairs.where(~literal)
+        .repartition("pattern")
+        .sortWithinPartitions("pattern")
+        .where(F.regexp_like(F.col("cuisines"), F.col("pattern")))
+    )
+    return plain.unionByName(regex)
 
 
 def candidates(strict: DataFrame, requests: DataFrame) -> DataFrame:
-    """Signature columns plus the candidate listing columns, one row per (signature, candidate)."""
-    listings = strict.select(*CANDIDATE_COLUMNS)
+    """(sig_id, restaurant_id, rating, votes): one row per signature and candidate listing row."""
+    listings = strict.select("restaurant_id", "city", "cuisines", "rating", "cost", "votes")
     sigs = _signatures(requests)
+    plain = sigs.where(F.col("pattern") == "").select("sig_id", "city", "budget", "min_rating")
+    patterned = sigs.where(F.col("pattern") != "")
+    # A pattern is matched once per distinct (pattern, cuisines) pair among the
+    # cities it is asked for, never per listing row.
     combos = listings.select("city", "cuisines").distinct()
-    matched = sigs.join(combos, "city").where(
-        F.when(F.col("pattern") == "", F.lit(True)).otherwise(F.regexp_like(F.col("cuisines"), F.col("pattern")))
-    )
-    return listings.join(matched, ["city", "cuisines"]).where(
-        (F.col("cost") <= F.col("budget")) & (F.col("rating") >= F.col("min_rating"))
+    pairs = patterned.select("city", "pattern").distinct().join(combos, "city").select("pattern", "cuisines").distinct()
+    matched = patterned.join(_pattern_hits(pairs), "pattern").select(
+        "sig_id", "city", "cuisines", "budget", "min_rating"
     )
+    in_budget = (F.col("cost") <= F.col("budget")) & (F.col("rating") >= F.col("min_rating"))
+    by_city = listings.join(plain, "city").where(in_budget)
+    by_pattern = listings.join(matched, ["city", "cuisines"]).where(in_budget)
+    keep = ["sig_id", "restaurant_id", "rating", "votes"]
+    return by_city.select(*keep).unionByName(by_pattern.select(*keep))
+
+
+def listing_details(strict: DataFrame) -> DataFrame:
+    """One row of display columns per restaurant_id (rows sharing an id are copies)."""
+    return strict.select(*CANDIDATE_COLUMNS).dropDuplicates(["restaurant_id"])
 
 
 def vote_histogram(cands: DataFrame) -> DataFrame:
-    """Per signature and votes value: candidates with equal votes, with fewer votes, and in all."""
-    per_value = cands.groupBy(*SIGNATURE, "votes").agg(F.count(F.lit(1)).alias("equal"))
-    below = Window.partitionBy(*SIGNATURE).orderBy("votes").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*SIGNATURE)
+    """Per signature and votes value: candidates with equal votes, with fewer votes, and in all.
+
+    The histogram has one row per distinct votes value of a signature, so
+    the running sum never holds a signature's candidates in one task.
+    """
+    per_value = cands.groupBy("sig_id", "votes").agg(F.count(F.lit(1)).alias("equal"))
+    below = Window.partitionBy("sig_id").orderBy("votes").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("sig_id")
     return per_value.withColumns(
         {
             "fewer": F.coalesce(F.sum("equal").over(below), F.lit(0)),
@@ -88,34 +142,34 @@ def scored_candidates(strict: DataFrame, requests: DataFrame) -> DataFrame:
     hist = vote_histogram(cands)
     votes_pct = (F.col("fewer") + (F.col("equal") + 1) / F.lit(2.0)) / F.col("n")
     return (
-        cands.join(hist, [*SIGNATURE, "votes"])
+        cands.join(hist, ["sig_id", "votes"])
         .withColumn("votes_pct", votes_pct)
         .withColumn("score", F.col("rating") * F.lit(RATING_WEIGHT) + F.col("votes_pct") * F.lit(VOTES_WEIGHT))
     )
 
 
 def _top_per_signature(scored: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy(*SIGNATURE).orderBy(F.col("score").desc(), F.col("restaurant_id").asc())
+    order = Window.partitionBy("sig_id").orderBy(F.col("score").desc(), F.col("restaurant_id").asc())
     return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
 
 
-def _with_signature(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("pattern", F.coalesce(F.col("cuisine"), F.lit("")))
+def _request_ids(requests: DataFrame) -> DataFrame:
+    """request_id -> sig_id for usable requests."""
+    return request_signatures(requests).select("request_id", "sig_id")
 
 
 def recommend_batch(strict: DataFrame, requests: DataFrame, k: int = TOP_N) -> DataFrame:
-    """Top-k candidates per request: request_id, rank, restaurant_id, score (plus candidate columns)."""
+    """Top-k candidates per request: request_id, rank, restaurant_id, rating, votes, votes_pct, score."""
     top = _top_per_signature(scored_candidates(strict, requests), k)
-    return _with_signature(requests).select("request_id", *SIGNATURE).join(top, SIGNATURE)
+    return _request_ids(requests).join(top, "sig_id").drop("sig_id")
 
 
 def recommend_match_count(strict: DataFrame, requests: DataFrame, k: int = TOP_N) -> DataFrame:
     """Recommendations each request gets after the top-k cut, 0 included."""
-    counts = vote_histogram(candidates(strict, requests)).select(*SIGNATURE, "n").distinct()
-    return (
-        _with_signature(requests)
-        .join(counts, SIGNATURE, "left")
-        .select("request_id", F.least(F.coalesce(F.col("n"), F.lit(0)), F.lit(k)).cast("int").alias("results"))
+    counts = candidates(strict, requests).groupBy("sig_id").agg(F.count(F.lit(1)).alias("n"))
+    ids = _request_ids(requests).join(counts, "sig_id")
+    return requests.select("request_id").join(ids, "request_id", "left").select(
+        "request_id", F.least(F.coalesce(F.col("n"), F.lit(0)), F.lit(k)).cast("int").alias("results")
     )
 
 
@@ -128,9 +182,9 @@ def recommend_score(strict: DataFrame, request: DataFrame) -> DataFrame:
 
 
 def recommend(strict: DataFrame, request: DataFrame, k: int = TOP_N) -> DataFrame:
-    """Top-k restaurants for one request, ranked by score."""
-    top = _top_per_signature(scored_candidates(strict, request), k)
-    return top.select("rank", *CANDIDATE_COLUMNS, "score")
+    """Top-k restaurants for one request, ranked by score, with their display columns."""
+    top = _top_per_signature(scored_candidates(strict, request), k).select("rank", "restaurant_id", "score")
+    return top.join(listing_details(strict), "restaurant_id").select("rank", *CANDIDATE_COLUMNS, "score")
 
 
 _S = STRICT_LISTINGS_CTE.strip()
