@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -65,9 +66,14 @@ def test_hourly_windows_count_between_on_time_and_all_rows(spark, scratch):
     split_into_files("event_records", topic, 4)
     out, ckpt = os.path.join(scratch, "windows"), os.path.join(scratch, "ckpt")
     append_parquet(sev.hourly_trending_cities(stream_topic(spark, topic, max_files_per_trigger=1)), out, ckpt)
-    got = {(r.window_start, r.city): r.events for r in spark.read.parquet(out).collect()}
+    closed = spark.read.parquet(out)
+    still_open = sev.open_hourly_windows(spark, ckpt)
+    got = {(r.window_start, r.city): r.events for r in closed.unionByName(still_open).collect()}
+    assert closed.join(still_open, ["window_start", "city"]).count() == 0
     rec = events.recommendation_events(read_topic(spark, topic))
-    timed = rec.select("city", events.event_time(events.field(F.col("payload"), "timestamp")).alias("t")).where(
+    timed = rec.select(
+        "city", "partition", "offset", events.event_time(events.field(F.col("payload"), "timestamp")).alias("t")
+    ).where(
         F.col("t").isNotNull()
     )
     full = {
@@ -77,6 +83,18 @@ def test_hourly_windows_count_between_on_time_and_all_rows(spark, scratch):
     assert got, "some closed windows are emitted"
     for key, n in got.items():
         assert 0 < n <= full[key]
+    newest = max(full)
+    assert newest in got, "the newest hour is reported from state"
+    ordered = timed.select("city", "t", "partition", "offset").orderBy("partition", "offset").collect()
+    on_time, latest = {}, None
+    for row in ordered:
+        late = latest is not None and row.t < latest - dt.timedelta(minutes=10)
+        latest = row.t if latest is None else max(latest, row.t)
+        if not late:
+            key = (row.t.replace(minute=0, second=0, microsecond=0), row.city)
+            on_time[key] = on_time.get(key, 0) + 1
+    for key, n in on_time.items():
+        assert got.get(key, 0) >= n, key
 
 
 def test_request_stream_equals_batch(spark, scratch):
