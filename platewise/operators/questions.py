@@ -21,14 +21,33 @@ def classify_questions(questions: DataFrame, text_col: str = "question") -> Data
 
 
 def answer_table(strict: DataFrame) -> DataFrame:
-    """(intent, answer) for best, cheap, city, popular and help; at most five rows."""
-    best = insights.top_rated(strict, 1).select(F.lit("best").alias("intent"), F.col("name").alias("answer"))
-    cheap = insights.cheapest(strict).select(F.lit("cheap").alias("intent"), F.col("name").alias("answer"))
-    city = insights.best_city(strict).select(F.lit("city").alias("intent"), F.col("city").alias("answer"))
-    popular = insights.most_voted(strict, 1).select(F.lit("popular").alias("intent"), F.col("name").alias("answer"))
+    """(intent, answer) for best, cheap, city, popular and help; five rows.
+
+    best, cheap and popular come from one aggregation pass (``max_by`` /
+    ``min_by`` with the restaurant id breaking ties toward the smaller id);
+    the best city needs its own grouping.  With no listings the four
+    answers are null.
+    """
     spark = strict.sparkSession
+    rid = F.col("restaurant_id")
+    picks = strict.agg(
+        F.max_by("name", F.struct(F.col("rating"), -rid)).alias("best"),
+        F.min_by("name", F.struct(F.col("cost"), rid)).alias("cheap"),
+        F.max_by("name", F.struct(F.col("votes"), -rid)).alias("popular"),
+    )
+    by_name = picks.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("best").alias("intent"), F.col("best").alias("answer")),
+                F.struct(F.lit("cheap").alias("intent"), F.col("cheap").alias("answer")),
+                F.struct(F.lit("popular").alias("intent"), F.col("popular").alias("answer")),
+            )
+        ).alias("a")
+    ).select("a.*")
+    best_city = insights.best_city(strict).select(F.col("city").alias("answer"))
+    city = spark.range(1).select(F.lit("city").alias("intent"), best_city.select("answer").scalar().alias("answer"))
     helper = spark.range(1).select(F.lit(HELP_INTENT).alias("intent"), F.lit(HELP_TEXT).alias("answer"))
-    return best.unionByName(cheap).unionByName(city).unionByName(popular).unionByName(helper)
+    return by_name.unionByName(city).unionByName(helper)
 
 
 def answer_questions(strict: DataFrame, questions: DataFrame, text_col: str = "question") -> DataFrame:
