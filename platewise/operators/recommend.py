@@ -94,6 +94,22 @@ def _pattern_hits(pairs: DataFrame) -> DataFrame:
     return plain.unionByName(regex)
 
 
+CITY_BUCKETS = 16
+
+
+def salted_city_join(listings: DataFrame, sigs: DataFrame, buckets: int = CITY_BUCKETS) -> DataFrame:
+    """listings joined to signatures on city, with each city's rows spread over ``buckets`` tasks.
+
+    One city may hold a large share of all listings; joined on city alone,
+    all of its rows and requests would meet in one task.  Each listing gets
+    a bucket from a hash of its id and each signature is copied once per
+    bucket, so the rows of a hot city are joined in ``buckets`` tasks.
+    """
+    salted = listings.withColumn("bucket", F.pmod(F.xxhash64("restaurant_id"), F.lit(buckets)).cast("int"))
+    copies = sigs.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(copies, ["city", "bucket"]).drop("bucket")
+
+
 def candidates(strict: DataFrame, requests: DataFrame) -> DataFrame:
     """(sig_id, restaurant_id, rating, votes): one row per signature and candidate listing row."""
     listings = strict.select("restaurant_id", "city", "cuisines", "rating", "cost", "votes")
@@ -108,7 +124,7 @@ def candidates(strict: DataFrame, requests: DataFrame) -> DataFrame:
         "sig_id", "city", "cuisines", "budget", "min_rating"
     )
     in_budget = (F.col("cost") <= F.col("budget")) & (F.col("rating") >= F.col("min_rating"))
-    by_city = listings.join(plain, "city").where(in_budget)
+    by_city = salted_city_join(listings, plain).where(in_budget)
     by_pattern = listings.join(matched, ["city", "cuisines"]).where(in_budget)
     keep = ["sig_id", "restaurant_id", "rating", "votes"]
     return by_city.select(*keep).unionByName(by_pattern.select(*keep))
