@@ -276,3 +276,30 @@ def encode_events(rows: DataFrame, key: Column, fields: list[str], timestamp: Co
     ts = timestamp if timestamp is not None else F.unix_micros(F.current_timestamp()) / F.lit(1e6)
     body = F.struct(*[F.col(f) for f in fields if f != "timestamp"], ts.alias("timestamp"))
     return rows.select(key.cast("binary").alias("key"), F.to_json(body).cast("binary").alias("value"))
+
+
+# Lateness bands, by seconds from event time to broker time: (name, upper bound).
+LATENESS_BANDS = [("early", -60.0), ("on_time", 60.0), ("minutes", 3600.0), ("hours", 86400.0)]
+
+
+def lateness_band(seconds: Column) -> Column:
+    band = F.lit("days")
+    for name, upper in reversed(LATENESS_BANDS):
+        band = F.when(seconds < F.lit(upper), F.lit(name)).otherwise(band)
+    return F.when(seconds.isNull(), F.lit("no_event_time")).otherwise(band)
+
+
+def event_lateness(records: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Valid events per broker hour and lateness band, with the largest lateness seen.
+
+    Lateness is broker time minus event time.  The spread of the 'minutes'
+    and 'hours' bands shows what watermark an event-time job needs, and a
+    large 'early' band points at a time zone mismatch in text timestamps.
+    """
+    typed = normalize_events(records, zone)
+    seconds = (F.unix_micros("broker_time") - F.unix_micros("event_time")) / F.lit(1e6)
+    return (
+        typed.select(F.date_trunc("hour", "broker_time").alias("broker_hour"), seconds.alias("lateness_s"))
+        .groupBy("broker_hour", lateness_band(F.col("lateness_s")).alias("band"))
+        .agg(F.count(F.lit(1)).alias("events"), F.max("lateness_s").alias("max_lateness_s"))
+    )

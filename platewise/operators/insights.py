@@ -302,3 +302,43 @@ SELECT cuisine, rating FROM (
   FROM exploded GROUP BY cuisine)
 ORDER BY k DESC, cuisine ASC LIMIT 10
 """
+
+
+# ---------------------------------------------------------------------------
+# Data quality: one city written several ways.
+# ---------------------------------------------------------------------------
+
+
+def city_key(city: Column) -> Column:
+    """A city text trimmed and lower-cased: the spelling-insensitive key."""
+    return F.lower(F.trim(city))
+
+
+def city_text_variants(listings: DataFrame) -> DataFrame:
+    """Cities written in more than one exact text (case, padding), with their spellings.
+
+    Every report here groups by exact city text, so 'Ravangar' and
+    'ravangar ' count as two cities; this lists where that happens and how
+    many listings each key covers.  A key's spellings are few, so collecting
+    them per key stays small.
+    """
+    spellings = listings.where(F.col("city").isNotNull() & (F.col("city") != "")).groupBy("city").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return (
+        spellings.groupBy(city_key(F.col("city")).alias("city_key"))
+        .agg(
+            F.count(F.lit(1)).alias("variants"),
+            F.sum("n").alias("listings"),
+            F.sort_array(F.collect_list("city")).alias("texts"),
+        )
+        .where(F.col("variants") > 1)
+    )
+
+
+# Cities written in more than one exact text.
+CITY_TEXT_VARIANTS_SQL = """
+SELECT city_key, COUNT(*) AS variants, SUM(n) AS listings, list_sort(list(city)) AS texts
+FROM (SELECT city, lower(trim(city)) AS city_key, COUNT(*) AS n FROM listings WHERE city <> '' GROUP BY city)
+GROUP BY city_key HAVING COUNT(*) > 1
+"""

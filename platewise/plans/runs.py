@@ -192,3 +192,7 @@ def run_graph_cuisine_subset_count(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_graph_cuisine_subset_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.subset_rating(_edges(spark, data_dir), graph.NORTH)
+
+
+def run_city_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.city_text_variants(_listings(spark, data_dir))

@@ -22,6 +22,7 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-
     if not len(got):
         return
     cols = list(got.columns)
+    got, expected = _hashable(got), _hashable(expected)
     g = got.sort_values(cols, na_position="last").reset_index(drop=True)
     e = expected.sort_values(cols, na_position="last").reset_index(drop=True)
     for c in cols:
@@ -32,3 +33,12 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-
         else:
             bad = ~((a.astype(object) == b.astype(object)) | (a.isna() & b.isna()))
         assert not bad.any(), f"column {c}: {g[bad].head(3).to_dict('records')} vs {e[bad].head(3).to_dict('records')}"
+
+
+def _hashable(df: pd.DataFrame) -> pd.DataFrame:
+    """Array cells as tuples, so rows can be sorted and compared."""
+    out = df.copy()
+    for c in out.columns:
+        if out[c].dtype == object:
+            out[c] = out[c].map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, (str, bytes)) else v)
+    return out

@@ -214,3 +214,28 @@ def test_running_aggregates_as_batch(case):
     for q in chats:
         want_q[q] = want_q.get(q, 0) + 1
     assert {r.query: r.queries for r in sev.popular_queries(df).collect()} == want_q
+
+
+def test_lateness_bands(case):
+    df, rows = case
+    got = {(r.broker_hour, r.band): (r.events, r.max_lateness_s) for r in events.event_lateness(df).collect()}
+    want = {}
+    for rec in rows:
+        obj, _ = payload(rec["value"])
+        if obj is None:
+            continue
+        broker = rec["timestamp"].replace(tzinfo=None)
+        t = _epoch(obj.get("timestamp"))
+        if t is None:
+            band, late = "no_event_time", None
+        else:
+            late = (broker - t).total_seconds()
+            band = ("early" if late < -60 else "on_time" if late < 60 else "minutes" if late < 3600
+                    else "hours" if late < 86400 else "days")
+        key = (broker.replace(minute=0, second=0, microsecond=0), band)
+        n, m = want.get(key, (0, None))
+        want[key] = (n + 1, late if m is None else (m if late is None else max(m, late)))
+    assert got.keys() == want.keys()
+    for key, (n, m) in want.items():
+        assert got[key][0] == n
+        assert (got[key][1] is None and m is None) or abs(got[key][1] - m) < 1e-5

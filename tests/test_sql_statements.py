@@ -60,6 +60,7 @@ CASES = {
         service_jobs.QUESTION_ANSWER_SERVICE_JOB_SQL,
     ),
     "recommend_request_stream": (stream_jobs.run_recommend_request_stream, recommend.RECOMMEND_BATCH_SQL),
+    "city_text_variants": (runs.run_city_text_variants, insights.CITY_TEXT_VARIANTS_SQL),
 }
 
 
