@@ -152,10 +152,8 @@ def vote_histogram(cands: DataFrame) -> DataFrame:
     )
 
 
-def scored_candidates(strict: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every candidate of every signature with votes_pct and score."""
-    cands = candidates(strict, requests)
-    hist = vote_histogram(cands)
+def score(cands: DataFrame, hist: DataFrame) -> DataFrame:
+    """votes_pct (ascending votes rank with ties averaged, over n) and score for candidate rows."""
     votes_pct = (F.col("fewer") + (F.col("equal") + 1) / F.lit(2.0)) / F.col("n")
     return (
         cands.join(hist, ["sig_id", "votes"])
@@ -164,6 +162,17 @@ def scored_candidates(strict: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def scored_candidates(strict: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every candidate of every signature with votes_pct and score."""
+    cands = candidates(strict, requests)
+    return score(cands, vote_histogram(cands))
+
+
+def top_scored(strict: DataFrame, requests: DataFrame, k: int) -> DataFrame:
+    """The k best-scored candidates per signature."""
+    return _top_per_signature(scored_candidates(strict, requests), k)
+
+
 def _top_per_signature(scored: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("sig_id").orderBy(F.col("score").desc(), F.col("restaurant_id").asc())
     return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
@@ -176,7 +185,7 @@ def _request_ids(requests: DataFrame) -> DataFrame:
 
 def recommend_batch(strict: DataFrame, requests: DataFrame, k: int = TOP_N) -> DataFrame:
     """Top-k candidates per request: request_id, rank, restaurant_id, rating, votes, votes_pct, score."""
-    top = _top_per_signature(scored_candidates(strict, requests), k)
+    top = top_scored(strict, requests, k)
     return _request_ids(requests).join(top, "sig_id").drop("sig_id")
 
 
@@ -199,7 +208,7 @@ def recommend_score(strict: DataFrame, request: DataFrame) -> DataFrame:
 
 def recommend(strict: DataFrame, request: DataFrame, k: int = TOP_N) -> DataFrame:
     """Top-k restaurants for one request, ranked by score, with their display columns."""
-    top = _top_per_signature(scored_candidates(strict, request), k).select("rank", "restaurant_id", "score")
+    top = top_scored(strict, request, k).select("rank", "restaurant_id", "score")
     return top.join(listing_details(strict), "restaurant_id").select("rank", *CANDIDATE_COLUMNS, "score")
 
 
