@@ -303,3 +303,43 @@ def event_lateness(records: DataFrame, zone: str = "UTC") -> DataFrame:
         .groupBy("broker_hour", lateness_band(F.col("lateness_s")).alias("band"))
         .agg(F.count(F.lit(1)).alias("events"), F.max("lateness_s").alias("max_lateness_s"))
     )
+
+
+# Fields of each app event payload besides event and timestamp, by producer.
+INTERACTION_FIELDS = {
+    "recommendation": ["city", "budget", "min_rating", "results"],
+    "manual_entry": ["city", "rating", "cost"],
+    "rating_prediction": ["votes", "cost", "prediction"],
+    "chat_query": ["query", "response"],
+}
+
+
+def interaction_events(
+    served: DataFrame | None = None,
+    manual: DataFrame | None = None,
+    predicted: DataFrame | None = None,
+    answered: DataFrame | None = None,
+) -> DataFrame:
+    """Wire records for the app's four interaction events, as one table.
+
+    ``served`` has city, budget, min_rating, results (recommendation
+    results); ``manual`` has city, rating, cost (entries typed by hand, also
+    sent as recommendation events); ``predicted`` has votes, cost,
+    prediction; ``answered`` has query, response.  Each row becomes one
+    (key, value) record keyed by its event type.
+    """
+    parts = []
+    for rows, kind in [(served, "recommendation"), (manual, "manual_entry"), (predicted, "rating_prediction"),
+                       (answered, "chat_query")]:
+        if rows is None:
+            continue
+        event = "recommendation" if kind == "manual_entry" else kind
+        fields = INTERACTION_FIELDS[kind]
+        tagged = rows.select(F.lit(event).alias("event"), *fields)
+        parts.append(encode_events(tagged, F.lit(event), ["event", *fields]))
+    if not parts:
+        raise ValueError("no interaction rows given")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -124,7 +124,7 @@ def read_export_files(spark: SparkSession, paths: list[str] | str, multiline: bo
         .csv(paths)
         .withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1))
     )
-    renamed = raw.withColumnsRenamed({k: v for k, v in HEADER_NAMES.items() if k in raw.columns})
+    renamed = canonical_columns(raw)
     cleaned = renamed.select(
         *[missing_to_null(F.col(f"`{c}`")).alias(c) if c != "file_name" else F.col(c) for c in renamed.columns]
     )
@@ -140,3 +140,19 @@ def read_export_files(spark: SparkSession, paths: list[str] | str, multiline: bo
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def read_listing_csv(spark: SparkSession, paths: list[str] | str, schema=None) -> DataFrame:
+    """Listing CSV files with a header row; types inferred unless ``schema`` is given.
+
+    Inference costs an extra pass over the files, so pass a schema for
+    large inputs; headers are renamed to the listing names either way.
+    """
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return canonical_columns(reader.csv(paths))
+
+
+def canonical_columns(df: DataFrame) -> DataFrame:
+    """Rename raw export headers to listing names; absent headers are ignored, others pass through."""
+    return df.withColumnsRenamed({raw: name for raw, name in HEADER_NAMES.items() if raw in df.columns})

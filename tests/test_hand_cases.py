@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, events, graph, insights, questions, recommend
+from platewise.sources.csv_exports import read_listing_csv
 
 LISTING_SCHEMA = (
     "restaurant_id long, name string, city string, locality string, address string, cuisines string, "
@@ -217,3 +218,35 @@ def test_normalize_reads_both_time_forms(spark):
     assert rows[0].event_time == dt.datetime(2026, 3, 1, 0, 24, 50, 872660)
     assert rows[1].event_time == dt.datetime(2026, 3, 1, 0, 13, 20) and rows[1].votes == 498
     assert rows[2].event is None and rows[2].event_time is None and rows[2].results is None and rows[2].sample_id is None
+
+
+def test_interaction_events_round_trip(spark):
+    served = spark.createDataFrame([("Delhi", 1000.0, 3.5, 0)], "city string, budget double, min_rating double, results int")
+    manual = spark.createDataFrame([("Pune", 4.0, 500.0)], "city string, rating double, cost double")
+    predicted = spark.createDataFrame([(10, 300.0, 3.25)], "votes long, cost double, prediction double")
+    # A made-up question and answer.
+    answered = spark.createDataFrame([("best", "Elm")], "query string, response string")
+    records = events.interaction_events(served, manual, predicted, answered)
+    wire = records.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                          F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+                          F.lit(0).alias("timestamp_type"))
+    routed = sorted(r.message for r in events.route_events(wire).collect())
+    assert routed == [
+        "Update ML stats: predicted rating = 3.25",
+        "Update popular queries: 'best'",
+        "Update trending restaurants for Pune",
+        "Update trending restaurants: 0 recommendations for Delhi",
+    ]
+    keys = sorted(bytes(r.key).decode() for r in records.collect())
+    assert keys == ["chat_query", "rating_prediction", "recommendation", "recommendation"]
+
+
+def test_csv_reader_infers_or_takes_a_schema(spark, scratch):
+    path = f"{scratch}/listings.csv"
+    with open(path, "w") as fh:
+        fh.write("Restaurant ID,City,Aggregate rating,Votes\n1,Delhi,4.5,20\n2,Pune,3.9,7\n")
+    inferred = read_listing_csv(spark, path)
+    assert inferred.columns == ["restaurant_id", "city", "rating", "votes"]
+    assert dict(inferred.dtypes)["rating"] == "double"
+    declared = read_listing_csv(spark, path, "a long, b string, c string, d string")
+    assert declared.columns == ["a", "b", "c", "d"]
