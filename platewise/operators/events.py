@@ -64,29 +64,37 @@ def decode_events(records: DataFrame, extra: list[str] | None = None) -> DataFra
 
 
 def local_time(text: Column, zone: str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' read as wall-clock time in ``zone``; other text gives null."""
-    part = [F.regexp_extract(text, LOCAL_TIME_TEXT, i) for i in range(1, 7)]
-    ok = text.rlike(LOCAL_TIME_TEXT)
+    """'yyyy-MM-dd HH:mm:ss' read as wall-clock time in ``zone``; other text gives null.
+
+    The zone is appended to the text and parsed with it, so the result does
+    not depend on the session time zone.
+    """
     return F.when(
-        ok,
-        F.try_make_timestamp(
-            part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
-            part[3].cast("int"), part[4].cast("int"), part[5].cast("int"), F.lit(zone),
-        ),
+        text.rlike(LOCAL_TIME_TEXT),
+        F.try_to_timestamp(F.concat(text, F.lit(" " + zone)), F.lit("yyyy-MM-dd HH:mm:ss VV")),
     )
 
 
-def event_time(value: Column, zone: str = "UTC") -> Column:
-    """A JSON number as epoch seconds (to the microsecond) or local date-time text; else null."""
-    kind = json_kind(value)
+def event_time_unchecked(value: Column, kind: Column, zone: str = "UTC") -> Column:
+    """Event time of a variant of JSON ``kind``: a number as epoch seconds, a string as local
+    date-time text; no year check for text yet."""
     seconds = F.try_variant_get(value, "$", "decimal(38,9)")
-    micros = F.when(
+    from_number = F.when(
         (kind == "number") & seconds.between(EARLIEST_MICROS / 1e6, LATEST_MICROS / 1e6),
-        F.round(seconds * 1_000_000).cast("long"),
+        F.timestamp_micros(F.round(seconds * 1_000_000).cast("long")),
     )
-    parsed = F.coalesce(F.timestamp_micros(micros), F.when(kind == "string", local_time(as_text(value), zone)))
-    in_range = (F.unix_micros(parsed) >= EARLIEST_MICROS) & (F.unix_micros(parsed) < LATEST_MICROS)
-    return F.when(in_range, parsed)
+    return F.coalesce(from_number, F.when(kind == "string", local_time(as_text(value), zone)))
+
+
+def within_years(ts: Column) -> Column:
+    """The time when in [2000-01-01, 2100-01-01) UTC, else null."""
+    micros = F.unix_micros(ts)
+    return F.when((micros >= EARLIEST_MICROS) & (micros < LATEST_MICROS), ts)
+
+
+def event_time(value: Column, zone: str = "UTC") -> Column:
+    """A JSON number as epoch seconds (to the microsecond) or local date-time text; else null."""
+    return within_years(event_time_unchecked(value, json_kind(value), zone))
 
 
 NORMALIZED_TEXT = ["city", "cuisine", "query", "response"]
@@ -118,10 +126,11 @@ def normalize_events(records: DataFrame, zone: str = "UTC") -> DataFrame:
         exact = F.try_variant_get(v(n), "$", "decimal(38,0)").cast("long")
         return F.when((k(n) == "number") & (number == F.rint(number)) & (F.abs(number) < F.lit(9.2e18)), exact)
 
+    typed = typed.withColumn("event_time", event_time_unchecked(v("timestamp"), k("timestamp"), zone))
     cols = {
         "broker_time": F.col("timestamp"),
         "event": F.when(k("event") == "string", as_text(v("event"))),
-        "event_time": event_time(v("timestamp"), zone),
+        "event_time": within_years(F.col("event_time")),
     }
     cols.update({n: F.when(k(n) == "string", as_text(v(n))) for n in NORMALIZED_TEXT})
     cols.update({n: F.when(k(n) == "number", F.try_variant_get(v(n), "$", "double")) for n in NORMALIZED_NUMBERS})
