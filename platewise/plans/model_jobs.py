@@ -39,8 +39,19 @@ def run_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.scaled_features(cleaning.clean_training(_listings(spark, data_dir)))
 
 
+def _train_rows(sided: DataFrame) -> DataFrame:
+    """The train side spread over every core by a hash of the id, kept in memory for the fit.
+
+    Tree learners make many passes over their input, so it is cached, and a
+    few large input files would otherwise leave most cores idle.
+    """
+    spark = sided.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    return sided.where(F.col("side") == "train").repartition(parallelism, "restaurant_id").persist()
+
+
 def fit_gbt(sided: DataFrame) -> PipelineModel:
-    train = sided.where(F.col("side") == "train").persist()
+    train = _train_rows(sided)
     try:
         return ml.gbt_pipeline().fit(train)
     finally:
@@ -48,7 +59,7 @@ def fit_gbt(sided: DataFrame) -> PipelineModel:
 
 
 def fit_forest(sided: DataFrame) -> PipelineModel:
-    train = sided.where(F.col("side") == "train").persist()
+    train = _train_rows(sided)
     try:
         return ml.forest_pipeline().fit(train)
     finally:
