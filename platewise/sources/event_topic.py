@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators.events import RECORD_SCHEMA
-from platewise.sources.tables import stream_table
+from platewise.sources.tables import spread_small_input, stream_table
 
 
 def read_topic(spark: SparkSession, path: str | None = None, kafka: dict[str, str] | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka: dict[str, st
             .load()
             .selectExpr("key", "value", "topic", "partition", "offset", "timestamp", "timestampType AS timestamp_type")
         )
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
 def stream_topic(

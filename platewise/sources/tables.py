@@ -11,9 +11,25 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a batch input at least one partition per core.
+
+    A table stored as a few large row groups is read by a few tasks, and the
+    per-row parsing that follows (regular expressions, JSON, CSV) would then
+    use a few cores.  Such an input is dealt round-robin over the session's
+    default parallelism; an input that already has as many splits, as any
+    large table does, is returned as it is, with no shuffle added.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(df) if spread else df
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
