@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, ml
-from platewise.session import input_tag, work_path
+from platewise.session import default_parallelism, input_tag, work_path
 from platewise.sources.tables import read_table, table_path
 
 
@@ -45,8 +45,7 @@ def _train_rows(sided: DataFrame) -> DataFrame:
     Tree learners make many passes over their input, so it is cached, and a
     few large input files would otherwise leave most cores idle.
     """
-    spark = sided.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
+    parallelism = default_parallelism(sided.sparkSession)
     return sided.where(F.col("side") == "train").repartition(parallelism, "restaurant_id").persist()
 
 

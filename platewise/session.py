@@ -22,10 +22,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="platewise-")
         spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            # Spark Connect sessions have no context here; the setting above still names the folder.
+            pass
     return root.rstrip("/")
 
 
+def default_parallelism(spark: SparkSession, fallback: int = 8) -> int:
+    """Cores available to the session (``fallback`` where the context is not reachable)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return fallback
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint root, e.g. ``work_path(spark, "models", "gbt")``."""
     return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])

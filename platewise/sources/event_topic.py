@@ -11,15 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators.events import RECORD_SCHEMA
+from platewise.session import default_parallelism
 from platewise.sources.tables import spread_small_input, stream_table
 
 
+def _split_offsets(spark: SparkSession) -> dict[str, str]:
+    """Ask the Kafka source for at least one task per core: a topic with few
+    partitions then has its offset ranges split, with no shuffle, before the
+    per-record JSON parsing."""
+    return {"minPartitions": str(default_parallelism(spark))}
+
+
 def read_topic(spark: SparkSession, path: str | None = None, kafka: dict[str, str] | None = None) -> DataFrame:
     """Replay every record from the earliest offset to the latest, as a batch."""
     if kafka:
         return (
             spark.read.format("kafka")
-            .options(**{"startingOffsets": "earliest", "endingOffsets": "latest", **kafka})
+            .options(**{"startingOffsets": "earliest", "endingOffsets": "latest", **_split_offsets(spark), **kafka})
             .load()
             .selectExpr("key", "value", "topic", "partition", "offset", "timestamp", "timestampType AS timestamp_type")
         )
@@ -37,7 +45,7 @@ def stream_topic(
     if kafka:
         return (
             spark.readStream.format("kafka")
-            .options(**{"startingOffsets": starting, **kafka})
+            .options(**{"startingOffsets": starting, **_split_offsets(spark), **kafka})
             .load()
             .selectExpr("key", "value", "topic", "partition", "offset", "timestamp", "timestampType AS timestamp_type")
         )

@@ -20,10 +20,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     default parallelism; an input that already has as many splits, as any
     large table does, is returned as it is, with no shuffle added.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep the input as read.
         return df
-    return df.repartition(parallelism)
+    return df if splits >= parallelism else df.repartition(parallelism)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
