@@ -2,43 +2,19 @@
 
 A request's cuisine is a regular expression typed by a user.  Spark raises
 on an invalid pattern, which would fail the whole job, so each distinct
-pattern is checked once and invalid ones are set aside (they match
-nothing).  Only distinct patterns pass through Python, never listing rows.
+pattern is first compiled on its own with ``try_reflect`` (null when the
+compiler rejects it) and invalid ones are set aside: they match nothing.
+The check runs in the JVM with the same regular-expression engine that
+later matches the pattern.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Constructs Python accepts but Java's regex engine reads differently or rejects.
-PYTHON_ONLY_SYNTAX = r"\(\?P[<=]|\(\?#|\\[AZ]"
-
-
-def _make_checker():
-    # Built as a closure so Spark ships the function itself to the Python
-    # workers, whether or not this package is installed there.
-    def check(patterns: pd.Series) -> pd.Series:
-        import re
-
-        python_only = re.compile(PYTHON_ONLY_SYNTAX)
-
-        def valid(pattern):
-            if pattern is None or python_only.search(pattern):
-                return False
-            try:
-                re.compile(pattern)
-            except (re.error, RecursionError, OverflowError):
-                return False
-            return True
-
-        return patterns.map(valid).astype(bool)
-
-    return F.pandas_udf(check, T.BooleanType())
 
 
 def pattern_is_valid(pattern: Column) -> Column:
-    """True when ``pattern`` compiles as a regular expression both engines read alike."""
-    return _make_checker()(pattern)
+    """True when ``pattern`` compiles as a regular expression; false for null or invalid text."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.coalesce(compiled.isNotNull(), F.lit(False))

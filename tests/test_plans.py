@@ -1,4 +1,4 @@
-"""Plan shape: filters and columns reach the scan, no row-at-a-time Python,
+"""Plan shape: filters and columns reach the scan, no Python evaluation,
 no cartesian products, and results do not depend on partitioning."""
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ PLANNED = [
 @pytest.mark.parametrize("run", PLANNED, ids=lambda f: f.__name__)
 def test_no_python_rows_or_cartesian_products(spark, small_dir, run):
     plan = plan_of(run(spark, small_dir))
-    for bad in ["BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
+    for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert bad not in plan, bad
 
 
