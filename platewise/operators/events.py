@@ -7,7 +7,7 @@ unchanged on a batch replay or on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import evaluate_once
@@ -352,3 +352,62 @@ def interaction_events(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+OFFSET_BLOCK = 4096
+
+
+def with_previous_value(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Distinct records (one per topic, partition, offset) with the value of the record just before
+    them in offset order, as ``previous_value``.
+
+    A window over a whole topic partition would put it in one task, so
+    offsets are cut into blocks: the previous value comes from within the
+    block, or for a block's first record from the last record of the
+    nearest earlier block (a small table of one row per block).
+    """
+    distinct = records.dropDuplicates(["topic", "partition", "offset"]).withColumn(
+        "block", F.floor(F.col("offset") / F.lit(block))
+    )
+    in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset")
+    lagged = distinct.withColumns(
+        {"previous_value": F.lag("value").over(in_block), "first_in_block": F.row_number().over(in_block) == 1}
+    )
+    blocks = distinct.groupBy("topic", "partition", "block").agg(F.max_by("value", "offset").alias("last_value"))
+    by_block = Window.partitionBy("topic", "partition").orderBy("block")
+    carried = blocks.select(
+        "topic", "partition", "block", F.lag("last_value").over(by_block).alias("carried_value"),
+        F.lag("block").over(by_block).isNotNull().alias("has_earlier"),
+    )
+    joined = lagged.join(carried, ["topic", "partition", "block"])
+    return joined.withColumn(
+        "previous_value",
+        F.when(F.col("first_in_block"), F.col("carried_value")).otherwise(F.col("previous_value")),
+    ).withColumn(
+        "has_previous", F.when(F.col("first_in_block"), F.col("has_earlier")).otherwise(F.lit(True))
+    ).drop("carried_value", "has_earlier", "first_in_block", "block")
+
+
+def duplicate_event_sends(records: DataFrame) -> DataFrame:
+    """Per event type: distinct records, producer retries and broker redeliveries.
+
+    A retry is a record whose value bytes equal those of the record just
+    before it in its partition (a payload sent twice in a row); a
+    redelivery is an extra copy of a (topic, partition, offset) already
+    seen.  The type is the lower-cased 'event' string, '' when absent and
+    'invalid' for records that are not JSON objects.
+    """
+    copies = records.groupBy("topic", "partition", "offset").agg((F.count(F.lit(1)) - 1).alias("extra"))
+    typed = with_fields(with_payload(with_previous_value(records)), ["event"])
+    t = F.when(~F.col("is_valid"), F.lit("invalid")).otherwise(
+        F.lower(F.coalesce(F.when(F.col("k_event") == "string", as_text(F.col("f_event"))), F.lit("")))
+    )
+    retry = F.col("has_previous") & F.col("value").isNotNull() & (F.col("value") == F.col("previous_value"))
+    per_record = typed.select("topic", "partition", "offset", t.alias("event"), retry.alias("retry")).join(
+        copies, ["topic", "partition", "offset"]
+    )
+    return per_record.groupBy("event").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("retry"), 1)).alias("retries"),
+        F.sum("extra").alias("redelivered"),
+    )

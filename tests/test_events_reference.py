@@ -239,3 +239,39 @@ def test_lateness_bands(case):
     for key, (n, m) in want.items():
         assert got[key][0] == n
         assert (got[key][1] is None and m is None) or abs(got[key][1] - m) < 1e-5
+
+
+def _event_type(value):
+    obj, _ = payload(value)
+    if obj is None:
+        return "invalid"
+    e = obj.get("event")
+    return e.lower() if isinstance(e, str) else ""
+
+
+@pytest.mark.parametrize("block", [events.OFFSET_BLOCK, 7])
+def test_duplicate_sends(case, block):
+    df, rows = case
+    got = {r.event: (r.records, r.retries, r.redelivered) for r in events.duplicate_event_sends(df).collect()}
+    # Small blocks exercise the carry from one block to the next.
+    prev = events.with_previous_value(df, block=block).select("partition", "offset", "previous_value", "has_previous")
+    prev = {(r.partition, r.offset): (r.previous_value, r.has_previous) for r in prev.collect()}
+    seen, extra = {}, {}
+    for rec in rows:
+        key = (rec["topic"], rec["partition"], rec["offset"])
+        if key in seen:
+            extra[key] = extra.get(key, 0) + 1
+        else:
+            seen[key] = rec
+    want = {}
+    last = {}
+    for key in sorted(seen):
+        rec = seen[key]
+        before = last.get(key[:2])
+        assert prev[(key[1], key[2])] == ((before["value"] if before else None), before is not None)
+        retry = before is not None and rec["value"] is not None and rec["value"] == before["value"]
+        t = _event_type(rec["value"])
+        n, r, x = want.get(t, (0, 0, 0))
+        want[t] = (n + 1, r + int(retry), x + extra.get(key, 0))
+        last[key[:2]] = rec
+    assert got == want
