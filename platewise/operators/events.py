@@ -213,9 +213,14 @@ def _two_decimals(x: Column) -> Column:
     return F.call_function("format_number", x, F.lit("0.00"))
 
 
-def route_events(records: DataFrame) -> DataFrame:
-    """partition, offset, is_valid, route and the analytics message each event calls for."""
+def route_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """partition, offset, is_valid, route and the analytics message each event calls for.
+
+    ``keep`` names extra columns to carry along: record columns, or
+    ``reason`` for the quarantine reason of an unusable record.
+    """
     parsed = with_fields(with_payload(records), ["event", "city", "results", "query"])
+    parsed = parsed.withColumn("reason", quarantine_reason(F.col("value"), F.col("payload")))
     parsed = with_predicted_value(parsed).withColumns(
         {
             "t": F.lower(F.coalesce(_text_of("event"), F.lit(""))),
@@ -245,7 +250,10 @@ def route_events(records: DataFrame) -> DataFrame:
         .when(F.col("route") == "rating_prediction", prediction)
         .otherwise(F.concat(F.lit("Unhandled analytics event type: "), F.col("t")))
     )
-    return parsed.withColumn("route", route).select("partition", "offset", "is_valid", "route", message.alias("message"))
+    return parsed.withColumn("route", route).select(
+        "partition", "offset", "is_valid", "route", message.alias("message"),
+        *[F.col(c) for c in (keep or [])],
+    )
 
 
 def _valid_of_type(records: DataFrame, wanted: str) -> DataFrame:

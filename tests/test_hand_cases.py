@@ -250,3 +250,16 @@ def test_csv_reader_infers_or_takes_a_schema(spark, scratch):
     assert dict(inferred.dtypes)["rating"] == "double"
     declared = read_listing_csv(spark, path, "a long, b string, c string, d string")
     assert declared.columns == ["a", "b", "c", "d"]
+
+
+def test_router_job_keeps_bad_records_apart(spark, scratch):
+    from platewise.plans.event_jobs import event_router_job
+
+    records = _records(spark, [v for v, _ in ROUTED] + INVALID)
+    written = event_router_job(records, f"{scratch}/routed")
+    bad = spark.read.parquet(f"{scratch}/routed/is_valid=false")
+    assert bad.count() == len(INVALID)
+    assert {r.reason for r in bad.collect()} == {"bad_json", "not_object", "null_value"}
+    good = spark.read.parquet(f"{scratch}/routed/is_valid=true")
+    assert good.count() == len(ROUTED) and good.where(F.col("value").isNotNull()).count() == 0
+    assert written.count() == len(ROUTED) + len(INVALID)
