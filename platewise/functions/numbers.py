@@ -24,7 +24,8 @@ DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$
 # Exact decimal type used to sum values so means do not depend on summation order.
 EXACT = "decimal(38,10)"
 # Decimal type for digits-only text, which may carry more fraction digits.
-DIGITS_EXACT = "decimal(38,12)"
+DIGITS_SCALE = 12
+DIGITS_EXACT = f"decimal(38,{DIGITS_SCALE})"
 
 _INF = float("inf")
 

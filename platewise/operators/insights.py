@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import evaluate_once
-from platewise.functions.numbers import DIGITS_EXACT, decimal_value, digits_only_text, digits_text_to, exact_mean, finite
+from platewise.functions.numbers import (
+    DIGITS_EXACT,
+    DIGITS_SCALE,
+    decimal_value,
+    digits_only_text,
+    digits_text_to,
+    exact_mean,
+    finite,
+)
 from platewise.operators.cleaning import blank_to_null, split_cuisines
 from platewise.operators.sql_fragments import (
     EXPLODED_CTE,
@@ -70,15 +78,13 @@ def top_cuisine_combos(listings: DataFrame, k: int = 20, with_rank: bool = False
     return out.select(*(["rank"] if with_rank else []), "cuisine", "avg_rating", "total_restaurants")
 
 
-_DIGITS_SCALE = int(DIGITS_EXACT.split(",")[1].rstrip(")"))
-
 # Cities by average digits-only rating (20 best).
 TOP_CITIES_SQL = f"""
 WITH {REGEX_LISTINGS_CTE.strip()},
 g AS (
-  SELECT NULLIF(city, '') AS city, {exact_mean_key_sql('r_dec', _DIGITS_SCALE)} AS k,
-         {exact_mean_sql('r_dec', _DIGITS_SCALE)} AS avg_rating, COUNT(*) AS total_restaurants,
-         {exact_mean_sql('c_dec', _DIGITS_SCALE)} AS avg_cost
+  SELECT NULLIF(city, '') AS city, {exact_mean_key_sql('r_dec', DIGITS_SCALE)} AS k,
+         {exact_mean_sql('r_dec', DIGITS_SCALE)} AS avg_rating, COUNT(*) AS total_restaurants,
+         {exact_mean_sql('c_dec', DIGITS_SCALE)} AS avg_cost
   FROM regex_rows GROUP BY NULLIF(city, ''))
 SELECT city, avg_rating, total_restaurants, avg_cost FROM g
 ORDER BY k DESC, total_restaurants DESC, city ASC NULLS LAST LIMIT 20
@@ -88,8 +94,8 @@ ORDER BY k DESC, total_restaurants DESC, city ASC NULLS LAST LIMIT 20
 TOP_CUISINE_COMBOS_SQL = f"""
 WITH {REGEX_LISTINGS_CTE.strip()},
 g AS (
-  SELECT NULLIF(cuisines, '') AS cuisine, {exact_mean_key_sql('r_dec', _DIGITS_SCALE)} AS k,
-         {exact_mean_sql('r_dec', _DIGITS_SCALE)} AS avg_rating, COUNT(*) AS total_restaurants
+  SELECT NULLIF(cuisines, '') AS cuisine, {exact_mean_key_sql('r_dec', DIGITS_SCALE)} AS k,
+         {exact_mean_sql('r_dec', DIGITS_SCALE)} AS avg_rating, COUNT(*) AS total_restaurants
   FROM regex_rows GROUP BY NULLIF(cuisines, ''))
 SELECT cuisine, avg_rating, total_restaurants FROM g
 ORDER BY k DESC, total_restaurants DESC, cuisine ASC NULLS LAST LIMIT 20

@@ -25,6 +25,8 @@ Plan, built to scale with requests and listings:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -162,15 +164,27 @@ def score(cands: DataFrame, hist: DataFrame) -> DataFrame:
     )
 
 
-def scored_candidates(strict: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every candidate of every signature with votes_pct and score."""
-    cands = candidates(strict, requests)
+Stage = Callable[[DataFrame, str], DataFrame]
+
+
+def _lazy(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def scored_candidates(strict: DataFrame, requests: DataFrame, stage: Stage = _lazy) -> DataFrame:
+    """Every candidate of every signature with votes_pct and score.
+
+    The candidate table feeds both the histogram and the scoring join;
+    ``stage`` may materialise it (e.g. ``platewise.session.stage_table``) so
+    the candidate search runs once.
+    """
+    cands = stage(candidates(strict, requests), "candidates")
     return score(cands, vote_histogram(cands))
 
 
-def top_scored(strict: DataFrame, requests: DataFrame, k: int) -> DataFrame:
+def top_scored(strict: DataFrame, requests: DataFrame, k: int, stage: Stage = _lazy) -> DataFrame:
     """The k best-scored candidates per signature."""
-    return _top_per_signature(scored_candidates(strict, requests), k)
+    return _top_per_signature(scored_candidates(strict, requests, stage), k)
 
 
 def _top_per_signature(scored: DataFrame, k: int) -> DataFrame:
@@ -183,9 +197,9 @@ def _request_ids(requests: DataFrame) -> DataFrame:
     return request_signatures(requests).select("request_id", "sig_id")
 
 
-def recommend_batch(strict: DataFrame, requests: DataFrame, k: int = TOP_N) -> DataFrame:
+def recommend_batch(strict: DataFrame, requests: DataFrame, k: int = TOP_N, stage: Stage = _lazy) -> DataFrame:
     """Top-k candidates per request: request_id, rank, restaurant_id, rating, votes, votes_pct, score."""
-    top = top_scored(strict, requests, k)
+    top = top_scored(strict, requests, k, stage)
     return _request_ids(requests).join(top, "sig_id").drop("sig_id")
 
 
@@ -198,17 +212,17 @@ def recommend_match_count(strict: DataFrame, requests: DataFrame, k: int = TOP_N
     )
 
 
-def votes_percentile(strict: DataFrame, request: DataFrame) -> DataFrame:
-    return scored_candidates(strict, request).select("restaurant_id", "votes", "votes_pct")
+def votes_percentile(strict: DataFrame, request: DataFrame, stage: Stage = _lazy) -> DataFrame:
+    return scored_candidates(strict, request, stage).select("restaurant_id", "votes", "votes_pct")
 
 
-def recommend_score(strict: DataFrame, request: DataFrame) -> DataFrame:
-    return scored_candidates(strict, request).select("restaurant_id", "rating", "votes", "votes_pct", "score")
+def recommend_score(strict: DataFrame, request: DataFrame, stage: Stage = _lazy) -> DataFrame:
+    return scored_candidates(strict, request, stage).select("restaurant_id", "rating", "votes", "votes_pct", "score")
 
 
-def recommend(strict: DataFrame, request: DataFrame, k: int = TOP_N) -> DataFrame:
+def recommend(strict: DataFrame, request: DataFrame, k: int = TOP_N, stage: Stage = _lazy) -> DataFrame:
     """Top-k restaurants for one request, ranked by score, with their display columns."""
-    top = top_scored(strict, request, k).select("rank", "restaurant_id", "score")
+    top = top_scored(strict, request, k, stage).select("rank", "restaurant_id", "score")
     return top.join(listing_details(strict), "restaurant_id").select("rank", *CANDIDATE_COLUMNS, "score")
 
 

@@ -6,7 +6,7 @@ registered under their own names (``listings``, ``rec_requests`` ...).  The
 tests run them in DuckDB and compare with the Spark result.
 """
 
-from platewise.functions.numbers import DECIMAL_TEXT
+from platewise.functions.numbers import DECIMAL_TEXT, DIGITS_SCALE
 
 # Trimmed finite decimal text, as a DuckDB expression template over {c}.
 _NUM = "TRY_CAST(NULLIF(regexp_extract({c}, '" + DECIMAL_TEXT + "', 1), '') AS DOUBLE)"
@@ -43,12 +43,12 @@ digits AS (
 regex_clean AS (
   SELECT *,
          CASE WHEN r_txt <> '' AND length(r_txt) - length(replace(r_txt, '.', '')) <= 1
-              THEN TRY_CAST(r_txt AS DECIMAL(38,12)) END AS r_dec,
+              THEN TRY_CAST(r_txt AS DECIMAL(38,{scale})) END AS r_dec,
          CASE WHEN c_txt <> '' AND length(c_txt) - length(replace(c_txt, '.', '')) <= 1
-              THEN TRY_CAST(c_txt AS DECIMAL(38,12)) END AS c_dec
+              THEN TRY_CAST(c_txt AS DECIMAL(38,{scale})) END AS c_dec
   FROM digits),
 regex_rows AS (SELECT * FROM regex_clean WHERE r_dec IS NOT NULL AND c_dec IS NOT NULL)
-"""
+""".replace("{scale}", str(DIGITS_SCALE))
 
 # Rows of the exploded profile: rating and votes parse; one row per cuisine piece;
 # null or empty city or piece left out.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, graph, insights
+from platewise.functions.numbers import DIGITS_SCALE
 from platewise.operators.graph import EDGES_CTE
 from platewise.operators.sql_fragments import (
     REGEX_LISTINGS_CTE,
@@ -179,7 +180,7 @@ def run_dashboard_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- What the jobs return, as DuckDB SQL over the source tables. ---------------
 
-_DIGITS = 12
+_DIGITS = DIGITS_SCALE
 
 # Both digits-only reports, ranked.
 RESTAURANT_INSIGHTS_JOB_SQL = f"""

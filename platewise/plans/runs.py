@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import cleaning, graph, insights, questions, recommend
+from platewise.session import stage_table
 from platewise.sources.tables import read_table
 
 
@@ -127,28 +128,42 @@ def _default_request(spark: SparkSession) -> DataFrame:
     return recommend.request_frame(spark, **recommend.DEFAULT_REQUEST)
 
 
+def _strict_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict listings with the columns recommendation uses, cleaned once and written.
+
+    Recommendation reads these rows in several branches (city join,
+    cuisine strings, display columns); reading a written copy spares each
+    branch a full scan and parse of the raw table.
+    """
+    return stage_table(_strict(spark, data_dir).select(*recommend.CANDIDATE_COLUMNS), "strict_listings")
+
+
 def run_votes_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.votes_percentile(_strict(spark, data_dir), _default_request(spark))
+    strict = _strict_candidates(spark, data_dir)
+    return recommend.votes_percentile(strict, _default_request(spark), stage_table)
 
 
 def run_recommend_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.recommend_score(_strict(spark, data_dir), _default_request(spark))
+    strict = _strict_candidates(spark, data_dir)
+    return recommend.recommend_score(strict, _default_request(spark), stage_table)
 
 
 def run_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.recommend(_strict(spark, data_dir), _default_request(spark))
+    strict = _strict_candidates(spark, data_dir)
+    return recommend.recommend(strict, _default_request(spark), stage=stage_table)
 
 
 def run_recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "rec_requests")
-    return recommend.recommend_batch(_strict(spark, data_dir), requests).select(
+    strict = _strict_candidates(spark, data_dir)
+    return recommend.recommend_batch(strict, requests, stage=stage_table).select(
         "request_id", "rank", "restaurant_id", "score"
     )
 
 
 def run_recommend_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "rec_requests")
-    return recommend.recommend_match_count(_strict(spark, data_dir), requests)
+    return recommend.recommend_match_count(_strict_candidates(spark, data_dir), requests)
 
 
 # -- questions ---------------------------------------------------------------

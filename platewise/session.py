@@ -47,3 +47,18 @@ def input_tag(*paths: str) -> str:
     """Short stable tag for a set of inputs, used to keep outputs of different inputs apart."""
     digest = hashlib.sha1("|".join(os.path.abspath(p) for p in paths).encode()).hexdigest()
     return digest[:12]
+
+
+def stage_table(df, name: str):
+    """Write ``df`` as Parquet under the checkpoint root and return it read back.
+
+    Used where one intermediate feeds several branches of a plan: the
+    branches read the written table instead of recomputing it, and the
+    lineage is cut at a copy that survives the loss of an executor.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
