@@ -21,7 +21,7 @@ from platewise.operators.sql_fragments import (
     exact_mean_sql,
 )
 from platewise.operators.topk import top_k
-from platewise.session import input_tag, work_path
+from platewise.session import input_tag, stage_table, work_path
 from platewise.sources.csv_exports import parse_export_bodies
 from platewise.sources.tables import read_table, table_path
 
@@ -53,7 +53,9 @@ FROM (
 def restaurant_insights_job(listings: DataFrame, out_dir: str, k: int = 20) -> DataFrame:
     """Digits-only cleaning, a named view, and two SQL reports written to their own folders."""
     spark = listings.sparkSession
-    insights.regex_report_rows(listings).createOrReplaceTempView(RESTAURANTS_VIEW)
+    # Both reports read the view; it is registered over a written copy of the
+    # cleaned rows, so the raw table is scanned and parsed once.
+    stage_table(insights.regex_report_rows(listings), "restaurants").createOrReplaceTempView(RESTAURANTS_VIEW)
     reports = {
         "top_cities": spark.sql(
             _REPORT_SQL.format(report="top_cities", key="city", cost="CAST(avg(cost_dec) AS DOUBLE)", view=RESTAURANTS_VIEW, k=k)

@@ -4,6 +4,7 @@ no cartesian products, and results do not depend on partitioning."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -30,12 +31,16 @@ def test_no_python_rows_or_cartesian_products(spark, small_dir, run):
         assert bad not in plan, bad
 
 
-def test_scan_reads_only_needed_columns(spark, small_dir):
-    plan = plan_of(runs.run_top_cities(spark, small_dir))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "ReadSchema: struct<city:string,cuisines:string,cost:string,rating:string>" in scan or (
-        "locality" not in scan and "address" not in scan
-    )
+def read_columns(df) -> set[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    found = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    return {part.split(":")[0] for schema in found for part in schema.split(",")}
+
+
+def test_scans_read_only_needed_columns(spark, small_dir):
+    assert read_columns(runs.run_top_cities(spark, small_dir)) == {"city", "cost", "rating"}
+    assert read_columns(runs.run_graph_edge_rating(spark, small_dir)) == {"city", "cuisines", "rating"}
+    assert read_columns(runs.run_question_intent(spark, small_dir)) == {"question_id", "question"}
 
 
 def test_request_filters_reach_the_scan(spark, small_dir):
