@@ -1,8 +1,9 @@
 """Batch jobs that write their reports, over a data folder.
 
 Each job takes its input DataFrames and an output folder, writes what it
-produces (replacing earlier output) and returns the written result read
-back.  The ``run_*`` functions pick the inputs from a data folder and an
+produces to a fresh ``run=<time>-<id>`` folder under it and returns the
+written result read back.  Earlier runs are never deleted; the newest run
+folder is the current output (``platewise.session.newest_folder``).  The ``run_*`` functions pick the inputs from a data folder and an
 output folder under the session's checkpoint root.
 """
 
@@ -21,7 +22,7 @@ from platewise.operators.sql_fragments import (
     exact_mean_sql,
 )
 from platewise.operators.topk import top_k
-from platewise.session import input_tag, stage_table, work_path
+from platewise.session import fresh_path, input_tag, stage_table, work_path
 from platewise.sources.csv_exports import parse_export_bodies
 from platewise.sources.tables import read_table, table_path
 
@@ -64,9 +65,10 @@ def restaurant_insights_job(listings: DataFrame, out_dir: str, k: int = 20) -> D
             _REPORT_SQL.format(report="top_cuisines", key="cuisines", cost="CAST(NULL AS DOUBLE)", view=RESTAURANTS_VIEW, k=k)
         ),
     }
+    run = fresh_path(out_dir)
     for name, report in reports.items():
-        report.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    return spark.read.parquet(f"{out_dir}/top_cities").unionByName(spark.read.parquet(f"{out_dir}/top_cuisines"))
+        report.write.parquet(f"{run}/{name}")
+    return spark.read.parquet(f"{run}/top_cities").unionByName(spark.read.parquet(f"{run}/top_cuisines"))
 
 
 def run_restaurant_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +82,12 @@ def run_restaurant_insights_job(spark: SparkSession, data_dir: str) -> DataFrame
 def city_cuisine_graph_job(listings: DataFrame, out_dir: str) -> DataFrame:
     """Write vertices, edges and the six summaries; the summaries read the written edges."""
     spark = listings.sparkSession
-    graph.graph_vertices(listings).write.mode("overwrite").parquet(f"{out_dir}/vertices")
-    graph.graph_edges(listings).write.mode("overwrite").parquet(f"{out_dir}/edges")
-    edges = spark.read.parquet(f"{out_dir}/edges")
-    graph.graph_summaries(edges).write.mode("overwrite").parquet(f"{out_dir}/summaries")
-    return spark.read.parquet(f"{out_dir}/summaries")
+    run = fresh_path(out_dir)
+    graph.graph_vertices(listings).write.parquet(f"{run}/vertices")
+    graph.graph_edges(listings).write.parquet(f"{run}/edges")
+    edges = spark.read.parquet(f"{run}/edges")
+    graph.graph_summaries(edges).write.parquet(f"{run}/summaries")
+    return spark.read.parquet(f"{run}/summaries")
 
 
 def run_city_cuisine_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +100,9 @@ def run_city_cuisine_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_csv_ingest(exports: DataFrame, out_dir: str) -> DataFrame:
     """Parse every export body into one typed listing table written as Parquet."""
-    parse_export_bodies(exports).write.mode("overwrite").parquet(out_dir)
-    return exports.sparkSession.read.parquet(out_dir)
+    run = fresh_path(out_dir)
+    parse_export_bodies(exports).write.parquet(run)
+    return exports.sparkSession.read.parquet(run)
 
 
 def run_listing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +144,13 @@ def cuisine_reports(rows: DataFrame) -> dict[str, DataFrame]:
 def cuisine_report_job(exports: DataFrame, out_dir: str) -> DataFrame:
     """Parse the exports, split cuisine lists and write the three reports."""
     spark = exports.sparkSession
-    parse_export_bodies(exports).select("city", "cuisines", "rating", "votes").write.mode("overwrite").parquet(
-        f"{out_dir}/rows"
-    )
-    rows = spark.read.parquet(f"{out_dir}/rows")
+    run = fresh_path(out_dir)
+    parse_export_bodies(exports).select("city", "cuisines", "rating", "votes").write.parquet(f"{run}/rows")
+    rows = spark.read.parquet(f"{run}/rows")
     result = None
     for name, report in cuisine_reports(rows).items():
-        report.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        written = spark.read.parquet(f"{out_dir}/{name}")
+        report.write.parquet(f"{run}/{name}")
+        written = spark.read.parquet(f"{run}/{name}")
         result = written if result is None else result.unionByName(written)
     return result
 

@@ -1,7 +1,9 @@
 """Model jobs over a data folder: fit, evaluate, save, load and score.
 
 Fitted models are saved under the session's checkpoint folder (the
-cluster's shared storage), keyed by the input they were fitted on.
+cluster's shared storage), keyed by the input they were fitted on; each
+fit is saved to a fresh ``run=`` folder, and the newest one is the model
+in service.  Nothing saved earlier is overwritten.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, ml
-from platewise.session import default_parallelism, input_tag, work_path
+from platewise.session import default_parallelism, fresh_path, input_tag, newest_folder, work_path
 from platewise.sources.tables import read_table, table_path
 
 
@@ -69,8 +71,8 @@ def gbt_rating_model_job(spark: SparkSession, data_dir: str, model_path: str | N
     """Fit the boosted-tree model, report hold-out error, save it and check the saved copy predicts the same."""
     sided = training_sides(spark, data_dir)
     model = fit_gbt(sided)
-    path = model_path or _model_path(spark, "gbt_rating", data_dir)
-    model.write().overwrite().save(path)
+    path = model_path or fresh_path(_model_path(spark, "gbt_rating", data_dir))
+    model.write().save(path)
     loaded = PipelineModel.load(path)
     test = sided.where(F.col("side") == "test")
     if ml.count_changed_predictions(model, loaded, test):
@@ -84,8 +86,8 @@ def run_gbt_rating_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _materialize(spark: SparkSession, df: DataFrame, name: str, data_dir: str) -> DataFrame:
     """Write a small job result and read it back, so callers do not refit models when they look at it."""
-    path = work_path(spark, "jobs", name, input_tag(table_path(data_dir, "listings")))
-    df.write.mode("overwrite").parquet(path)
+    path = fresh_path(work_path(spark, "jobs", name, input_tag(table_path(data_dir, "listings"))))
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -93,7 +95,7 @@ def forest_rating_model_job(spark: SparkSession, data_dir: str, model_path: str
     """Fit the random forest on strict rows, report hold-out error and save it for the prediction service."""
     sided = strict_sides(spark, data_dir)
     model = fit_forest(sided)
-    model.write().overwrite().save(model_path or _model_path(spark, "forest_rating", data_dir))
+    model.write().save(model_path or fresh_path(_model_path(spark, "forest_rating", data_dir)))
     return ml.evaluate_split(model, sided, "rating")
 
 
@@ -102,21 +104,21 @@ def run_forest_rating_model_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def forest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved forest for these listings, fitted and saved first if there is none."""
-    path = _model_path(spark, "forest_rating", data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        model = fit_forest(strict_sides(spark, data_dir))
-        model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+    """The newest saved forest for these listings, fitted and saved first if there is none."""
+    base = _model_path(spark, "forest_rating", data_dir)
+    newest = newest_folder(spark, base)
+    if newest is not None:
+        return PipelineModel.load(newest)
+    path = fresh_path(base)
+    fit_forest(strict_sides(spark, data_dir)).write().save(path)
+    return PipelineModel.load(path)
 
 
 def run_gbt_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every prediction request with the saved boosted-tree model, checked against the in-memory fit."""
     model = fit_gbt(training_sides(spark, data_dir))
-    path = _model_path(spark, "gbt_rating", data_dir)
-    model.write().overwrite().save(path)
+    path = fresh_path(_model_path(spark, "gbt_rating", data_dir))
+    model.write().save(path)
     loaded = PipelineModel.load(path)
     requests = read_table(spark, data_dir, "prediction_requests").withColumn("avg_cost", F.col("cost"))
     keep = ["request_id", "votes", "cost"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from platewise.operators import cleaning, ml, questions, recommend
 from platewise.operators.events import encode_events
 from platewise.plans import model_jobs
-from platewise.session import input_tag, work_path
+from platewise.session import fresh_path, input_tag, work_path
 from platewise.sources.event_topic import publish
 from platewise.sources.tables import read_table, table_path
 
@@ -37,8 +37,9 @@ def recommendation_service(
     spark = listings.sparkSession
     strict = cleaning.clean_strict(listings)
     recs = recommend.recommend_batch(strict, requests).select("request_id", "rank", "restaurant_id", "score")
-    recs.write.mode("overwrite").parquet(f"{out_dir}/recommendations")
-    written = spark.read.parquet(f"{out_dir}/recommendations")
+    run = fresh_path(out_dir)
+    recs.write.parquet(f"{run}/recommendations")
+    written = spark.read.parquet(f"{run}/recommendations")
     counts = written.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
     rows = requests.join(counts, "request_id", "left").select(
         "request_id",
@@ -48,8 +49,8 @@ def recommendation_service(
         "min_rating",
         F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("results"),
     )
-    rows.write.mode("overwrite").parquet(f"{out_dir}/served")
-    served = spark.read.parquet(f"{out_dir}/served")
+    rows.write.parquet(f"{run}/served")
+    served = spark.read.parquet(f"{run}/served")
     events = encode_events(served, F.lit("recommendation"), ["event", "city", "budget", "min_rating", "results"])
     publish(events, topic, kafka)
     return served
@@ -69,8 +70,9 @@ def question_answer_service(
     answered = questions.answer_questions(cleaning.clean_strict(listings), asked).select(
         "question_id", F.lit("chat_query").alias("event"), F.col("question").alias("query"), F.col("answer").alias("response")
     )
-    answered.write.mode("overwrite").parquet(f"{out_dir}/answers")
-    written = spark.read.parquet(f"{out_dir}/answers")
+    run = fresh_path(out_dir)
+    answered.write.parquet(f"{run}/answers")
+    written = spark.read.parquet(f"{run}/answers")
     publish(encode_events(written, F.lit("chat_query"), ["event", "query", "response"]), topic, kafka)
     return written
 
@@ -93,8 +95,9 @@ def rating_prediction_service(
     scored = score_prediction_requests(model, requests).select(
         "request_id", F.lit("rating_prediction").alias("event"), "votes", "cost", "prediction"
     )
-    scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    written = spark.read.parquet(f"{out_dir}/predictions")
+    run = fresh_path(out_dir)
+    scored.write.parquet(f"{run}/predictions")
+    written = spark.read.parquet(f"{run}/predictions")
     publish(encode_events(written, F.lit("rating_prediction"), ["event", "votes", "cost", "prediction"]), topic, kafka)
     return written
 

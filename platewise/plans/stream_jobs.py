@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.operators import cleaning
 from platewise.plans import model_jobs
 from platewise.plans.event_jobs import read_result
-from platewise.session import input_tag, work_path
+from platewise.session import input_tag, stage_table, work_path
 from platewise.sources.tables import read_table, stream_table, table_path
 from platewise.streaming.listings import microbatch_cuisine_report
+from platewise.streaming.runner import read_batches
 from platewise.streaming.requests import (
     PREDICTION_REQUEST_SCHEMA,
     REQUEST_SCHEMA,
@@ -26,13 +27,11 @@ def _base(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
 def run_recommend_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests streamed against strict listings, prepared once as a written table."""
     base = _base(spark, "recommend_request_stream", data_dir, "rec_requests")
-    strict_path = f"{base}/strict_listings"
-    cleaning.clean_strict(read_table(spark, data_dir, "listings")).write.mode("overwrite").parquet(strict_path)
-    strict = spark.read.parquet(strict_path)
+    strict = stage_table(cleaning.clean_strict(read_table(spark, data_dir, "listings")), "strict_listings")
     requests = stream_table(spark, table_path(data_dir, "rec_requests"), REQUEST_SCHEMA)
     serve_recommendation_stream(strict, requests, f"{base}/results", f"{base}/checkpoint")
     empty = spark.createDataFrame([], "request_id long, rank int, restaurant_id long, score double")
-    return read_result(spark, f"{base}/results", empty).select("request_id", "rank", "restaurant_id", "score")
+    return read_batches(spark, f"{base}/results", empty).select("request_id", "rank", "restaurant_id", "score")
 
 
 def run_prediction_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def run_microbatch_cuisine_report(spark: SparkSession, data_dir: str) -> DataFra
     listings_schema = read_table(spark, data_dir, "listings").schema
     stream = stream_table(spark, table_path(data_dir, "listings"), listings_schema, max_files_per_trigger=1)
     microbatch_cuisine_report(stream, f"{base}/reports", f"{base}/checkpoint")
-    empty = spark.createDataFrame(
-        [], "report string, rank int, city string, cuisine string, value double, batch_id long"
+    empty = spark.createDataFrame([], "report string, rank int, city string, cuisine string, value double")
+    return read_batches(spark, f"{base}/reports", empty).select(
+        "batch_id", "report", "rank", "city", "cuisine", "value"
     )
-    return read_result(spark, f"{base}/reports", empty).select("batch_id", "report", "rank", "city", "cuisine", "value")

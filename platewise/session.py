@@ -5,10 +5,15 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Version of the folder layout under the checkpoint root.  Checkpoints and
+# outputs of an older layout live under another name and are left alone.
+LAYOUT = "platewise-v2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,7 +45,7 @@ def default_parallelism(spark: SparkSession, fallback: int = 8) -> int:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint root, e.g. ``work_path(spark, "models", "gbt")``."""
-    return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])
+    return "/".join([checkpoint_root(spark), LAYOUT, *[p.strip("/") for p in parts]])
 
 
 def input_tag(*paths: str) -> str:
@@ -49,16 +54,39 @@ def input_tag(*paths: str) -> str:
     return digest[:12]
 
 
+def fresh_path(base: str, prefix: str = "run") -> str:
+    """A new, unused folder under ``base``: ``<base>/<prefix>=<UTC time>-<random id>``.
+
+    Jobs never delete or overwrite earlier output; each run writes a fresh
+    folder, and names sort by time so the newest is the current one.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{base.rstrip('/')}/{prefix}={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_folder(spark: SparkSession, base: str, prefix: str = "run") -> str | None:
+    """The newest ``<prefix>=...`` folder under ``base`` (names sort by time), or None."""
+    try:
+        jvm = spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(base)
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return None
+        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    except Exception:
+        return None
+    runs = sorted(n for n in names if n.startswith(prefix + "="))
+    return f"{base.rstrip('/')}/{runs[-1]}" if runs else None
+
+
 def stage_table(df, name: str):
-    """Write ``df`` as Parquet under the checkpoint root and return it read back.
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and return it read back.
 
     Used where one intermediate feeds several branches of a plan: the
     branches read the written table instead of recomputing it, and the
     lineage is cut at a copy that survives the loss of an executor.
     """
-    import uuid
-
     spark = df.sparkSession
-    path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.mode("overwrite").parquet(path)
+    path = fresh_path(work_path(spark, "stages", name))
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -1,17 +1,16 @@
 """Per-micro-batch cuisine reports over a stream of listing files.
 
 Each non-empty batch gets its own city-cuisine rating and cuisine
-popularity reports, written to a folder named by the batch id; a replayed
-batch rewrites the same folder.  Empty batches write nothing.
+popularity reports, written to a folder named by the batch id (a replayed
+batch adds an attempt that readers skip).  Empty batches write nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from platewise.plans.batch_jobs import cuisine_reports
-from platewise.streaming.runner import for_each_batch
+from platewise.streaming.runner import batch_folder, for_each_batch
 
 REPORTS = ["city_cuisine_rating", "cuisine_popularity"]
 
@@ -26,9 +25,7 @@ def microbatch_cuisine_report(listings: DataFrame, out_dir: str, checkpoint: str
             out = None
             for name in REPORTS:
                 out = reports[name] if out is None else out.unionByName(reports[name])
-            out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-                f"{out_dir}/batch={batch_id}"
-            )
+            out.write.parquet(batch_folder(out_dir, batch_id))
         finally:
             rows.unpersist()
 

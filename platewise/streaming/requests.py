@@ -2,9 +2,9 @@
 
 Static inputs (strict listings, the fitted model) are prepared once before
 the stream starts; each micro-batch of requests is then served against
-them.  Results are appended under a checkpoint, and a batch replayed after
-a failure overwrites its own output folder, so no request is lost or
-written twice.
+them.  Results are appended under a checkpoint; a batch replayed after a
+failure writes a second attempt that readers skip, so no request is lost
+or counted twice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from platewise.operators import recommend
 from platewise.plans.service_jobs import score_prediction_requests
-from platewise.streaming.runner import append_parquet, for_each_batch
+from platewise.streaming.runner import append_parquet, batch_folder, for_each_batch
 
 REQUEST_SCHEMA = "request_id long, requested_at timestamp, city string, budget double, min_rating double, cuisine string"
 PREDICTION_REQUEST_SCHEMA = "request_id long, requested_at timestamp, votes long, cost double"
@@ -25,7 +25,7 @@ def serve_recommendation_stream(strict: DataFrame, requests: DataFrame, out_dir:
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         top = recommend.recommend_batch(strict, batch).select("request_id", "rank", "restaurant_id", "score")
-        top.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        top.write.parquet(batch_folder(out_dir, batch_id))
 
     for_each_batch(requests, serve, checkpoint)
 

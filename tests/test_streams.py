@@ -14,7 +14,7 @@ from platewise.sources.tables import stream_table
 from platewise.streaming import events as sev
 from platewise.streaming.listings import microbatch_cuisine_report
 from platewise.streaming.requests import REQUEST_SCHEMA, serve_recommendation_stream
-from platewise.streaming.runner import append_parquet, replace_each_batch
+from platewise.streaming.runner import append_parquet, append_updates, latest_per_key, read_batches
 
 from .conftest import data_root
 from .frames import assert_same_rows
@@ -56,9 +56,12 @@ def test_running_state_survives_restarts(spark, scratch):
     out, ckpt = os.path.join(scratch, "result"), os.path.join(scratch, "ckpt")
     for path in paths:
         os.link(path, os.path.join(topic, os.path.basename(path)))
-        replace_each_batch(sev.trending_cities(stream_topic(spark, topic, max_files_per_trigger=1)), out, ckpt)
+        running = sev.trending_cities(stream_topic(spark, topic, max_files_per_trigger=1))
+        append_updates(running, out, ckpt)
+    current = latest_per_key(read_batches(spark, out, running), ["city"])
     batch = sev.trending_cities(read_topic(spark, all_parts))
-    assert_same_rows(spark.read.parquet(out).toPandas(), batch.toPandas())
+    assert_same_rows(current.toPandas(), batch.toPandas())
+    assert read_batches(spark, out, running).select("batch_id").distinct().count() == 4
 
 
 def test_hourly_windows_count_between_on_time_and_all_rows(spark, scratch):
