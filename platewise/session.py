@@ -60,7 +60,8 @@ def fresh_path(base: str, prefix: str = "run") -> str:
     Jobs never delete or overwrite earlier output; each run writes a fresh
     folder, and names sort by time so the newest is the current one.
     """
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    now = time.time()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now)) + f".{int(now % 1 * 1_000_000):06d}"
     return f"{base.rstrip('/')}/{prefix}={stamp}-{uuid.uuid4().hex[:8]}"
 
 
