@@ -12,15 +12,19 @@ Plan, built to scale with requests and listings:
 
 1. Identical requests are served once (a request *signature*, keyed by
    the smallest request id that has it).
-2. Requests without a pattern join listings on city.  Patterns are matched
-   against distinct (pattern, cuisines) strings, not listing rows, after
-   invalid patterns are set aside; those requests join listings on
-   (city, cuisines).  Cost and rating are residual join conditions.
+2. Requests without a pattern join listings on city, each city's rows
+   spread over hashed buckets so a hot city is joined in many tasks.
+   Patterns are matched against distinct (pattern, cuisines) strings, not
+   listing rows, after invalid patterns are set aside; those requests join
+   listings on (city, cuisines).  Cost and rating are residual conditions.
 3. votes_pct comes from a per-(signature, votes) histogram: a partial
    aggregate, a running sum over distinct vote values and a join back, so no
    task ever holds all candidates of one request.
 4. The top 20 per signature use a row_number filter that Spark turns into a
    per-partition group limit before the shuffle.
+
+The work still grows with the number of (request, candidate) pairs: each
+request's percentile depends on every one of its candidates.
 """
 
 from __future__ import annotations
@@ -48,24 +52,25 @@ def request_frame(spark: SparkSession, city: str, budget: float, min_rating: flo
     )
 
 
-def request_signatures(requests: DataFrame) -> DataFrame:
-    """request_id -> sig_id: identical usable requests share one signature, named by their smallest id.
-
-    Requests with a null city, budget or min_rating get no signature.
-    """
-    usable = requests.where(
+def _usable_requests(requests: DataFrame) -> DataFrame:
+    """Requests with city, budget and min_rating, the pattern '' when none is given."""
+    return requests.where(
         F.col("city").isNotNull() & F.col("budget").isNotNull() & F.col("min_rating").isNotNull()
     ).select("request_id", "city", "budget", "min_rating", F.coalesce(F.col("cuisine"), F.lit("")).alias("pattern"))
-    sig_id = F.min("request_id").over(Window.partitionBy(*SIGNATURE))
-    return usable.withColumn("sig_id", sig_id)
+
+
+def signature_ids(requests: DataFrame) -> DataFrame:
+    """One row per distinct usable request: its signature columns and sig_id, the smallest request id.
+
+    A grouped aggregate, combined per partition before the shuffle, so a
+    request repeated many times costs one row per partition, not one task.
+    """
+    return _usable_requests(requests).groupBy(*SIGNATURE).agg(F.min("request_id").alias("sig_id"))
 
 
 def _signatures(requests: DataFrame) -> DataFrame:
     """One row per signature: sig_id, city, budget, min_rating, pattern; invalid patterns set aside."""
-    usable = requests.where(
-        F.col("city").isNotNull() & F.col("budget").isNotNull() & F.col("min_rating").isNotNull()
-    ).select("request_id", "city", "budget", "min_rating", F.coalesce(F.col("cuisine"), F.lit("")).alias("pattern"))
-    sigs = usable.groupBy(*SIGNATURE).agg(F.min("request_id").alias("sig_id"))
+    sigs = signature_ids(requests)
     checked = (
         sigs.select("pattern").distinct().where(F.col("pattern") != "")
         .withColumn("valid", pattern_is_valid(F.col("pattern")))
@@ -194,7 +199,7 @@ def _top_per_signature(scored: DataFrame, k: int) -> DataFrame:
 
 def _request_ids(requests: DataFrame) -> DataFrame:
     """request_id -> sig_id for usable requests."""
-    return request_signatures(requests).select("request_id", "sig_id")
+    return _usable_requests(requests).join(signature_ids(requests), SIGNATURE).select("request_id", "sig_id")
 
 
 def recommend_batch(strict: DataFrame, requests: DataFrame, k: int = TOP_N, stage: Stage = _lazy) -> DataFrame:
