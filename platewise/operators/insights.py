@@ -8,7 +8,7 @@ taken over exact decimals so ties rank the same in every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import evaluate_once
@@ -145,11 +145,13 @@ def top_cities_by_count(strict: DataFrame, k: int = 10) -> DataFrame:
 def city_share(strict: DataFrame) -> DataFrame:
     """Every city's row count and its share of all rows.
 
-    The total is a scalar subquery: Spark computes it once and inlines the
-    value, so no join or single-task window is needed.
+    The total is the sum of the per-city counts, taken after the grouping:
+    one scan of the listings, and the window that sums runs over one row
+    per city.
     """
-    total = strict.select(F.count(F.lit(1))).scalar()
-    return city_counts(strict).select("city", "restaurants", (F.col("restaurants") / total).alias("share"))
+    counts = city_counts(strict)
+    total = F.sum("restaurants").over(Window.partitionBy())
+    return counts.select("city", "restaurants", (F.col("restaurants") / total).alias("share"))
 
 
 def distinct_cities(strict: DataFrame) -> DataFrame:

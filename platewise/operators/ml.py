@@ -37,13 +37,16 @@ def train_test_split(rows: DataFrame) -> DataFrame:
 def scaled_features(training: DataFrame) -> DataFrame:
     """votes and avg_cost divided by their sample standard deviations over all rows (not centred).
 
-    The deviations are scalar subqueries: computed once and inlined.
+    Like a fitted scaler: one aggregation pass computes both deviations,
+    which come back as two numbers and are applied as constants, so the
+    rows are read once more and never joined to the statistics.
     """
-    s_votes = training.select(F.stddev_samp("votes")).scalar()
-    s_cost = training.select(F.stddev_samp("avg_cost")).scalar()
+    s_votes, s_cost = training.agg(F.stddev_samp("votes"), F.stddev_samp("avg_cost")).first()
 
-    def scale(col: str, s: Column) -> Column:
-        return F.when(s.isNotNull() & (s != 0), F.col(col) / s).otherwise(F.lit(0.0))
+    def scale(col: str, s: float | None) -> Column:
+        if s is None or s == 0:
+            return F.lit(0.0)
+        return F.col(col) / F.lit(s)
 
     return training.select(
         "restaurant_id", scale("votes", s_votes).alias("votes_scaled"), scale("avg_cost", s_cost).alias("cost_scaled")
