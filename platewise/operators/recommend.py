@@ -52,6 +52,14 @@ def request_frame(spark: SparkSession, city: str, budget: float, min_rating: flo
     )
 
 
+# Materialises an intermediate that several branches read (or returns it as is).
+Stage = Callable[[DataFrame, str], DataFrame]
+
+
+def _lazy(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 def _usable_requests(requests: DataFrame) -> DataFrame:
     """Requests with city, budget and min_rating, the pattern '' when none is given."""
     return requests.where(
@@ -117,10 +125,13 @@ def salted_city_join(listings: DataFrame, sigs: DataFrame, buckets: int = CITY_B
     return salted.join(copies, ["city", "bucket"]).drop("bucket")
 
 
-def candidates(strict: DataFrame, requests: DataFrame) -> DataFrame:
-    """(sig_id, restaurant_id, rating, votes): one row per signature and candidate listing row."""
+def candidates(strict: DataFrame, requests: DataFrame, stage: Stage = _lazy) -> DataFrame:
+    """(sig_id, restaurant_id, rating, votes): one row per signature and candidate listing row.
+
+    The signature table feeds several branches; ``stage`` may write it once.
+    """
     listings = strict.select("restaurant_id", "city", "cuisines", "rating", "cost", "votes")
-    sigs = _signatures(requests)
+    sigs = stage(_signatures(requests), "signatures")
     plain = sigs.where(F.col("pattern") == "").select("sig_id", "city", "budget", "min_rating")
     patterned = sigs.where(F.col("pattern") != "")
     # A pattern is matched once per distinct (pattern, cuisines) pair among the
@@ -169,13 +180,6 @@ def score(cands: DataFrame, hist: DataFrame) -> DataFrame:
     )
 
 
-Stage = Callable[[DataFrame, str], DataFrame]
-
-
-def _lazy(df: DataFrame, name: str) -> DataFrame:
-    return df
-
-
 def scored_candidates(strict: DataFrame, requests: DataFrame, stage: Stage = _lazy) -> DataFrame:
     """Every candidate of every signature with votes_pct and score.
 
@@ -183,7 +187,7 @@ def scored_candidates(strict: DataFrame, requests: DataFrame, stage: Stage = _la
     ``stage`` may materialise it (e.g. ``platewise.session.stage_table``) so
     the candidate search runs once.
     """
-    cands = stage(candidates(strict, requests), "candidates")
+    cands = stage(candidates(strict, requests, stage), "candidates")
     return score(cands, vote_histogram(cands))
 
 
@@ -208,9 +212,11 @@ def recommend_batch(strict: DataFrame, requests: DataFrame, k: int = TOP_N, stag
     return _request_ids(requests).join(top, "sig_id").drop("sig_id")
 
 
-def recommend_match_count(strict: DataFrame, requests: DataFrame, k: int = TOP_N) -> DataFrame:
+def recommend_match_count(
+    strict: DataFrame, requests: DataFrame, k: int = TOP_N, stage: Stage = _lazy
+) -> DataFrame:
     """Recommendations each request gets after the top-k cut, 0 included."""
-    counts = candidates(strict, requests).groupBy("sig_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = candidates(strict, requests, stage).groupBy("sig_id").agg(F.count(F.lit(1)).alias("n"))
     ids = _request_ids(requests).join(counts, "sig_id")
     return requests.select("request_id").join(ids, "request_id", "left").select(
         "request_id", F.least(F.coalesce(F.col("n"), F.lit(0)), F.lit(k)).cast("int").alias("results")

@@ -163,7 +163,7 @@ def run_recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_recommend_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "rec_requests")
-    return recommend.recommend_match_count(_strict_candidates(spark, data_dir), requests)
+    return recommend.recommend_match_count(_strict_candidates(spark, data_dir), requests, stage=stage_table)
 
 
 # -- questions ---------------------------------------------------------------
