@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import HELP_INTENT, HELP_TEXT, question_intent
-from platewise.operators import insights
 from platewise.operators.sql_fragments import STRICT_LISTINGS_CTE
 
 
@@ -23,31 +22,35 @@ def classify_questions(questions: DataFrame, text_col: str = "question") -> Data
 def answer_table(strict: DataFrame) -> DataFrame:
     """(intent, answer) for best, cheap, city, popular and help; five rows.
 
-    best, cheap and popular come from one aggregation pass (``max_by`` /
-    ``min_by`` with the restaurant id breaking ties toward the smaller id);
-    the best city needs its own grouping.  With no listings the four
-    answers are null.
+    One pass over the listings: per city, the best-rated, cheapest and
+    most-voted rows (as ordered structs, the restaurant id breaking ties
+    toward the smaller id) and the exact mean rating; then one aggregate
+    over the per-city rows picks the four answers.  With no listings the
+    four answers are null.
     """
     spark = strict.sparkSession
     rid = F.col("restaurant_id")
-    picks = strict.agg(
-        F.max_by("name", F.struct(F.col("rating"), -rid)).alias("best"),
-        F.min_by("name", F.struct(F.col("cost"), rid)).alias("cheap"),
-        F.max_by("name", F.struct(F.col("votes"), -rid)).alias("popular"),
+    per_city = strict.groupBy("city").agg(
+        F.max(F.struct(F.col("rating"), -rid, F.col("name"))).alias("best"),
+        F.min(F.struct(F.col("cost"), rid, F.col("name"))).alias("cheap"),
+        F.max(F.struct(F.col("votes"), -rid, F.col("name"))).alias("popular"),
+        F.avg(F.col("rating").cast("decimal(38,10)")).alias("mean"),
     )
-    by_name = picks.select(
+    picks = per_city.agg(
+        F.max("best").getField("name").alias("best"),
+        F.min("cheap").getField("name").alias("cheap"),
+        F.max("popular").getField("name").alias("popular"),
+        F.min_by("city", F.struct(-F.col("mean"), F.col("city"))).alias("city"),
+    )
+    answers = picks.select(
         F.explode(
             F.array(
-                F.struct(F.lit("best").alias("intent"), F.col("best").alias("answer")),
-                F.struct(F.lit("cheap").alias("intent"), F.col("cheap").alias("answer")),
-                F.struct(F.lit("popular").alias("intent"), F.col("popular").alias("answer")),
+                *[F.struct(F.lit(i).alias("intent"), F.col(i).alias("answer")) for i in ["best", "cheap", "city", "popular"]]
             )
         ).alias("a")
     ).select("a.*")
-    best_city = insights.best_city(strict).select(F.col("city").alias("answer"))
-    city = spark.range(1).select(F.lit("city").alias("intent"), best_city.select("answer").scalar().alias("answer"))
     helper = spark.range(1).select(F.lit(HELP_INTENT).alias("intent"), F.lit(HELP_TEXT).alias("answer"))
-    return by_name.unionByName(city).unionByName(helper)
+    return answers.unionByName(helper)
 
 
 def answer_questions(strict: DataFrame, questions: DataFrame, text_col: str = "question") -> DataFrame:
