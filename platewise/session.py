@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Version of the folder layout under the checkpoint root.  Checkpoints and
@@ -17,24 +20,45 @@ LAYOUT = "platewise-v2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints, models and job output.
+    """Shared folder for checkpoints, models and job output: what ``spark.checkpoint.dir`` names.
 
-    Uses the folder the cluster names in ``spark.checkpoint.dir``.  Only when
-    that is unset (a local test session) a private folder is created and
-    registered, so later calls in the same session agree on it.
+    Where the setting is absent, a session on one machine (master ``local``)
+    gets a temporary folder of its own; any other session is refused, since
+    executors could not see a folder of the driver's machine.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="platewise-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            # Spark Connect sessions have no context here; the setting above still names the folder.
-            pass
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="platewise-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the checkpoint folder, with its lineage cut.
+
+    The copy survives the loss of executors.  Spark's context cleaner removes
+    it once nothing refers to it any more, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    root = checkpoint_root(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(root)
+    return df.checkpoint()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder under the checkpoint root, removed again at the end of the block."""
+    folder = fresh_path(work_path(spark, name), "scratch")
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def default_parallelism(spark: SparkSession, fallback: int = 8) -> int:
     """Cores available to the session (``fallback`` where the context is not reachable)."""
     try:
