@@ -40,6 +40,8 @@ def rocksdb_state(spark: SparkSession) -> Iterator[None]:
     wanted = {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+        # Else every state partition reserves megabytes of disk for its log, however few entries it has.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }
     before = {name: spark.conf.get(name, None) for name in wanted}
     try:
