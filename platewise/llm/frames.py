@@ -17,7 +17,7 @@ WORD = r"[^ \t-\r]+"
 BROADCAST_ROWS = 100_000
 
 #: Bytes of text that a Python task works on at once.
-SLICE_BYTES = 24_000_000
+SLICE_BYTES = 12_000_000
 
 
 def small_if_counted(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -115,16 +115,18 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, epochs: i
     reach ``least_score``.  Rows without text or language are not used; a model
     without any row to learn from knows no language.
     """
-    rows = subword_shares(training_sample(docs, rows_per_language)).toPandas()
-    rows = rows[rows.buckets.map(len) > 0]
-    if rows.empty:
+    rows = subword_shares(training_sample(docs, rows_per_language)).toArrow()
+    rows = rows.filter(pc.greater(pc.list_value_length(rows["buckets"]), 0))
+    if not rows.num_rows:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.float32))
-    languages = sorted(set(rows.lang))
-    labels = rows.lang.map(languages.index).to_numpy()
+    names = rows["lang"].to_pylist()
+    languages = sorted(set(names))
+    labels = np.array([languages.index(name) for name in names])
+    buckets, shares = (rows[column].combine_chunks().to_numpy(zero_copy_only=False) for column in ("buckets", "shares"))
     # The order rows arrive in depends on the cluster; their contents don't.
-    order = np.lexsort([rows.shares.map(max), rows.buckets.map(sum), rows.buckets.map(len), labels])
+    order = np.lexsort([[row.max() for row in shares], [row.sum() for row in buckets], [len(row) for row in buckets], labels])
     order = np.random.default_rng(0).permutation(order)
-    buckets, shares, labels = rows.buckets.to_numpy()[order], rows.shares.to_numpy()[order], labels[order]
+    buckets, shares, labels = buckets[order], shares[order], labels[order]
 
     def features(chosen: np.ndarray) -> np.ndarray:
         dense = np.zeros((len(chosen), BUCKETS), np.float32)
@@ -154,7 +156,7 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, epochs: i
     table[:, 0] = 0
     model = LanguageModel(languages, table, bias)
     judged = np.flatnonzero(held_back) if held_back.any() else learning
-    logits = np.concatenate([features(part) @ table.T + bias for part in np.array_split(judged, -(-len(judged) // 256))])
+    logits = np.concatenate([features(part) @ table.T + bias for part in np.array_split(judged, -(-len(judged) // 64))])
     return calibrated(model, logits, labels[judged], kept)
 
 
