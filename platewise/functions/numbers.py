@@ -5,8 +5,8 @@ Three rules exist because the app parses numbers three ways:
 * ``parse_number``: a trimmed, finite decimal with optional sign, fraction and
   exponent; anything else is null.  Used by the dashboard, graph and
   training profiles.
-* ``parse_whole``: ``parse_number`` that must also be a whole number.
-* ``digits_only``: delete every character but digits and '.', then read the
+* ``whole``: a parsed number that must also be a whole number.
+* ``digits_only_text``: delete every character but digits and '.', then read the
   rest as a decimal (the SQL report's rule: '4.1/5' becomes 4.15).
 
 All are plain Spark expressions, so they stay inside whole-stage codegen.
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 # fraction), optional exponent; surrounding white space is allowed.
 DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
-# Exact decimal type used to sum values so means do not depend on summation order.
-EXACT = "decimal(38,10)"
-# Decimal type for digits-only text, which may carry more fraction digits.
+# Fraction digits kept when values are summed exactly, and the size up to which they are.
+EXACT_SCALE = 10
+EXACT_BELOW = 1e15
+# Digits-only text may carry more fraction digits.
 DIGITS_SCALE = 12
-DIGITS_EXACT = f"decimal(38,{DIGITS_SCALE})"
 
 _INF = float("inf")
 
@@ -41,8 +41,8 @@ def decimal_value(text: Column) -> Column:
 
 
 def whole(value: Column) -> Column:
-    """A whole double that fits a long, as a long ('12.0' is 12, '12.5' null)."""
-    return F.when((value == F.rint(value)) & (F.abs(value) < F.lit(9.2e18)), value.cast("long"))
+    """A whole double within the range of a long, as a long ('12.0' is 12, '12.5' null)."""
+    return F.when(value == F.rint(value), value.try_cast("long"))
 
 
 def parse_number(text: Column) -> Column:
@@ -50,11 +50,6 @@ def parse_number(text: Column) -> Column:
     return finite(decimal_value(text))
 
 
-def parse_whole(text: Column) -> Column:
-    """``parse_number`` that is also whole and fits a long."""
-    return whole(parse_number(text))
-
-
 def digits_only_text(text: Column) -> Column:
     return F.regexp_replace(text, r"[^0-9.]", "")
 
@@ -65,20 +60,23 @@ def digits_text_to(kept: Column, type_name: str) -> Column:
     return F.when((kept != "") & (dots <= 1), kept.try_cast(type_name))
 
 
-def digits_only_decimal(text: Column) -> Column:
-    """Digits-only rule as an exact decimal."""
-    return digits_text_to(digits_only_text(text), DIGITS_EXACT)
+def digits_only_value(kept: Column) -> Column:
+    """Digits-only text as a finite double."""
+    return finite(digits_text_to(kept, "double"))
 
 
-def digits_only(text: Column) -> Column:
-    """Digits-only rule as a double ('-5' gives 5, 'Rs. 500' gives 0.5, '1,200' gives 1200)."""
-    return finite(digits_text_to(digits_only_text(text), "double"))
+def exact_mean_expression(column: str, scale: int = EXACT_SCALE) -> str:
+    """Spark SQL for the mean of a double column, the same whatever order its rows arrive in.
 
+    Sums of doubles depend on that order, which can reorder groups whose means
+    tie, so values are averaged as decimals.  Decimals have a range, so a
+    group with values beyond it adds those as doubles.
+    """
+    small = f"CASE WHEN abs({column}) < {EXACT_BELOW:.0f} THEN try_cast({column} AS decimal({15 + scale}, {scale})) END"
+    large = f"CASE WHEN abs({column}) >= {EXACT_BELOW:.0f} THEN {column} END"
+    mixed = f"(coalesce(CAST(sum({small}) AS double), 0D) + sum({large})) / count({column})"
+    return f"CASE WHEN count({large}) = 0 THEN CAST(avg({small}) AS double) ELSE {mixed} END"
 
-def exact_mean(value: Column, exact_type: str = EXACT) -> Column:
-    """Mean computed on exact decimals and returned as a double.
 
-    Double sums depend on the order rows arrive in, which can reorder groups
-    whose means tie; a decimal sum does not.
-    """
-    return F.avg(value.cast(exact_type)).cast("double")
+def exact_mean(column: str, scale: int = EXACT_SCALE) -> Column:
+    return F.expr(exact_mean_expression(column, scale))

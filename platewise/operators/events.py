@@ -123,8 +123,8 @@ def normalize_events(records: DataFrame, zone: str = "UTC") -> DataFrame:
 
     def whole(n: str) -> Column:
         number = F.try_variant_get(v(n), "$", "double")
-        exact = F.try_variant_get(v(n), "$", "decimal(38,0)").cast("long")
-        return F.when((k(n) == "number") & (number == F.rint(number)) & (F.abs(number) < F.lit(9.2e18)), exact)
+        exact = F.try_variant_get(v(n), "$", "decimal(38,0)").try_cast("long")
+        return F.when((k(n) == "number") & (number == F.rint(number)), exact)
 
     typed = typed.withColumn("event_time", event_time_unchecked(v("timestamp"), k("timestamp"), zone))
     cols = {
@@ -288,11 +288,12 @@ def encode_events(rows: DataFrame, key: Column, fields: list[str], timestamp: Co
     """Wire records (key, value) for rows: value is JSON of {event, timestamp, ...fields}.
 
     ``fields`` are column names of ``rows``; ``event`` must be one of them.
-    The timestamp defaults to the current epoch seconds.
+    The timestamp defaults to the current epoch seconds.  Null fields are
+    written as JSON nulls, so every event of a type has the same fields.
     """
     ts = timestamp if timestamp is not None else F.unix_micros(F.current_timestamp()) / F.lit(1e6)
     body = F.struct(*[F.col(f) for f in fields if f != "timestamp"], ts.alias("timestamp"))
-    return rows.select(key.cast("binary").alias("key"), F.to_json(body).cast("binary").alias("value"))
+    return rows.select(key.cast("binary").alias("key"), F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"))
 
 
 # Lateness bands, by seconds from event time to broker time: (name, upper bound).

@@ -47,7 +47,7 @@ def in_degree(edges: DataFrame, k: int = TOP_N) -> DataFrame:
 
 
 def edge_rating(edges: DataFrame, k: int = TOP_N) -> DataFrame:
-    means = edges.groupBy("src", "dst").agg(exact_mean(F.col("rating")).alias("avg_rating"))
+    means = edges.groupBy("src", "dst").agg(exact_mean("rating").alias("avg_rating"))
     return top_k(means, [F.col("avg_rating").desc(), F.col("src").asc(), F.col("dst").asc()], k, None)
 
 
@@ -76,7 +76,7 @@ def graph_summaries(edges: DataFrame, k: int = TOP_N) -> DataFrame:
         )
 
     def mean_by_pair(subset: DataFrame) -> DataFrame:
-        return subset.groupBy("src", "dst").agg(exact_mean(F.col("rating")).alias("v"))
+        return subset.groupBy("src", "dst").agg(exact_mean("rating").alias("v"))
 
     def count_by_city(subset: DataFrame) -> DataFrame:
         return subset.groupBy("src").agg(F.count(F.lit(1)).alias("v")).withColumn("dst", no_key)

@@ -8,16 +8,15 @@ taken over exact decimals so ties rank the same in every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import evaluate_once
 from platewise.functions.numbers import (
-    DIGITS_EXACT,
     DIGITS_SCALE,
     decimal_value,
     digits_only_text,
-    digits_text_to,
+    digits_only_value,
     exact_mean,
     finite,
 )
@@ -37,7 +36,7 @@ from platewise.operators.topk import top_k
 
 
 def regex_report_rows(listings: DataFrame) -> DataFrame:
-    """Rows kept by the digits-only rule, with exact decimal rating and cost and blank keys as null."""
+    """Rows kept by the digits-only rule, with rating and cost as doubles and blank keys as null."""
     kept = evaluate_once(
         listings.select("city", "cuisines", "rating", "cost"),
         {"rating_txt": digits_only_text(F.col("rating")), "cost_txt": digits_only_text(F.col("cost"))},
@@ -45,9 +44,9 @@ def regex_report_rows(listings: DataFrame) -> DataFrame:
     return kept.select(
         blank_to_null(F.col("city")).alias("city"),
         blank_to_null(F.col("cuisines")).alias("cuisines"),
-        digits_text_to(F.col("rating_txt"), DIGITS_EXACT).alias("rating_dec"),
-        digits_text_to(F.col("cost_txt"), DIGITS_EXACT).alias("cost_dec"),
-    ).where(F.col("rating_dec").isNotNull() & F.col("cost_dec").isNotNull())
+        digits_only_value(F.col("rating_txt")).alias("rating"),
+        digits_only_value(F.col("cost_txt")).alias("cost"),
+    ).where(F.col("rating").isNotNull() & F.col("cost").isNotNull())
 
 
 def _rank_by_rating(grouped: DataFrame, key: str, k: int) -> DataFrame:
@@ -58,9 +57,9 @@ def _rank_by_rating(grouped: DataFrame, key: str, k: int) -> DataFrame:
 def top_cities(listings: DataFrame, k: int = 20, with_rank: bool = False) -> DataFrame:
     """Cities by average rating, then restaurant count; null city is its own group."""
     grouped = regex_report_rows(listings).groupBy("city").agg(
-        F.avg("rating_dec").cast("double").alias("avg_rating"),
+        exact_mean("rating", DIGITS_SCALE).alias("avg_rating"),
         F.count(F.lit(1)).alias("total_restaurants"),
-        F.avg("cost_dec").cast("double").alias("avg_cost"),
+        exact_mean("cost", DIGITS_SCALE).alias("avg_cost"),
     )
     out = _rank_by_rating(grouped, "city", k)
     cols = ["city", "avg_rating", "total_restaurants", "avg_cost"]
@@ -72,7 +71,7 @@ def top_cuisine_combos(listings: DataFrame, k: int = 20, with_rank: bool = False
     grouped = (
         regex_report_rows(listings)
         .groupBy(F.col("cuisines").alias("cuisine"))
-        .agg(F.avg("rating_dec").cast("double").alias("avg_rating"), F.count(F.lit(1)).alias("total_restaurants"))
+        .agg(exact_mean("rating", DIGITS_SCALE).alias("avg_rating"), F.count(F.lit(1)).alias("total_restaurants"))
     )
     out = _rank_by_rating(grouped, "cuisine", k)
     return out.select(*(["rank"] if with_rank else []), "cuisine", "avg_rating", "total_restaurants")
@@ -111,12 +110,12 @@ def overview_kpis(strict: DataFrame) -> DataFrame:
     return strict.agg(
         F.count_distinct("city").alias("cities"),
         F.count(F.lit(1)).alias("restaurants"),
-        F.bround(F.avg(F.col("rating").cast("decimal(38,10)")), 2).cast("double").alias("avg_rating"),
+        F.bround(exact_mean("rating"), 2).alias("avg_rating"),
     )
 
 
 def city_mean_ratings(strict: DataFrame) -> DataFrame:
-    return strict.groupBy("city").agg(exact_mean(F.col("rating")).alias("avg_rating"))
+    return strict.groupBy("city").agg(exact_mean("rating").alias("avg_rating"))
 
 
 def best_city(strict: DataFrame) -> DataFrame:
@@ -145,12 +144,11 @@ def top_cities_by_count(strict: DataFrame, k: int = 10) -> DataFrame:
 def city_share(strict: DataFrame) -> DataFrame:
     """Every city's row count and its share of all rows.
 
-    The total is the sum of the per-city counts, taken after the grouping:
-    one scan of the listings, and the window that sums runs over one row
-    per city.
+    The total is a scalar subquery over the per-city counts, which add up
+    within each task before they meet.
     """
     counts = city_counts(strict)
-    total = F.sum("restaurants").over(Window.partitionBy())
+    total = counts.select(F.sum("restaurants")).scalar()
     return counts.select("city", "restaurants", (F.col("restaurants") / total).alias("share"))
 
 
@@ -274,7 +272,7 @@ def exploded_rows(rows: DataFrame) -> DataFrame:
 
 
 def city_cuisine_rating(exploded: DataFrame, k: int = 20) -> DataFrame:
-    grouped = exploded.groupBy("city", "cuisine").agg(exact_mean(F.col("rating")).alias("rating"))
+    grouped = exploded.groupBy("city", "cuisine").agg(exact_mean("rating").alias("rating"))
     return top_k(grouped, [F.col("rating").desc(), F.col("city").asc(), F.col("cuisine").asc()], k, None)
 
 
@@ -284,7 +282,7 @@ def cuisine_popularity(exploded: DataFrame, k: int = 20) -> DataFrame:
 
 
 def cuisine_avg_rating(exploded: DataFrame, k: int = 10) -> DataFrame:
-    grouped = exploded.groupBy("cuisine").agg(exact_mean(F.col("rating")).alias("rating"))
+    grouped = exploded.groupBy("cuisine").agg(exact_mean("rating").alias("rating"))
     return top_k(grouped, [F.col("rating").desc(), F.col("cuisine").asc()], k, None)
 
 

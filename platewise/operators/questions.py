@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.numbers import exact_mean
 from platewise.functions.text import HELP_INTENT, HELP_TEXT, question_intent
 from platewise.operators.sql_fragments import STRICT_LISTINGS_CTE
 
@@ -34,7 +35,7 @@ def answer_table(strict: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("rating"), -rid, F.col("name"))).alias("best"),
         F.min(F.struct(F.col("cost"), rid, F.col("name"))).alias("cheap"),
         F.max(F.struct(F.col("votes"), -rid, F.col("name"))).alias("popular"),
-        F.avg(F.col("rating").cast("decimal(38,10)")).alias("mean"),
+        exact_mean("rating").alias("mean"),
     )
     picks = per_city.agg(
         F.max("best").getField("name").alias("best"),

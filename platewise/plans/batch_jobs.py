@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, graph, insights
-from platewise.functions.numbers import DIGITS_SCALE
+from platewise.functions.numbers import DIGITS_SCALE, exact_mean_expression
 from platewise.operators.graph import EDGES_CTE
 from platewise.operators.sql_fragments import (
     REGEX_LISTINGS_CTE,
@@ -30,7 +30,7 @@ RESTAURANTS_VIEW = "restaurants"
 
 
 def _out(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
-    return work_path(spark, "jobs", job, input_tag(table_path(data_dir, table)))
+    return work_path(spark, "jobs", job, input_tag(spark, table_path(data_dir, table)))
 
 
 # -- SQL insights report -------------------------------------------------------
@@ -41,7 +41,7 @@ SELECT '{report}' AS report,
        group_value, avg_rating, total_restaurants, avg_cost
 FROM (
   SELECT {key} AS group_value,
-         CAST(avg(rating_dec) AS DOUBLE) AS avg_rating,
+         {rating} AS avg_rating,
          count(*) AS total_restaurants,
          {cost} AS avg_cost
   FROM {view}
@@ -57,12 +57,13 @@ def restaurant_insights_job(listings: DataFrame, out_dir: str, k: int = 20) -> D
     # Both reports read the view; it is registered over a written copy of the
     # cleaned rows, so the raw table is scanned and parsed once.
     stage_table(insights.regex_report_rows(listings), "restaurants").createOrReplaceTempView(RESTAURANTS_VIEW)
+    rating = exact_mean_expression("rating", DIGITS_SCALE)
     reports = {
         "top_cities": spark.sql(
-            _REPORT_SQL.format(report="top_cities", key="city", cost="CAST(avg(cost_dec) AS DOUBLE)", view=RESTAURANTS_VIEW, k=k)
+            _REPORT_SQL.format(report="top_cities", key="city", rating=rating, cost=exact_mean_expression("cost", DIGITS_SCALE), view=RESTAURANTS_VIEW, k=k)
         ),
         "top_cuisines": spark.sql(
-            _REPORT_SQL.format(report="top_cuisines", key="cuisines", cost="CAST(NULL AS DOUBLE)", view=RESTAURANTS_VIEW, k=k)
+            _REPORT_SQL.format(report="top_cuisines", key="cuisines", rating=rating, cost="CAST(NULL AS DOUBLE)", view=RESTAURANTS_VIEW, k=k)
         ),
     }
     run = fresh_path(out_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, ml
-from platewise.session import default_parallelism, fresh_path, input_tag, newest_folder, work_path
+from platewise.session import fresh_path, input_tag, move_into_place, newest_folder, work_path
 from platewise.sources.tables import read_table, table_path
 
 
@@ -22,7 +22,7 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    return work_path(spark, "models", name, input_tag(table_path(data_dir, "listings")))
+    return work_path(spark, "models", name, input_tag(spark, table_path(data_dir, "listings")))
 
 
 def training_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +42,18 @@ def run_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_rows(sided: DataFrame) -> DataFrame:
-    """The train side spread over every core by a hash of the id, kept in memory for the fit.
+    """The train side, kept in memory because tree learners make many passes over it."""
+    return sided.where(F.col("side") == "train").persist()
 
-    Tree learners make many passes over their input, so it is cached, and a
-    few large input files would otherwise leave most cores idle.
-    """
-    parallelism = default_parallelism(sided.sparkSession)
-    return sided.where(F.col("side") == "train").repartition(parallelism, "restaurant_id").persist()
+
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save under a name that appears only once the model is complete."""
+    spark = SparkSession.active()
+    aside = fresh_path(path.rsplit("/", 1)[0], "_saving")
+    model.write().save(aside)
+    if not move_into_place(spark, aside, path):
+        raise FileExistsError(f"there is a model at {path} already")
+    return path
 
 
 def fit_gbt(sided: DataFrame) -> PipelineModel:
@@ -72,7 +77,7 @@ def gbt_rating_model_job(spark: SparkSession, data_dir: str, model_path: str | N
     sided = training_sides(spark, data_dir)
     model = fit_gbt(sided)
     path = model_path or fresh_path(_model_path(spark, "gbt_rating", data_dir))
-    model.write().save(path)
+    save_model(model, path)
     loaded = PipelineModel.load(path)
     test = sided.where(F.col("side") == "test")
     if ml.count_changed_predictions(model, loaded, test):
@@ -86,7 +91,7 @@ def run_gbt_rating_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _materialize(spark: SparkSession, df: DataFrame, name: str, data_dir: str) -> DataFrame:
     """Write a small job result and read it back, so callers do not refit models when they look at it."""
-    path = fresh_path(work_path(spark, "jobs", name, input_tag(table_path(data_dir, "listings"))))
+    path = fresh_path(work_path(spark, "jobs", name, input_tag(spark, table_path(data_dir, "listings"))))
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -95,7 +100,7 @@ def forest_rating_model_job(spark: SparkSession, data_dir: str, model_path: str
     """Fit the random forest on strict rows, report hold-out error and save it for the prediction service."""
     sided = strict_sides(spark, data_dir)
     model = fit_forest(sided)
-    model.write().save(model_path or fresh_path(_model_path(spark, "forest_rating", data_dir)))
+    save_model(model, model_path or fresh_path(_model_path(spark, "forest_rating", data_dir)))
     return ml.evaluate_split(model, sided, "rating")
 
 
@@ -110,7 +115,7 @@ def forest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     if newest is not None:
         return PipelineModel.load(newest)
     path = fresh_path(base)
-    fit_forest(strict_sides(spark, data_dir)).write().save(path)
+    save_model(fit_forest(strict_sides(spark, data_dir)), path)
     return PipelineModel.load(path)
 
 
@@ -118,7 +123,7 @@ def run_gbt_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every prediction request with the saved boosted-tree model, checked against the in-memory fit."""
     model = fit_gbt(training_sides(spark, data_dir))
     path = fresh_path(_model_path(spark, "gbt_rating", data_dir))
-    model.write().save(path)
+    save_model(model, path)
     loaded = PipelineModel.load(path)
     requests = read_table(spark, data_dir, "prediction_requests").withColumn("avg_cost", F.col("cost"))
     keep = ["request_id", "votes", "cost"]

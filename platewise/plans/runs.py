@@ -5,9 +5,10 @@ result DataFrame.  These are the entry points a scheduler or notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, graph, insights, questions, recommend
-from platewise.session import stage_table
+from platewise.session import fresh_path, stage_table, work_path
 from platewise.sources.tables import read_table
 
 
@@ -53,12 +54,12 @@ def run_explode_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- insights ----------------------------------------------------------------
 
 
-def run_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.top_cities(_listings(spark, data_dir))
+def run_top_cities(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return insights.top_cities(_listings(spark, data_dir), k)
 
 
-def run_top_cuisine_combos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.top_cuisine_combos(_listings(spark, data_dir))
+def run_top_cuisine_combos(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return insights.top_cuisine_combos(_listings(spark, data_dir), k)
 
 
 def run_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +78,8 @@ def run_max_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.max_rating(_strict(spark, data_dir))
 
 
-def run_top_cities_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.top_cities_by_count(_strict(spark, data_dir))
+def run_top_cities_by_count(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return insights.top_cities_by_count(_strict(spark, data_dir), k)
 
 
 def run_city_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,35 +98,44 @@ def run_cost_rating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cost_rating_points(_strict(spark, data_dir))
 
 
-def run_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.top_rated(_strict(spark, data_dir))
+def run_top_rated(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return insights.top_rated(_strict(spark, data_dir), k)
 
 
-def run_most_voted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.most_voted(_strict(spark, data_dir))
+def run_most_voted(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return insights.most_voted(_strict(spark, data_dir), k)
 
 
 def run_cheapest(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cheapest(_strict(spark, data_dir))
 
 
-def run_city_cuisine_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.city_cuisine_rating(insights.exploded_rows(_listings(spark, data_dir)))
+def run_city_cuisine_rating(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return insights.city_cuisine_rating(insights.exploded_rows(_listings(spark, data_dir)), k)
 
 
-def run_cuisine_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.cuisine_popularity(insights.exploded_rows(_listings(spark, data_dir)))
+def run_cuisine_popularity(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return insights.cuisine_popularity(insights.exploded_rows(_listings(spark, data_dir)), k)
 
 
-def run_cuisine_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.cuisine_avg_rating(insights.exploded_rows(_listings(spark, data_dir)))
+def run_cuisine_avg_rating(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return insights.cuisine_avg_rating(insights.exploded_rows(_listings(spark, data_dir)), k)
 
 
 # -- recommendation ----------------------------------------------------------
 
 
-def _default_request(spark: SparkSession) -> DataFrame:
-    return recommend.request_frame(spark, **recommend.DEFAULT_REQUEST)
+def _one_request(spark: SparkSession, data_dir: str, request: dict) -> tuple[DataFrame, DataFrame]:
+    """Listings of the requested city, cleaned and written once, and the request as a table.
+
+    ``request`` may hold city, budget, min_rating and cuisine; what it leaves
+    out comes from the default request.  The city is compared as text before
+    anything is parsed, so the scan skips other cities.
+    """
+    request = recommend.DEFAULT_REQUEST | request
+    listings = _listings(spark, data_dir).where(F.col("city") == request["city"])
+    strict = cleaning.clean_strict(listings).select(*recommend.CANDIDATE_COLUMNS)
+    return stage_table(strict, "candidates"), recommend.request_frame(spark, **request)
 
 
 def _strict_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,19 +148,16 @@ def _strict_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_table(_strict(spark, data_dir).select(*recommend.CANDIDATE_COLUMNS), "strict_listings")
 
 
-def run_votes_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    strict = _strict_candidates(spark, data_dir)
-    return recommend.votes_percentile(strict, _default_request(spark), stage_table)
+def run_votes_percentile(spark: SparkSession, data_dir: str, **request) -> DataFrame:
+    return recommend.votes_percentile(*_one_request(spark, data_dir, request), stage_table)
 
 
-def run_recommend_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    strict = _strict_candidates(spark, data_dir)
-    return recommend.recommend_score(strict, _default_request(spark), stage_table)
+def run_recommend_score(spark: SparkSession, data_dir: str, **request) -> DataFrame:
+    return recommend.recommend_score(*_one_request(spark, data_dir, request), stage_table)
 
 
-def run_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    strict = _strict_candidates(spark, data_dir)
-    return recommend.recommend(strict, _default_request(spark), stage=stage_table)
+def run_recommend(spark: SparkSession, data_dir: str, **request) -> DataFrame:
+    return recommend.recommend(*_one_request(spark, data_dir, request), stage=stage_table)
 
 
 def run_recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,12 +192,19 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.graph_edges(_listings(spark, data_dir))
 
 
+def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write a graph table to a fresh run folder and return it read back."""
+    path = fresh_path(work_path(spark, "graph", name))
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.graph_vertices(_listings(spark, data_dir))
+    return _written(spark, graph.graph_vertices(_listings(spark, data_dir)), "vertices")
 
 
 def run_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _edges(spark, data_dir)
+    return _written(spark, _edges(spark, data_dir), "edges")
 
 
 def run_graph_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,12 +215,12 @@ def run_graph_edge_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.edge_rating(_edges(spark, data_dir))
 
 
-def run_graph_cuisine_subset_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.subset_count(_edges(spark, data_dir), graph.NORTH)
+def run_graph_cuisine_subset_count(spark: SparkSession, data_dir: str, text: str = graph.NORTH) -> DataFrame:
+    return graph.subset_count(_edges(spark, data_dir), text)
 
 
-def run_graph_cuisine_subset_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.subset_rating(_edges(spark, data_dir), graph.NORTH)
+def run_graph_cuisine_subset_rating(spark: SparkSession, data_dir: str, text: str = graph.NORTH) -> DataFrame:
+    return graph.subset_rating(_edges(spark, data_dir), text)
 
 
 def run_city_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:

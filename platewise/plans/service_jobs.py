@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from platewise.operators import cleaning, ml, questions, recommend
 from platewise.operators.events import encode_events
 from platewise.plans import model_jobs
-from platewise.session import fresh_path, input_tag, work_path
+from platewise.session import fresh_path, input_tag, stage_table, work_path
 from platewise.sources.event_topic import publish
 from platewise.sources.tables import read_table, table_path
 
 
 def _dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    base = work_path(spark, "jobs", job, input_tag(table_path(data_dir, "listings")))
+    base = work_path(spark, "jobs", job, input_tag(spark, table_path(data_dir, "listings")))
     return f"{base}/output", f"{base}/topic"
 
 
@@ -35,8 +35,8 @@ def recommendation_service(
     candidate search runs once.
     """
     spark = listings.sparkSession
-    strict = cleaning.clean_strict(listings)
-    recs = recommend.recommend_batch(strict, requests).select("request_id", "rank", "restaurant_id", "score")
+    strict = stage_table(cleaning.clean_strict(listings).select(*recommend.CANDIDATE_COLUMNS), "candidates")
+    recs = recommend.recommend_batch(strict, requests, stage=stage_table).select("request_id", "rank", "restaurant_id", "score")
     run = fresh_path(out_dir)
     recs.write.parquet(f"{run}/recommendations")
     written = spark.read.parquet(f"{run}/recommendations")
@@ -56,10 +56,10 @@ def recommendation_service(
     return served
 
 
-def run_recommendation_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_recommendation_service_job(spark: SparkSession, data_dir: str, kafka: dict | None = None) -> DataFrame:
     out, topic = _dirs(spark, "recommendation_service_job", data_dir)
     listings = read_table(spark, data_dir, "listings")
-    return recommendation_service(listings, read_table(spark, data_dir, "rec_requests"), out, topic)
+    return recommendation_service(listings, read_table(spark, data_dir, "rec_requests"), out, topic, kafka)
 
 
 def question_answer_service(
@@ -77,10 +77,10 @@ def question_answer_service(
     return written
 
 
-def run_question_answer_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_question_answer_service_job(spark: SparkSession, data_dir: str, kafka: dict | None = None) -> DataFrame:
     out, topic = _dirs(spark, "question_answer_service_job", data_dir)
     listings = read_table(spark, data_dir, "listings")
-    return question_answer_service(listings, read_table(spark, data_dir, "chat_questions"), out, topic)
+    return question_answer_service(listings, read_table(spark, data_dir, "chat_questions"), out, topic, kafka)
 
 
 def score_prediction_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -102,10 +102,10 @@ def rating_prediction_service(
     return written
 
 
-def run_rating_prediction_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rating_prediction_service_job(spark: SparkSession, data_dir: str, kafka: dict | None = None) -> DataFrame:
     out, topic = _dirs(spark, "rating_prediction_service_job", data_dir)
     model = model_jobs.forest_model(spark, data_dir)
-    return rating_prediction_service(model, read_table(spark, data_dir, "prediction_requests"), out, topic)
+    return rating_prediction_service(model, read_table(spark, data_dir, "prediction_requests"), out, topic, kafka)
 
 
 # -- What the services return, as DuckDB SQL over the source tables. -----------

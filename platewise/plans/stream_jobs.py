@@ -21,7 +21,7 @@ from platewise.streaming.requests import (
 
 
 def _base(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
-    return work_path(spark, "jobs", job, input_tag(table_path(data_dir, table), table_path(data_dir, "listings")))
+    return work_path(spark, "jobs", job, input_tag(spark, table_path(data_dir, table), table_path(data_dir, "listings")))
 
 
 def run_recommend_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

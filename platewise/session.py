@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import tempfile
 import time
@@ -55,16 +54,8 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def default_parallelism(spark: SparkSession, fallback: int = 8) -> int:
-    """Cores available to the session (``fallback`` where the context is not reachable)."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return fallback
+        path, files = file_system(spark, folder)
+        files.delete(path, True)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -72,10 +63,45 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), LAYOUT, *[p.strip("/") for p in parts]])
 
 
-def input_tag(*paths: str) -> str:
-    """Short stable tag for a set of inputs, used to keep outputs of different inputs apart."""
-    digest = hashlib.sha1("|".join(os.path.abspath(p) for p in paths).encode()).hexdigest()
-    return digest[:12]
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's path object and file system for a path."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    place, files = file_system(spark, path)
+    return files.exists(place)
+
+
+def move_into_place(spark: SparkSession, made: str, place: str) -> bool:
+    """Rename a folder that this run wrote to its final name, whole; False if that name is taken.
+
+    A folder that lost the race is removed.  Readers of the final name never
+    see a half-written folder.
+    """
+    source, files = file_system(spark, made)
+    target, _ = file_system(spark, place)
+    files.mkdirs(target.getParent())
+    if not files.exists(target) and files.rename(source, target):
+        return True
+    files.delete(source, True)
+    return False
+
+
+def input_tag(spark: SparkSession, *paths: str) -> str:
+    """Short tag for the present state of a set of inputs.
+
+    A file counts with its length and time of change, so work done for an
+    earlier version of it isn't taken for work on this one.  A folder counts
+    by name: streams follow what is added to it.
+    """
+    states = []
+    for path in paths:
+        place, files = file_system(spark, path)
+        state = files.getFileStatus(place)
+        states.append(str(state.getPath()) + (f"@{state.getLen()}@{state.getModificationTime()}" if state.isFile() else ""))
+    return hashlib.sha1("|".join(states).encode()).hexdigest()[:12]
 
 
 def fresh_path(base: str, prefix: str = "run") -> str:
@@ -91,27 +117,23 @@ def fresh_path(base: str, prefix: str = "run") -> str:
 
 def newest_folder(spark: SparkSession, base: str, prefix: str = "run") -> str | None:
     """The newest ``<prefix>=...`` folder under ``base`` (names sort by time), or None."""
-    try:
-        jvm = spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(base)
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return None
-        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    except Exception:
+    place, files = file_system(spark, base)
+    if not files.exists(place):
         return None
-    runs = sorted(n for n in names if n.startswith(prefix + "="))
+    names = [status.getPath().getName() for status in files.listStatus(place) if status.isDirectory()]
+    runs = sorted(name for name in names if name.startswith(prefix + "="))
     return f"{base.rstrip('/')}/{runs[-1]}" if runs else None
 
 
-def stage_table(df, name: str):
-    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and return it read back.
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """A checkpointed copy of ``df``, shown as ``name`` in Spark's job list.
 
-    Used where one intermediate feeds several branches of a plan: the
-    branches read the written table instead of recomputing it, and the
-    lineage is cut at a copy that survives the loss of an executor.
+    Used where one intermediate feeds several branches of a plan: they read
+    the copy instead of recomputing it.
     """
-    spark = df.sparkSession
-    path = fresh_path(work_path(spark, "stages", name))
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    context = df.sparkSession.sparkContext
+    context.setJobDescription(f"stage {name}")
+    try:
+        return checkpointed(df)
+    finally:
+        context.setJobDescription(None)

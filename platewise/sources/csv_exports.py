@@ -16,8 +16,6 @@ nulls, and keep cost, rating and votes as text.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,16 +45,17 @@ EXPORT_COLUMNS = [
     "latitude", "longitude",
 ]
 
-# One record: runs of quoted fields (doubled quotes inside) and unquoted text, up to an unquoted line break.
-# Possessive quantifiers keep the matcher from backtracking over long fields.
-RECORD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++)++'
-# One field: at the start or after a comma, a quoted field or unquoted text.
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One cell: quoted text (doubled quotes and line breaks inside) and what follows it, or text without quoting,
+# in which a quote is an ordinary character.  Possessive quantifiers keep the matcher from backtracking.
+CELL_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\r\n]*+|[^,\r\n]*+)'
+# One record: cells up to a line break outside quotes; blank lines are no records.
+RECORD_PATTERN = rf"(?=[^\r\n]){CELL_PATTERN}(?:,{CELL_PATTERN})*+"
+QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inside, after = F.regexp_extract(cell, QUOTED, 1), F.regexp_extract(cell, QUOTED, 2)
+    return F.when(cell.rlike(QUOTED), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
 def missing_to_null(cell: Column) -> Column:
@@ -64,7 +63,8 @@ def missing_to_null(cell: Column) -> Column:
 
 
 def _split_fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), _unquote)
+    # With a comma before the first cell too, no match is empty, and none is lost.
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CELL_PATTERN})"), 1), _unquote)
 
 
 def parse_export_bodies(exports: DataFrame, body_col: str = "body", name_col: str = "file_name") -> DataFrame:
@@ -138,10 +138,6 @@ def read_export_files(spark: SparkSession, paths: list[str] | str, multiline: bo
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def read_listing_csv(spark: SparkSession, paths: list[str] | str, schema=None) -> DataFrame:
     """Listing CSV files with a header row; types inferred unless ``schema`` is given.
 

@@ -3,7 +3,9 @@
 With broker options the Kafka source is used (the deployment must add the
 ``spark-sql-kafka-0-10`` package matching its Spark version).  Without
 them, a Parquet file or folder of records with the broker's columns stands
-in for the topic; appending files to the folder appends records.
+in for the topic; appending files to the folder appends records.  For a
+topic with few partitions, the option ``minPartitions`` splits the reading
+over more tasks; ``kafka.retries`` sets how often a failed send is repeated.
 """
 
 from __future__ import annotations
@@ -11,15 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators.events import RECORD_SCHEMA
-from platewise.session import default_parallelism
-from platewise.sources.tables import spread_small_input, stream_table
-
-
-def _split_offsets(spark: SparkSession) -> dict[str, str]:
-    """Ask the Kafka source for at least one task per core: a topic with few
-    partitions then has its offset ranges split, with no shuffle, before the
-    per-record JSON parsing."""
-    return {"minPartitions": str(default_parallelism(spark))}
+from platewise.sources.tables import stream_table
 
 
 def read_topic(spark: SparkSession, path: str | None = None, kafka: dict[str, str] | None = None) -> DataFrame:
@@ -27,11 +21,11 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka: dict[str, st
     if kafka:
         return (
             spark.read.format("kafka")
-            .options(**{"startingOffsets": "earliest", "endingOffsets": "latest", **_split_offsets(spark), **kafka})
+            .options(**{"startingOffsets": "earliest", "endingOffsets": "latest", **kafka})
             .load()
             .selectExpr("key", "value", "topic", "partition", "offset", "timestamp", "timestampType AS timestamp_type")
         )
-    return spread_small_input(spark.read.schema(RECORD_SCHEMA).parquet(path))
+    return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
 def stream_topic(
@@ -45,7 +39,7 @@ def stream_topic(
     if kafka:
         return (
             spark.readStream.format("kafka")
-            .options(**{"startingOffsets": starting, **_split_offsets(spark), **kafka})
+            .options(**{"startingOffsets": starting, **kafka})
             .load()
             .selectExpr("key", "value", "topic", "partition", "offset", "timestamp", "timestampType AS timestamp_type")
         )

@@ -11,40 +11,18 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give a batch input at least one partition per core.
-
-    A table stored as a few large row groups is read by a few tasks, and the
-    per-row parsing that follows (regular expressions, JSON, CSV) would then
-    use a few cores.  Such an input is dealt round-robin over the session's
-    default parallelism; an input that already has as many splits, as any
-    large table does, is returned as it is, with no shuffle added.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context (Spark Connect) keep the input as read.
-        return df
-    return df if splits >= parallelism else df.repartition(parallelism)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_small_input(df) if spread else df
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet file or folder as a stream of appended files.
 
-    A file stream source needs a folder, so a single file is read as its
-    folder filtered to that file name.
+    The path is given as a pattern that only it matches: unlike a plain path,
+    a pattern may name a single file, on any file system.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path) or "."
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

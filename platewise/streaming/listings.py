@@ -1,8 +1,7 @@
 """Per-micro-batch cuisine reports over a stream of listing files.
 
 Each non-empty batch gets its own city-cuisine rating and cuisine
-popularity reports, written to a folder named by the batch id (a replayed
-batch adds an attempt that readers skip).  Empty batches write nothing.
+popularity reports, written to a folder named by the batch id.  Empty batches write nothing.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from platewise.plans.batch_jobs import cuisine_reports
-from platewise.streaming.runner import batch_folder, for_each_batch
+from platewise.streaming.runner import for_each_batch, write_batch
 
 REPORTS = ["city_cuisine_rating", "cuisine_popularity"]
 
@@ -25,7 +24,7 @@ def microbatch_cuisine_report(listings: DataFrame, out_dir: str, checkpoint: str
             out = None
             for name in REPORTS:
                 out = reports[name] if out is None else out.unionByName(reports[name])
-            out.write.parquet(batch_folder(out_dir, batch_id))
+            write_batch(out, out_dir, batch_id)
         finally:
             rows.unpersist()
 

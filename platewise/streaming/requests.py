@@ -3,8 +3,8 @@
 Static inputs (strict listings, the fitted model) are prepared once before
 the stream starts; each micro-batch of requests is then served against
 them.  Results are appended under a checkpoint; a batch replayed after a
-failure writes a second attempt that readers skip, so no request is lost
-or counted twice.
+failure changes nothing that was written, so no request is lost or counted
+twice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from platewise.operators import recommend
 from platewise.plans.service_jobs import score_prediction_requests
-from platewise.streaming.runner import append_parquet, batch_folder, for_each_batch
+from platewise.session import stage_table
+from platewise.streaming.runner import append_parquet, for_each_batch, write_batch
 
 REQUEST_SCHEMA = "request_id long, requested_at timestamp, city string, budget double, min_rating double, cuisine string"
 PREDICTION_REQUEST_SCHEMA = "request_id long, requested_at timestamp, votes long, cost double"
@@ -24,8 +25,8 @@ def serve_recommendation_stream(strict: DataFrame, requests: DataFrame, out_dir:
     """Top-20 recommendations per streamed request against fixed strict listings."""
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        top = recommend.recommend_batch(strict, batch).select("request_id", "rank", "restaurant_id", "score")
-        top.write.parquet(batch_folder(out_dir, batch_id))
+        top = recommend.recommend_batch(strict, batch, stage=stage_table).select("request_id", "rank", "restaurant_id", "score")
+        write_batch(top, out_dir, batch_id)
 
     for_each_batch(requests, serve, checkpoint)
 

@@ -15,7 +15,7 @@ from platewise.streaming import events as sev
 from platewise.streaming.listings import microbatch_cuisine_report
 from platewise.streaming.requests import REQUEST_SCHEMA, serve_recommendation_stream
 from platewise.session import fresh_path, newest_folder
-from platewise.streaming.runner import append_parquet, append_updates, batch_folder, latest_per_key, read_batches
+from platewise.streaming.runner import append_parquet, append_updates, latest_per_key, read_batches, write_batch
 
 from .conftest import data_root
 from .frames import assert_same_rows
@@ -130,7 +130,7 @@ def test_replayed_batch_is_read_once(spark, scratch):
     out = os.path.join(scratch, "out")
     rows = spark.createDataFrame([(1, "a"), (2, None)], "n long, key string")
     for batch_id in [0, 0, 1]:
-        rows.write.parquet(batch_folder(out, batch_id))
+        write_batch(rows, out, batch_id)
     got = read_batches(spark, out, rows)
     assert got.count() == 4
     assert sorted(r.batch_id for r in got.select("batch_id").distinct().collect()) == [0, 1]
@@ -138,8 +138,8 @@ def test_replayed_batch_is_read_once(spark, scratch):
 
 def test_latest_row_per_key_with_a_null_key(spark, scratch):
     out = os.path.join(scratch, "out")
-    spark.createDataFrame([("x", 1), (None, 1)], "key string, n long").write.parquet(batch_folder(out, 0))
-    spark.createDataFrame([("x", 3)], "key string, n long").write.parquet(batch_folder(out, 1))
+    write_batch(spark.createDataFrame([("x", 1), (None, 1)], "key string, n long"), out, 0)
+    write_batch(spark.createDataFrame([("x", 3)], "key string, n long"), out, 1)
     like = spark.createDataFrame([], "key string, n long")
     got = {r.key: r.n for r in latest_per_key(read_batches(spark, out, like), ["key"]).collect()}
     assert got == {"x": 3, None: 1}
