@@ -17,7 +17,7 @@ WORD = r"[^ \t-\r]+"
 BROADCAST_ROWS = 100_000
 
 #: Bytes of text that a Python task works on at once.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 5_000_000
 
 
 def small_if_counted(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -47,3 +47,5 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
             end = max(start + 1, int(filled.searchsorted(before + size, side="right")))
             yield batch.slice(start, end - start)
             start = end
+        # Workers outlive their tasks, and would keep this memory from the next one's JVM.
+        pa.default_memory_pool().release_unused()

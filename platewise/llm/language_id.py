@@ -27,7 +27,7 @@ BUCKETS = 2**15
 #: Most training documents of each language; the rest of the labelled rows is not used.
 ROWS_PER_LANGUAGE = 500
 DIMENSIONS = 16
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 SUBWORDS = (3, 4)
 
 

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from platewise.llm.frames import text_slices
-from platewise.llm.tokens import encode_texts
+from platewise.llm.tokens import encode_texts, runs
 
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 65_536
@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: Sequence
             sequence = np.repeat(np.arange(len(windows)), counts)
             step = np.repeat((np.cumsum(sizes) - sizes) // step_tokens, counts)
             values = [start, length, lengths[doc], first_sequence + sequence, before - before[firsts][sequence], sizes[sequence], first_step + step]
-            places = np.repeat(starts[doc] + start - before, length) + np.arange(len(tokens.ids))
+            places = runs(starts[doc] + start, length)
             ends = np.concatenate([[0], np.cumsum(length) * 4]).astype(np.int32)
             ids = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(tokens.ids[places].astype("<u4"))])
             yield pa.RecordBatch.from_arrays([texts.column("doc_id").take(pa.array(doc)), *map(pa.array, values), ids], ["doc_id", *columns, "ids"])

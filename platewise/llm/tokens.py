@@ -55,13 +55,18 @@ def flat(lists: list[list[int]]) -> TokenBatch:
     return TokenBatch(ids, np.cumsum(sizes))
 
 
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one run after another."""
+    before = np.cumsum(sizes) - sizes
+    places = np.repeat((starts - before).astype(np.int32), sizes)
+    places += np.arange(len(places), dtype=np.int32)
+    return places
+
+
 def gathered(source: TokenBatch, picks: np.ndarray) -> TokenBatch:
     """The texts ``picks`` of ``source``, in that order."""
     sizes = np.diff(source.ends, prepend=0)[picks]
-    ends = np.cumsum(sizes)
-    places = np.repeat(source.starts()[picks] - (ends - sizes), sizes)
-    places += np.arange(len(places))
-    return TokenBatch(source.ids[places], ends)
+    return TokenBatch(source.ids[runs(source.starts()[picks], sizes)], np.cumsum(sizes))
 
 
 def encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
