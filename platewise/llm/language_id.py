@@ -3,9 +3,10 @@
 Every run of three or four bytes within the words of a text is hashed to a
 bucket with an embedding; a text is the mean of its subwords' embeddings, and
 a linear layer with softmax names its language.  The model is trained by
-stochastic gradient descent in numpy on a bounded sample.  A temperature and
-a least score, both set on rows held back from training, calibrate the scores
-and reject texts that look like no known language.
+stochastic gradient descent in numpy on a bounded sample.  Rows held back
+from training calibrate the scores, by a temperature, and the rejection: a
+text is rejected if it is like no known language, which shows in subwords
+that speak neither for nor against any.
 """
 
 from __future__ import annotations
@@ -60,22 +61,30 @@ class LanguageModel:
     table: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    least_score: float = 0.0
+    least_evidence: float = 0.0
 
-    def logits(self, texts: pa.Array) -> np.ndarray:
-        total, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+    def evidence(self) -> np.ndarray:
+        """How much a subword of each bucket tells languages apart."""
+        return np.ptp(self.table, axis=0)
+
+    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of each language, and the mean evidence of the texts' subwords."""
+        columns = [*self.table, self.evidence()]
+        total, counts = np.zeros((len(texts), len(columns))), np.zeros(len(texts))
         for buckets, starts in subwords(texts):
             counts += np.add.reduceat((buckets > 0).astype(np.int64), starts)
-            for language in range(len(self.languages)):
-                total[:, language] += np.add.reduceat(self.table[language][buckets], starts)
-        return total / np.maximum(counts, 1)[:, None] + self.bias
+            for i, column in enumerate(columns):
+                total[:, i] += np.add.reduceat(column[buckets], starts)
+        mean = total / np.maximum(counts, 1)[:, None]
+        return mean[:, :-1] + self.bias, mean[:, -1]
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the likeliest language and its calibrated probability."""
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the likeliest language, its calibrated probability, and whether the text is like a known one."""
         if not self.languages:
-            return np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        chances = softmax(self.logits(texts) / self.temperature)
-        return chances.argmax(axis=1), chances.max(axis=1)
+            return np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), bool)
+        logits, evidence = self.logits(texts)
+        chances = softmax(logits / self.temperature)
+        return chances.argmax(axis=1), chances.max(axis=1), evidence >= self.least_evidence
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -108,11 +117,10 @@ def training_sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
     return docs.where("lang IS NOT NULL AND text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
 
 
-def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, epochs: int = 12, rate: float = 2.0, kept: float = 0.999) -> LanguageModel:
+def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, epochs: int = 12, rate: float = 2.0) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of a sample of ``docs``, a fifth of it held back for calibration.
 
-    ``kept`` is the share of texts in a known language whose score should
-    reach ``least_score``.  Rows without text or language are not used; a model
+    Rows without text or language are not used; a model
     without any row to learn from knows no language.
     """
     rows = subword_shares(training_sample(docs, rows_per_language)).toArrow()
@@ -155,22 +163,25 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, epochs: i
     table = np.ascontiguousarray((embedding @ layer).T)
     table[:, 0] = 0
     model = LanguageModel(languages, table, bias)
-    judged = np.flatnonzero(held_back) if held_back.any() else learning
-    logits = np.concatenate([features(part) @ table.T + bias for part in np.array_split(judged, -(-len(judged) // 64))])
-    return calibrated(model, logits, labels[judged], kept)
+    judged_rows = np.flatnonzero(held_back) if held_back.any() else learning
+    columns = np.vstack([table, model.evidence()]).T
+    means = np.concatenate([features(part) @ columns for part in np.array_split(judged_rows, -(-len(judged_rows) // 64))])
+    return calibrated(model, means[:, :-1] + bias, means[:, -1], labels[judged_rows])
+
 
+def calibrated(model: LanguageModel, logits: np.ndarray, evidence: np.ndarray, labels: np.ndarray) -> LanguageModel:
+    """Set the temperature that makes the true labels likeliest, and the least evidence of a known language.
 
-def calibrated(model: LanguageModel, logits: np.ndarray, labels: np.ndarray, kept: float) -> LanguageModel:
-    """Set the temperature that makes the true labels likeliest, and the least score that keeps the share ``kept``."""
+    That is a third of the least that any held-back text shows, so that short
+    or mixed texts of known languages stay.
+    """
     rows = np.arange(len(labels))
 
     def loss(temperature: float) -> float:
         return -np.log(softmax(logits / temperature)[rows, labels] + 1e-12).mean()
 
     model.temperature = float(min(np.geomspace(0.05, 20, 80), key=loss))
-    scores = softmax(logits / model.temperature).max(axis=1)
-    # Scores of one in so many languages say nothing; above a half, one language outweighs all others.
-    model.least_score = float(np.clip(np.quantile(scores, 1 - kept), 1.1 / max(2, len(model.languages)), 0.5))
+    model.least_evidence = float(evidence.min()) / 3
     return model
 
 
@@ -179,18 +190,18 @@ def judged(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarra
     readable = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
     if not model.languages:
         readable = np.zeros(len(texts), bool)
-    best, scores = model.predict(texts)
+    best, scores, known = model.predict(texts)
     names = np.where(readable, np.array([*model.languages, UNKNOWN], object)[best], UNKNOWN)
     scores = np.where(readable, scores, 0.0)
-    return names, scores, readable & (scores >= model.least_score)
+    return names, scores, readable & known
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``accepted`` of every document, from its whole text alone.
 
     A text that is null or has no letter gets ``und`` with score 0 and is not
-    accepted; one whose score is below the model's least keeps its language
-    but isn't accepted either.  A model that knows no language answers ``und``.
+    accepted; one that is like no known language gets the likeliest but isn't
+    accepted either.  A model that knows no language answers ``und``.
     """
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -146,13 +146,15 @@ def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     letters = {"aa": "aeiouklmn", "bb": "aeioubdgt", "cc": "éèaeiourst"}
     rows = [(i, words(rng, letters[lang], rng.randint(3, 60)), lang) for i, lang in enumerate(rng.choices(list(letters), k=600))]
-    docs = spark.createDataFrame(rows + [(600, None, "aa"), (601, "12 ?!", "aa"), (602, "", None)], "doc_id long, text string, lang string")
+    foreign = (603, "погода и природа сегодня хороши", None)
+    docs = spark.createDataFrame([*rows, foreign, (600, None, "aa"), (601, "12 ?!", "aa"), (602, "", None)], "doc_id long, text string, lang string")
     model = language_id.train(docs.where(~language_id.held_out()))
     judged = language_id.predict_languages(docs, model).join(docs, "doc_id").where(language_id.held_out() | (F.col("doc_id") >= 600)).collect()
     known = [r for r in judged if r.doc_id < 600]
     assert len(known) > 150
     assert sum(r.lang_pred == r.lang and r.accepted for r in known) > 0.95 * len(known)
-    assert {(r.lang_pred, r.score, r.accepted) for r in judged if r.doc_id >= 600} == {("und", 0.0, False)}
+    assert {(r.lang_pred, r.score, r.accepted) for r in judged if 600 <= r.doc_id < 603} == {("und", 0.0, False)}
+    assert not language_id.predict_languages(docs.where("doc_id = 603"), model).first().accepted
 
 
 def test_conversations_read_back(spark):
