@@ -4,9 +4,12 @@ result DataFrame.  These are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.numbers import exact_mean
 from platewise.operators import cleaning, graph, insights, questions, recommend
 from platewise.session import fresh_path, stage_table, work_path
 from platewise.sources.tables import read_table
@@ -225,3 +228,26 @@ def run_graph_cuisine_subset_rating(spark: SparkSession, data_dir: str, text: st
 
 def run_city_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.city_text_variants(_listings(spark, data_dir))
+
+
+def run_cleaning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each cleaning rule keeps and drops, with the mean rating and cost as the rule reads them."""
+    listings = _listings(spark, data_dir)
+    parsed = cleaning.coerce_numeric(listings)
+    none = F.lit(None).cast("double")
+    rules = {
+        "strict": cleaning.clean_strict(listings).select("rating", "cost"),
+        "lenient": cleaning.clean_lenient(listings).select("rating", "cost"),
+        "regex": cleaning.clean_regex_numeric(listings).select(F.col("avg_rating").alias("rating"), F.col("avg_cost").alias("cost")),
+        "training": cleaning.clean_training(listings).select(F.col("label").alias("rating"), F.col("avg_cost").alias("cost")),
+        "graph": graph.graph_edges(listings).select("rating", none.alias("cost")),
+        "exploded": parsed.where("rating IS NOT NULL AND votes IS NOT NULL").select("rating", none.alias("cost")),
+    }
+    every = listings.select(F.count("*")).scalar()
+    reports = [
+        rows.agg(F.count("*").alias("kept_rows"), exact_mean("rating").alias("avg_rating"), exact_mean("cost").alias("avg_cost")).select(
+            F.lit(rule).alias("rule"), "kept_rows", (every - F.col("kept_rows")).alias("dropped_rows"), "avg_rating", "avg_cost"
+        )
+        for rule, rows in rules.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)

@@ -9,8 +9,10 @@ topic's (key, value) columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, ml, questions, recommend
@@ -108,6 +110,57 @@ def run_rating_prediction_service_job(spark: SparkSession, data_dir: str, kafka:
     return rating_prediction_service(model, read_table(spark, data_dir, "prediction_requests"), out, topic, kafka)
 
 
+# Fields that each page of the app sends besides event and timestamp.
+PAGE_FIELDS = {
+    "recommend": ["city", "budget", "min_rating", "results"],
+    "predict": ["votes", "cost", "prediction"],
+    "chat": ["query", "response"],
+    "live": ["city", "rating", "cost"],
+}
+
+
+def interaction_feed(listings: DataFrame, asked: DataFrame, rated: DataFrame, chats: DataFrame, model: PipelineModel) -> DataFrame:
+    """What the app's pages produced, one row per page and request.
+
+    ``asked`` are recommendation requests, which also stand in for entries
+    typed into the live page; ``rated`` prediction requests; ``chats``
+    questions.  Columns that a page doesn't send are null.
+    """
+    strict = stage_table(cleaning.clean_strict(listings), "strict_listings")
+
+    def seconds(column: str) -> Column:
+        return (F.unix_micros(F.col(column).cast("timestamp")) / 1e6).alias("timestamp")
+
+    def page(name: str, event: str, rows: DataFrame, key: str, time: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("page"), F.col(key).alias("source_id"), F.lit(event).alias("event"), seconds(time), *PAGE_FIELDS[name])
+
+    counted = recommend.recommend_match_count(strict.select(*recommend.CANDIDATE_COLUMNS), asked, stage=stage_table)
+    scored = score_prediction_requests(model, rated).select("request_id", "prediction")
+    answered = questions.answer_questions(strict, chats).select("question_id", F.col("question").alias("query"), F.col("answer").alias("response"))
+    typed = asked.select("request_id", "requested_at", "city", F.col("min_rating").alias("rating"), F.col("budget").alias("cost"))
+    pages = [
+        page("recommend", "recommendation", asked.join(counted, "request_id"), "request_id", "requested_at"),
+        page("predict", "rating_prediction", rated.join(scored, "request_id"), "request_id", "requested_at"),
+        page("chat", "chat_query", chats.select("question_id", "asked_at").join(answered, "question_id"), "question_id", "asked_at"),
+        page("live", "recommendation", typed, "request_id", "requested_at"),
+    ]
+    feed = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), pages)
+    columns = ["city", "budget", "min_rating", "results", "rating", "cost", "votes", "prediction", "query", "response"]
+    return feed.select("page", "source_id", "event", "timestamp", *columns)
+
+
+def run_interaction_events_job(spark: SparkSession, data_dir: str, kafka: dict | None = None, topic: str | None = None) -> DataFrame:
+    """Write the feed of page events and publish each as a record of exactly its page's fields."""
+    out, own_topic = _dirs(spark, "interaction_events_job", data_dir)
+    tables = [read_table(spark, data_dir, name) for name in ("listings", "rec_requests", "prediction_requests", "chat_questions")]
+    run = fresh_path(out)
+    interaction_feed(*tables, model_jobs.forest_model(spark, data_dir)).write.parquet(run)
+    feed = spark.read.parquet(run)
+    for page, fields in PAGE_FIELDS.items():
+        publish(encode_events(feed.where(F.col("page") == page), F.col("event"), ["event", *fields], F.col("timestamp")), topic or own_topic, kafka)
+    return feed
+
+
 # -- What the services return, as DuckDB SQL over the source tables. -----------
 
 # One row per request with its number of recommendations after the top-20 cut.

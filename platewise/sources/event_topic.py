@@ -49,6 +49,6 @@ def stream_topic(
 def publish(events: DataFrame, path: str | None = None, kafka: dict[str, str] | None = None) -> None:
     """Write (key, value) event records to the topic: Kafka when configured, else append to a Parquet folder."""
     if kafka:
-        events.write.format("kafka").options(**kafka).save()
+        events.write.format("kafka").options(**{"kafka.retries": "12", **kafka}).save()
     else:
         events.write.mode("append").parquet(path)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, events, graph, insights, questions
-from platewise.plans import event_jobs, service_jobs
+from platewise.plans import event_jobs, runs, service_jobs
 from platewise.session import checkpoint_root, input_tag, move_into_place
 from platewise.sources.csv_exports import parse_export_bodies
 from platewise.streaming.runner import read_batches, write_batch
@@ -118,3 +118,40 @@ def test_clusters_need_a_shared_checkpoint_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(Session)
+
+
+def test_daily_usage_counts_every_event_once(spark):
+    def record(offset, **fields):
+        return (b"k", json.dumps(fields).encode(), "t", 0, offset, None, 0)
+
+    late = 1772389800  # 2026-03-01 18:30 UTC, midnight at UTC+05:30
+    rows = [
+        record(1, event="Recommendation", timestamp=late, results=0), record(5, event="Recommendation", timestamp=late, results=0),
+        record(7, event="recommendation", timestamp=late - 1, results=3), record(8, event="rating_prediction", timestamp="2026-03-02 00:00:01", prediction=0, predicted_rating=4),
+        record(9, event="heartbeat", timestamp=late), record(10, event="chat_query", timestamp=None),
+    ]
+    records = spark.createDataFrame(rows * 2, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestamp_type int")
+    assert {tuple(map(str, r)) for r in event_jobs.daily_usage(records).collect()} == {
+        ("2026-03-02", "recommendation", "1", "1", "None"), ("2026-03-01", "recommendation", "1", "0", "None"),
+        ("2026-03-02", "rating_prediction", "1", "None", "4.0"), ("None", "chat_query", "1", "None", "None"),
+    }
+
+
+def test_cleaning_rules_compared(spark, odd_dir):
+    found = {r.rule: r for r in runs.run_cleaning_comparison(spark, odd_dir).collect()}
+    total = spark.read.parquet(f"{odd_dir}/listings.parquet").count()
+    assert len(found) == 6
+    assert {r.kept_rows + r.dropped_rows for r in found.values()} == {total}
+    assert min(r.kept_rows for r in found.values()) == found["strict"].kept_rows > 0
+    assert found["graph"].avg_cost is None
+
+
+def test_interaction_feed_is_published_by_page(spark, small_dir, scratch):
+    feed = service_jobs.run_interaction_events_job(spark, small_dir, topic=f"{scratch}/topic")
+    asked = spark.read.parquet(f"{small_dir}/rec_requests.parquet").count()
+    pages = {r.page: r["count"] for r in feed.groupBy("page").count().collect()}
+    assert pages["recommend"] == pages["live"] == asked
+    assert set(pages) == {"recommend", "predict", "chat", "live"}
+    sent = [json.loads(r.value.decode()) for r in spark.read.parquet(f"{scratch}/topic").collect()]
+    assert len(sent) == feed.count()
+    assert {frozenset(p) - {"event", "timestamp"} for p in sent} == {frozenset(fields) for fields in service_jobs.PAGE_FIELDS.values()}

@@ -43,7 +43,8 @@ def test_boosted_trees_beat_the_mean_and_reload(spark, small_dir, scratch):
     assert row.rmse < _mean_baseline(sided, "label")
     loaded = PipelineModel.load(path)
     test = sided.where(F.col("side") == "test")
-    assert ml.count_changed_predictions(loaded, PipelineModel.load(path), test) == 0
+    error = loaded.transform(test).agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2)))).first()[0]
+    assert error == pytest.approx(row.rmse)
 
 
 def test_forest_stays_within_the_label_range(spark, small_dir, scratch):

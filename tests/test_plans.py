@@ -43,11 +43,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert read_columns(runs.run_question_intent(spark, small_dir)) == {"question_id", "question"}
 
 
-def test_request_filters_reach_the_scan(spark, small_dir):
-    listings = spark.read.parquet(os.path.join(small_dir, "listings.parquet"))
-    request = recommend.request_frame(spark, "Ravangar", 1000, 3.5, None)
-    plan = plan_of(recommend.recommend(cleaning.clean_strict(listings), request))
-    assert "PushedFilters: [IsNotNull(city)" in plan or "IsNotNull(city)" in plan
+def test_a_requested_city_is_filtered_in_the_scan(spark, small_dir):
+    strict, _ = runs._one_request(spark, small_dir, {"city": "Ravangar"})
+    assert {r.city for r in strict.select("city").collect()} == {"Ravangar"}
+    listings = spark.read.parquet(os.path.join(small_dir, "listings.parquet")).where("city = 'Ravangar'")
+    assert "EqualTo(city,Ravangar)" in plan_of(cleaning.clean_strict(listings))
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
