@@ -3,240 +3,157 @@
 A request (city, budget, min_rating, cuisine pattern) selects candidates from
 strictly cleaned listings: same city (exact text), cost <= budget,
 rating >= min_rating and, unless the pattern is null or empty, a
-case-sensitive regular-expression match somewhere in the cuisines string.
+case-sensitive match of it, as a Python regular expression, somewhere in the
+cuisines string.  An invalid pattern matches nothing.
+
 Each candidate scores ``rating * 0.7 + votes_pct * 0.3``, where votes_pct is
 the ascending rank of its votes among the request's candidates, ties
-averaged, over their number.  The 20 best scores are kept.
-
-Plan, built to scale with requests and listings:
-
-1. Identical requests are served once (a request *signature*, keyed by
-   the smallest request id that has it).
-2. Requests without a pattern join listings on city, each city's rows
-   spread over hashed buckets so a hot city is joined in many tasks.
-   Patterns are matched against distinct (pattern, cuisines) strings, not
-   listing rows, after invalid patterns are set aside; those requests join
-   listings on (city, cuisines).  Cost and rating are residual conditions.
-3. votes_pct comes from a per-(signature, votes) histogram: a partial
-   aggregate, a running sum over distinct vote values and a join back, so no
-   task ever holds all candidates of one request.
-4. The top 20 per signature use a row_number filter that Spark turns into a
-   per-partition group limit before the shuffle.
-
-The work still grows with the number of (request, candidate) pairs: each
-request's percentile depends on every one of its candidates.
+averaged, over their number.  The 20 best scores are kept, ties going to the
+smaller restaurant_id.
+
+One request is a filter with constants.  Many are served in two passes over
+blocks of listings and requests (``request_blocks``), which never write one
+row per request and candidate:
+
+1. Each block yields the few candidates of a request that may be among its
+   best: those with fewer than 20 others that beat them in rating and votes.
+   Their number grows with the logarithm of the candidates.
+2. The blocks count the candidates with fewer and with equal votes for these
+   few alone, which gives their exact scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.patterns import pattern_is_valid
+from platewise.operators.request_blocks import FOUND, VOTE_COUNTS, best_in_block, best_of_blocks, in_blocks, pattern_hits, votes_in_block
 from platewise.operators.sql_fragments import STRICT_LISTINGS_CTE
+from platewise.operators.topk import top_k
+from platewise.session import checkpointed
 
 RATING_WEIGHT = 0.7
 VOTES_WEIGHT = 0.3
 TOP_N = 20
+#: Rating that a lead in votes can make up for; a little more, as these are binary fractions.
+VOTES_WORTH = VOTES_WEIGHT / RATING_WEIGHT + 1e-6
 SIGNATURE = ["city", "budget", "min_rating", "pattern"]
 CANDIDATE_COLUMNS = ["restaurant_id", "name", "city", "cuisines", "rating", "cost", "votes"]
+DEFAULT_REQUEST = {"city": "Ravangar", "budget": 1000.0, "min_rating": 3.5, "cuisine": None}
 
 
-def request_frame(spark: SparkSession, city: str, budget: float, min_rating: float, cuisine: str | None) -> DataFrame:
-    """A one-row request table for serving a single request."""
-    return spark.createDataFrame(
-        [(0, city, float(budget), float(min_rating), cuisine)],
-        "request_id long, city string, budget double, min_rating double, cuisine string",
-    )
-
-
-# Materialises an intermediate that several branches read (or returns it as is).
-Stage = Callable[[DataFrame, str], DataFrame]
-
-
-def _lazy(df: DataFrame, name: str) -> DataFrame:
-    return df
-
-
-def _usable_requests(requests: DataFrame) -> DataFrame:
-    """Requests with city, budget and min_rating, the pattern '' when none is given."""
-    return requests.where(
-        F.col("city").isNotNull() & F.col("budget").isNotNull() & F.col("min_rating").isNotNull()
-    ).select("request_id", "city", "budget", "min_rating", F.coalesce(F.col("cuisine"), F.lit("")).alias("pattern"))
-
-
-def signature_ids(requests: DataFrame) -> DataFrame:
-    """One row per distinct usable request: its signature columns and sig_id, the smallest request id.
-
-    A grouped aggregate, combined per partition before the shuffle, so a
-    request repeated many times costs one row per partition, not one task.
-    """
-    return _usable_requests(requests).groupBy(*SIGNATURE).agg(F.min("request_id").alias("sig_id"))
+def best_first() -> list[Column]:
+    """By score, rounded so that scores equal by the formula tie, then by id."""
+    return [F.round("score", 12).desc(), F.col("restaurant_id").asc()]
 
 
-def _signatures(requests: DataFrame) -> DataFrame:
-    """One row per signature: sig_id, city, budget, min_rating, pattern; invalid patterns set aside."""
-    sigs = signature_ids(requests)
-    checked = (
-        sigs.select("pattern").distinct().where(F.col("pattern") != "")
-        .withColumn("valid", pattern_is_valid(F.col("pattern")))
+def with_score(cands: DataFrame) -> DataFrame:
+    """Adds votes_pct and score to candidates that know how many others have ``fewer`` and ``equal`` votes, of ``n``."""
+    votes_pct = (F.col("fewer") + (F.col("equal") + 1) / F.lit(2.0)) / F.col("n")
+    return cands.withColumn("votes_pct", votes_pct).withColumn(
+        "score", F.col("rating") * F.lit(RATING_WEIGHT) + F.col("votes_pct") * F.lit(VOTES_WEIGHT)
     )
-    return sigs.join(checked, "pattern", "left").where(
-        (F.col("pattern") == "") | F.col("valid")
-    ).select("sig_id", *SIGNATURE)
-
 
-# Characters that give a pattern regular-expression meaning; without them it is plain text.
-PATTERN_SYNTAX = r"[\\^$.|?*+()\[\]{}]"
 
+# -- one request ---------------------------------------------------------------
 
-def _pattern_hits(pairs: DataFrame) -> DataFrame:
-    """(pattern, cuisines) pairs whose cuisines contain a match of the pattern.
 
-    Plain-text patterns use a substring test; the others are grouped by
-    pattern so each compiled expression is reused across its rows.
-    """
-    literal = ~F.col("pattern").rlike(PATTERN_SYNTAX)
-    plain = pairs.where(literal & F.col("cuisines").contains(F.col("pattern")))
-    regex = (
-        pairs.where(~literal)
-        .repartition("pattern")
-        .sortWithinPartitions("pattern")
-        .where(F.regexp_like(F.col("cuisines"), F.col("pattern")))
-    )
-    return plain.unionByName(regex)
+def candidates(strict: DataFrame, city: str, budget: float, min_rating: float, cuisine: str | None = None) -> DataFrame:
+    """The listings that match one request."""
+    found = strict.where((F.col("city") == city) & (F.col("cost") <= budget) & (F.col("rating") >= min_rating))
+    if not cuisine:
+        return found
 
+    @F.pandas_udf("boolean")
+    def matches(cuisines: pd.Series) -> pd.Series:
+        return pd.Series(pattern_hits(cuisine, cuisines))
 
-CITY_BUCKETS = 16
+    return found.where(matches("cuisines"))
 
 
-def salted_city_join(listings: DataFrame, sigs: DataFrame, buckets: int = CITY_BUCKETS) -> DataFrame:
-    """listings joined to signatures on city, with each city's rows spread over ``buckets`` tasks.
+def scored_candidates(strict: DataFrame, **request) -> DataFrame:
+    """Every candidate of one request with votes_pct and score.
 
-    One city may hold a large share of all listings; joined on city alone,
-    all of its rows and requests would meet in one task.  Each listing gets
-    a bucket from a hash of its id and each signature is copied once per
-    bucket, so the rows of a hot city are joined in ``buckets`` tasks.
+    Ranks come from running sums over distinct votes, not over candidates.
     """
-    salted = listings.withColumn("bucket", F.pmod(F.xxhash64("restaurant_id"), F.lit(buckets)).cast("int"))
-    copies = sigs.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted.join(copies, ["city", "bucket"]).drop("bucket")
-
-
-def candidates(strict: DataFrame, requests: DataFrame, stage: Stage = _lazy) -> DataFrame:
-    """(sig_id, restaurant_id, rating, votes): one row per signature and candidate listing row.
-
-    The signature table feeds several branches; ``stage`` may write it once.
-    """
-    listings = strict.select("restaurant_id", "city", "cuisines", "rating", "cost", "votes")
-    sigs = stage(_signatures(requests), "signatures")
-    plain = sigs.where(F.col("pattern") == "").select("sig_id", "city", "budget", "min_rating")
-    patterned = sigs.where(F.col("pattern") != "")
-    # A pattern is matched once per distinct (pattern, cuisines) pair among the
-    # cities it is asked for, never per listing row.
-    combos = listings.select("city", "cuisines").distinct()
-    pairs = patterned.select("city", "pattern").distinct().join(combos, "city").select("pattern", "cuisines").distinct()
-    matched = patterned.join(_pattern_hits(pairs), "pattern").select(
-        "sig_id", "city", "cuisines", "budget", "min_rating"
+    cands = checkpointed(candidates(strict, **request).select(*CANDIDATE_COLUMNS))
+    below = Window.orderBy("votes").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = cands.groupBy("votes").agg(F.count("*").alias("equal")).withColumns(
+        {"fewer": F.coalesce(F.sum("equal").over(below), F.lit(0)), "n": F.sum("equal").over(Window.partitionBy())}
     )
-    in_budget = (F.col("cost") <= F.col("budget")) & (F.col("rating") >= F.col("min_rating"))
-    by_city = salted_city_join(listings, plain).where(in_budget)
-    by_pattern = listings.join(matched, ["city", "cuisines"]).where(in_budget)
-    keep = ["sig_id", "restaurant_id", "rating", "votes"]
-    return by_city.select(*keep).unionByName(by_pattern.select(*keep))
+    return with_score(cands.join(ranks, "votes"))
 
 
-def listing_details(strict: DataFrame) -> DataFrame:
-    """One row of display columns per restaurant_id (rows sharing an id are copies)."""
-    return strict.select(*CANDIDATE_COLUMNS).dropDuplicates(["restaurant_id"])
+def votes_percentile(strict: DataFrame, **request) -> DataFrame:
+    return scored_candidates(strict, **request).select("restaurant_id", "votes", "votes_pct")
 
 
-def vote_histogram(cands: DataFrame) -> DataFrame:
-    """Per signature and votes value: candidates with equal votes, with fewer votes, and in all.
+def recommend_score(strict: DataFrame, **request) -> DataFrame:
+    return scored_candidates(strict, **request).select("restaurant_id", "rating", "votes", "votes_pct", "score")
 
-    The histogram has one row per distinct votes value of a signature, so
-    the running sum never holds a signature's candidates in one task.
-    """
-    per_value = cands.groupBy("sig_id", "votes").agg(F.count(F.lit(1)).alias("equal"))
-    below = Window.partitionBy("sig_id").orderBy("votes").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("sig_id")
-    return per_value.withColumns(
-        {
-            "fewer": F.coalesce(F.sum("equal").over(below), F.lit(0)),
-            "n": F.sum("equal").over(whole),
-        }
-    )
 
+def recommend(strict: DataFrame, k: int = TOP_N, **request) -> DataFrame:
+    """Top-k restaurants for one request, ranked by score, with their display columns."""
+    return top_k(scored_candidates(strict, **request), best_first(), k).select("rank", *CANDIDATE_COLUMNS, "score")
 
-def score(cands: DataFrame, hist: DataFrame) -> DataFrame:
-    """votes_pct (ascending votes rank with ties averaged, over n) and score for candidate rows."""
-    votes_pct = (F.col("fewer") + (F.col("equal") + 1) / F.lit(2.0)) / F.col("n")
-    return (
-        cands.join(hist, ["sig_id", "votes"])
-        .withColumn("votes_pct", votes_pct)
-        .withColumn("score", F.col("rating") * F.lit(RATING_WEIGHT) + F.col("votes_pct") * F.lit(VOTES_WEIGHT))
-    )
 
+# -- many requests ---------------------------------------------------------------
 
-def scored_candidates(strict: DataFrame, requests: DataFrame, stage: Stage = _lazy) -> DataFrame:
-    """Every candidate of every signature with votes_pct and score.
 
-    The candidate table feeds both the histogram and the scoring join;
-    ``stage`` may materialise it (e.g. ``platewise.session.stage_table``) so
-    the candidate search runs once.
-    """
-    cands = stage(candidates(strict, requests, stage), "candidates")
-    return score(cands, vote_histogram(cands))
+def merged_listings(strict: DataFrame) -> DataFrame:
+    """What the search needs of strict listings, repeated rows merged into one with their number of ``copies``."""
+    return checkpointed(strict.groupBy("restaurant_id", "city", "cuisines", "rating", "cost", "votes").agg(F.count("*").alias("copies")))
 
 
-def top_scored(strict: DataFrame, requests: DataFrame, k: int, stage: Stage = _lazy) -> DataFrame:
-    """The k best-scored candidates per signature."""
-    return _top_per_signature(scored_candidates(strict, requests, stage), k)
+def _usable_requests(requests: DataFrame) -> DataFrame:
+    """Requests with city, budget and min_rating, the pattern '' when none is given."""
+    return requests.where(
+        F.col("city").isNotNull() & F.col("budget").isNotNull() & F.col("min_rating").isNotNull()
+    ).select("request_id", "city", "budget", "min_rating", F.coalesce(F.col("cuisine"), F.lit("")).alias("pattern"))
 
 
-def _top_per_signature(scored: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("sig_id").orderBy(F.col("score").desc(), F.col("restaurant_id").asc())
-    return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """One row per distinct usable request with sig_id, its smallest request id, so that repeated ones are served once."""
+    return _usable_requests(requests).groupBy(*SIGNATURE).agg(F.min("request_id").alias("sig_id"))
 
 
 def _request_ids(requests: DataFrame) -> DataFrame:
     """request_id -> sig_id for usable requests."""
-    return _usable_requests(requests).join(signature_ids(requests), SIGNATURE).select("request_id", "sig_id")
+    return _usable_requests(requests).join(distinct_requests(requests), SIGNATURE).select("request_id", "sig_id")
+
+
+def serve_requests(listings: DataFrame, requests: DataFrame, k: int = TOP_N) -> DataFrame:
+    """Top-k per request over ``merged_listings``: request_id, rank, restaurant_id, rating, votes, votes_pct, score."""
+    asked = checkpointed(distinct_requests(requests))
+    found = in_blocks(listings, asked, best_in_block(k, VOTES_WORTH), FOUND)
+    finalists = checkpointed(found.groupBy("city", "request_block").applyInPandas(best_of_blocks(k), FOUND).drop("city", "request_block"))
+    wanted = asked.join(finalists.groupBy("sig_id").agg(F.collect_set("votes").alias("wanted")), "sig_id")
+    counts = in_blocks(listings, wanted, votes_in_block, VOTE_COUNTS)
+    ranks = counts.groupBy("sig_id", "votes").agg(*[F.sum(name).alias(name) for name in ("fewer", "equal", "n")])
+    scored = with_score(finalists.join(ranks, ["sig_id", "votes"]))
+    rows = scored.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k)))))
+    order = Window.partitionBy("sig_id").orderBy(*best_first())
+    top = rows.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return _request_ids(requests).join(top, "sig_id").select("request_id", "rank", "restaurant_id", "rating", "votes", "votes_pct", "score")
 
 
-def recommend_batch(strict: DataFrame, requests: DataFrame, k: int = TOP_N, stage: Stage = _lazy) -> DataFrame:
+def recommend_batch(strict: DataFrame, requests: DataFrame, k: int = TOP_N) -> DataFrame:
     """Top-k candidates per request: request_id, rank, restaurant_id, rating, votes, votes_pct, score."""
-    top = top_scored(strict, requests, k, stage)
-    return _request_ids(requests).join(top, "sig_id").drop("sig_id")
+    return serve_requests(merged_listings(strict), requests, k)
 
 
-def recommend_match_count(
-    strict: DataFrame, requests: DataFrame, k: int = TOP_N, stage: Stage = _lazy
-) -> DataFrame:
+def recommend_match_count(strict: DataFrame, requests: DataFrame, k: int = TOP_N) -> DataFrame:
     """Recommendations each request gets after the top-k cut, 0 included."""
-    counts = candidates(strict, requests, stage).groupBy("sig_id").agg(F.count(F.lit(1)).alias("n"))
-    ids = _request_ids(requests).join(counts, "sig_id")
+    asked = checkpointed(distinct_requests(requests))
+    # A request with at least k candidates keeps at least k, one with fewer keeps all.
+    best = in_blocks(merged_listings(strict), asked, best_in_block(k, VOTES_WORTH), FOUND)
+    ids = _request_ids(requests).join(best.groupBy("sig_id").agg(F.sum("copies").alias("n")), "sig_id")
     return requests.select("request_id").join(ids, "request_id", "left").select(
         "request_id", F.least(F.coalesce(F.col("n"), F.lit(0)), F.lit(k)).cast("int").alias("results")
     )
 
 
-def votes_percentile(strict: DataFrame, request: DataFrame, stage: Stage = _lazy) -> DataFrame:
-    return scored_candidates(strict, request, stage).select("restaurant_id", "votes", "votes_pct")
-
-
-def recommend_score(strict: DataFrame, request: DataFrame, stage: Stage = _lazy) -> DataFrame:
-    return scored_candidates(strict, request, stage).select("restaurant_id", "rating", "votes", "votes_pct", "score")
-
-
-def recommend(strict: DataFrame, request: DataFrame, k: int = TOP_N, stage: Stage = _lazy) -> DataFrame:
-    """Top-k restaurants for one request, ranked by score, with their display columns."""
-    top = top_scored(strict, request, k, stage).select("rank", "restaurant_id", "score")
-    return top.join(listing_details(strict), "restaurant_id").select("rank", *CANDIDATE_COLUMNS, "score")
-
-
 _S = STRICT_LISTINGS_CTE.strip()
 
 # Every request's candidates, with votes_pct (ties averaged) and score.
@@ -255,7 +172,7 @@ pct AS (
   FROM cand),
 scored AS (SELECT *, rating * 0.7 + votes_pct * 0.3 AS score FROM pct),
 ranked AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, restaurant_id) AS INTEGER) AS rank
+  SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY round(score, 12) DESC, restaurant_id) AS INTEGER) AS rank
   FROM scored)
 """
 
@@ -286,8 +203,6 @@ def single_request_sql(city: str, budget: float, min_rating: float, cuisine: str
     return f"WITH {body}\n{select}"
 
 
-DEFAULT_REQUEST = {"city": "Ravangar", "budget": 1000.0, "min_rating": 3.5, "cuisine": None}
-
 # Candidates of the default request with their votes percentile.
 VOTES_PERCENTILE_SQL = single_request_sql(**DEFAULT_REQUEST, select="SELECT restaurant_id, votes, votes_pct FROM ranked")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numbers import exact_mean
 from platewise.operators import cleaning, graph, insights, questions, recommend
-from platewise.session import fresh_path, stage_table, work_path
+from platewise.session import fresh_path, work_path
 from platewise.sources.tables import read_table
 
 
@@ -128,52 +128,37 @@ def run_cuisine_avg_rating(spark: SparkSession, data_dir: str, k: int = 10) -> D
 # -- recommendation ----------------------------------------------------------
 
 
-def _one_request(spark: SparkSession, data_dir: str, request: dict) -> tuple[DataFrame, DataFrame]:
-    """Listings of the requested city, cleaned and written once, and the request as a table.
+def _one_request(spark: SparkSession, data_dir: str, request: dict) -> tuple[DataFrame, dict]:
+    """Strict listings of the requested city, and the request completed from the default one.
 
-    ``request`` may hold city, budget, min_rating and cuisine; what it leaves
-    out comes from the default request.  The city is compared as text before
-    anything is parsed, so the scan skips other cities.
+    The city is compared before anything is parsed, so the scan skips others.
     """
     request = recommend.DEFAULT_REQUEST | request
-    listings = _listings(spark, data_dir).where(F.col("city") == request["city"])
-    strict = cleaning.clean_strict(listings).select(*recommend.CANDIDATE_COLUMNS)
-    return stage_table(strict, "candidates"), recommend.request_frame(spark, **request)
-
-
-def _strict_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict listings with the columns recommendation uses, cleaned once and written.
-
-    Recommendation reads these rows in several branches (city join,
-    cuisine strings, display columns); reading a written copy spares each
-    branch a full scan and parse of the raw table.
-    """
-    return stage_table(_strict(spark, data_dir).select(*recommend.CANDIDATE_COLUMNS), "strict_listings")
+    return cleaning.clean_strict(_listings(spark, data_dir).where(F.col("city") == request["city"])), request
 
 
 def run_votes_percentile(spark: SparkSession, data_dir: str, **request) -> DataFrame:
-    return recommend.votes_percentile(*_one_request(spark, data_dir, request), stage_table)
+    strict, request = _one_request(spark, data_dir, request)
+    return recommend.votes_percentile(strict, **request)
 
 
 def run_recommend_score(spark: SparkSession, data_dir: str, **request) -> DataFrame:
-    return recommend.recommend_score(*_one_request(spark, data_dir, request), stage_table)
+    strict, request = _one_request(spark, data_dir, request)
+    return recommend.recommend_score(strict, **request)
 
 
 def run_recommend(spark: SparkSession, data_dir: str, **request) -> DataFrame:
-    return recommend.recommend(*_one_request(spark, data_dir, request), stage=stage_table)
+    strict, request = _one_request(spark, data_dir, request)
+    return recommend.recommend(strict, **request)
 
 
 def run_recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "rec_requests")
-    strict = _strict_candidates(spark, data_dir)
-    return recommend.recommend_batch(strict, requests, stage=stage_table).select(
-        "request_id", "rank", "restaurant_id", "score"
-    )
+    return recommend.recommend_batch(_strict(spark, data_dir), requests).select("request_id", "rank", "restaurant_id", "score")
 
 
 def run_recommend_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "rec_requests")
-    return recommend.recommend_match_count(_strict_candidates(spark, data_dir), requests, stage=stage_table)
+    return recommend.recommend_match_count(_strict(spark, data_dir), read_table(spark, data_dir, "rec_requests"))
 
 
 # -- questions ---------------------------------------------------------------

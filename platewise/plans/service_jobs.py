@@ -37,8 +37,7 @@ def recommendation_service(
     candidate search runs once.
     """
     spark = listings.sparkSession
-    strict = stage_table(cleaning.clean_strict(listings).select(*recommend.CANDIDATE_COLUMNS), "candidates")
-    recs = recommend.recommend_batch(strict, requests, stage=stage_table).select("request_id", "rank", "restaurant_id", "score")
+    recs = recommend.recommend_batch(cleaning.clean_strict(listings), requests).select("request_id", "rank", "restaurant_id", "score")
     run = fresh_path(out_dir)
     recs.write.parquet(f"{run}/recommendations")
     written = spark.read.parquet(f"{run}/recommendations")
@@ -134,7 +133,7 @@ def interaction_feed(listings: DataFrame, asked: DataFrame, rated: DataFrame, ch
     def page(name: str, event: str, rows: DataFrame, key: str, time: str) -> DataFrame:
         return rows.select(F.lit(name).alias("page"), F.col(key).alias("source_id"), F.lit(event).alias("event"), seconds(time), *PAGE_FIELDS[name])
 
-    counted = recommend.recommend_match_count(strict.select(*recommend.CANDIDATE_COLUMNS), asked, stage=stage_table)
+    counted = recommend.recommend_match_count(strict, asked)
     scored = score_prediction_requests(model, rated).select("request_id", "prediction")
     answered = questions.answer_questions(strict, chats).select("question_id", F.col("question").alias("query"), F.col("answer").alias("response"))
     typed = asked.select("request_id", "requested_at", "city", F.col("min_rating").alias("rating"), F.col("budget").alias("cost"))

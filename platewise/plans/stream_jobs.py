@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.operators import cleaning
 from platewise.plans import model_jobs
 from platewise.plans.event_jobs import read_result
-from platewise.session import input_tag, stage_table, work_path
+from platewise.session import input_tag, work_path
 from platewise.sources.tables import read_table, stream_table, table_path
 from platewise.streaming.listings import microbatch_cuisine_report
 from platewise.streaming.runner import read_batches
@@ -25,9 +25,9 @@ def _base(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
 
 
 def run_recommend_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests streamed against strict listings, prepared once as a written table."""
+    """Requests streamed against strict listings, which are prepared once."""
     base = _base(spark, "recommend_request_stream", data_dir, "rec_requests")
-    strict = stage_table(cleaning.clean_strict(read_table(spark, data_dir, "listings")), "strict_listings")
+    strict = cleaning.clean_strict(read_table(spark, data_dir, "listings"))
     requests = stream_table(spark, table_path(data_dir, "rec_requests"), REQUEST_SCHEMA)
     serve_recommendation_stream(strict, requests, f"{base}/results", f"{base}/checkpoint")
     empty = spark.createDataFrame([], "request_id long, rank int, restaurant_id long, score double")

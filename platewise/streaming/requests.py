@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from platewise.operators import recommend
 from platewise.plans.service_jobs import score_prediction_requests
-from platewise.session import stage_table
 from platewise.streaming.runner import append_parquet, for_each_batch, write_batch
 
 REQUEST_SCHEMA = "request_id long, requested_at timestamp, city string, budget double, min_rating double, cuisine string"
@@ -23,9 +22,10 @@ PREDICTION_REQUEST_SCHEMA = "request_id long, requested_at timestamp, votes long
 
 def serve_recommendation_stream(strict: DataFrame, requests: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Top-20 recommendations per streamed request against fixed strict listings."""
+    listings = recommend.merged_listings(strict)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        top = recommend.recommend_batch(strict, batch, stage=stage_table).select("request_id", "rank", "restaurant_id", "score")
+        top = recommend.serve_requests(listings, batch).select("request_id", "rank", "restaurant_id", "score")
         write_batch(top, out_dir, batch_id)
 
     for_each_batch(requests, serve, checkpoint)

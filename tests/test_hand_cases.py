@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.operators import cleaning, events, graph, insights, questions, recommend
+from platewise.operators import cleaning, events, graph, insights, questions, recommend, request_blocks
 from platewise.sources.csv_exports import read_listing_csv
 
 LISTING_SCHEMA = (
@@ -69,18 +70,18 @@ def test_cuisine_popularity_counts_single_cuisines(small):
     assert got == {"Chinese": 3, "Cafe": 2, "North Indian": 2, "South Indian": 2}
 
 
-def test_recommend_scores_with_averaged_vote_ranks(spark, strict):
-    request = recommend.request_frame(spark, "Delhi", 1000, 3.5, None)
-    got = [(r.restaurant_id, r.score) for r in recommend.recommend(strict, request).orderBy("rank").collect()]
+def test_recommend_scores_with_averaged_vote_ranks(strict):
+    request = {"city": "Delhi", "budget": 1000, "min_rating": 3.5}
+    got = [(r.restaurant_id, r.score) for r in recommend.recommend(strict, **request).orderBy("rank").collect()]
     assert [g[0] for g in got] == [1, 2, 4, 3]
     assert [g[1] for g in got] == pytest.approx([3.3375, 3.3375, 2.875, 2.75], abs=1e-9)
-    pct = {r.restaurant_id: r.votes_pct for r in recommend.votes_percentile(strict, request).collect()}
+    pct = {r.restaurant_id: r.votes_pct for r in recommend.votes_percentile(strict, **request).collect()}
     assert pct == pytest.approx({1: 0.625, 2: 0.625, 3: 1.0, 4: 0.25})
 
 
-def test_recommend_with_a_cuisine_pattern(spark, strict):
-    request = recommend.request_frame(spark, "Delhi", 1000, 3.5, "Chinese")
-    got = [(r.restaurant_id, r.score) for r in recommend.recommend(strict, request).orderBy("rank").collect()]
+def test_recommend_with_a_cuisine_pattern(strict):
+    request = {"city": "Delhi", "budget": 1000, "min_rating": 3.5, "cuisine": "Chinese"}
+    got = [(r.restaurant_id, r.score) for r in recommend.recommend(strict, **request).orderBy("rank").collect()]
     assert [g[0] for g in got] == [1, 2]
     assert [g[1] for g in got] == pytest.approx([3.375, 3.375], abs=1e-9)
 
@@ -95,6 +96,25 @@ def test_requests_with_missing_fields_or_bad_patterns_get_nothing(spark, strict)
     assert counts == {1: 0, 2: 0, 3: 0, 4: 4, 5: 0}
 
 
+def test_blocks_of_requests_find_what_single_requests_find(spark, monkeypatch):
+    """Small blocks, many ties, repeated rows and repeated requests."""
+    monkeypatch.setattr(request_blocks, "BLOCK_LISTINGS", 70)
+    monkeypatch.setattr(request_blocks, "BLOCK_REQUESTS", 2)
+    dice = random.Random(5)
+    rows = [(i, f"place {i}", "Delhi", dice.choice(["Cafe", "Chinese, Cafe", "Thai"]), dice.randint(20, 50) / 10, float(dice.randint(1, 9)), dice.randint(0, 60)) for i in range(400)]
+    strict = spark.createDataFrame(rows + rows[:60] + rows[:1] * 25, "restaurant_id long, name string, city string, cuisines string, rating double, cost double, votes long")
+    asked = [(1, "Delhi", 5.0, 2.5, None), (2, "Delhi", 9.0, 2.0, "^C"), (3, "Delhi", 1.0, 4.0, "Thai|Cafe"), (4, "Delhi", 5.0, 2.5, ""), (5, "Delhi", 3.0, 3.0, None)]
+    requests = spark.createDataFrame(asked, "request_id long, city string, budget double, min_rating double, cuisine string")
+    served = recommend.recommend_batch(strict, requests).orderBy("request_id", "rank").collect()
+    counts = {r.request_id: r.results for r in recommend.recommend_match_count(strict, requests).collect()}
+    for request_id, city, budget, min_rating, cuisine in asked:
+        one = recommend.recommend(strict, city=city, budget=budget, min_rating=min_rating, cuisine=cuisine).orderBy("rank").collect()
+        got = [r for r in served if r.request_id == request_id]
+        assert [(r.rank, r.restaurant_id) for r in got] == [(r.rank, r.restaurant_id) for r in one]
+        assert [r.score for r in got] == pytest.approx([r.score for r in one], abs=1e-12)
+        assert counts[request_id] == len(one)
+
+
 def test_graph_vertices_edges_and_subsets(small):
     assert graph.graph_vertices(small).count() == 9
     assert graph.graph_vertices(small).where(F.col("id").isNull()).count() == 1

@@ -44,10 +44,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 
 def test_a_requested_city_is_filtered_in_the_scan(spark, small_dir):
-    strict, _ = runs._one_request(spark, small_dir, {"city": "Ravangar"})
-    assert {r.city for r in strict.select("city").collect()} == {"Ravangar"}
-    listings = spark.read.parquet(os.path.join(small_dir, "listings.parquet")).where("city = 'Ravangar'")
-    assert "EqualTo(city,Ravangar)" in plan_of(cleaning.clean_strict(listings))
+    strict, request = runs._one_request(spark, small_dir, {"city": "Ravangar"})
+    found = recommend.candidates(strict, **request)
+    assert {r.city for r in found.select("city").collect()} == {"Ravangar"}
+    assert "EqualTo(city,Ravangar)" in plan_of(found)
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
