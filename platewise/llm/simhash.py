@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from platewise.llm.components import connected_components
@@ -43,14 +44,17 @@ def fingerprint(text: str | None, words: int, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a signed long) of every document."""
+    """``docs`` with ``fingerprint`` (its 64 bits as a signed long) instead of ``text``."""
+    rest = docs.drop("text").schema.fields
+    names = [field.name for field in rest]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             prints = np.array([fingerprint(text.as_py(), words) for text in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [*map(batch.column, names), pa.array(prints.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "fingerprint"])
 
-    return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    return docs.mapInArrow(hashed, StructType([*rest, StructField("fingerprint", LongType())]))
 
 
 def linked_fingerprints(prints: DataFrame, distance: int, segments: int = SEGMENTS) -> DataFrame:
@@ -68,29 +72,42 @@ def linked_fingerprints(prints: DataFrame, distance: int, segments: int = SEGMEN
     return matches.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b").distinct()
 
 
+def grouped(docs: DataFrame, words: int, distance: int) -> DataFrame:
+    """``fingerprints`` of ``docs`` with ``first``: the row that comes first in the component, by ``doc_id`` (null last) and the other columns."""
+    prints = checkpointed(fingerprints(docs, words))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), *docs.drop("text").columns)
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min(row).alias("first")))
+    joined = connected_components(linked_fingerprints(distinct.select("fingerprint"), distance), "a", "b")
+    # Fingerprints name the components so far; each is renamed after its first row.
+    groups = distinct.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    groups = groups.withColumn("component", F.coalesce("component", "fingerprint"))
+    names = groups.groupBy("component").agg(F.min("first").alias("first"))
+    return prints.join(groups.select("fingerprint", "component").join(names, "component").drop("component"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
 
     Documents link if their fingerprints differ in at most ``distance`` bits;
     the component is the smallest ``doc_id`` that links lead to.  Null and
     empty texts have fingerprint 0 and link like any other.  Rows that repeat
-    an id each keep their fingerprint; a document without an id takes part and
-    names a component only if nothing in it has an id.
+    an id each keep their fingerprint; a component without any id has none.
     """
-    prints = checkpointed(fingerprints(docs, words))
-    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    joined = connected_components(linked_fingerprints(distinct.select("fingerprint"), distance), "a", "b")
-    # Fingerprints name the components so far; each is renamed after its smallest document.
-    groups = distinct.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    groups = groups.withColumn("component", F.coalesce("component", "fingerprint"))
-    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = groups.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    found = grouped(docs.select(F.col("doc_id").cast("long"), "text"), words, distance)
+    return found.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one document per component, the one that names it; all columns as they were."""
-    found = checkpointed(near_duplicates(docs, words, distance))
-    dropped = small_if_counted(found.where("doc_id != component_id").select("doc_id"))
-    rows = docs.select(whole(docs).alias("doc"), "doc_id")
-    return rows.join(dropped, "doc_id", "left_anti").select("doc.*")
+    """``docs`` with one document per component, the one with the smallest id; all columns as they were.
+
+    Rows are told apart by their places, so of those that repeat an id, or have
+    none, each is judged by its own text.  ``docs`` must be read straight from
+    Parquet files.
+    """
+    source = docs.metadataColumn("_metadata")
+    place = [source["file_path"].alias("file"), source["row_index"].alias("row")]
+    found = grouped(docs.select(F.col("doc_id").cast("long"), *place, "text"), words, distance)
+    later = (F.col("file") != F.col("first.file")) | (F.col("row") != F.col("first.row"))
+    dropped = small_if_counted(checkpointed(found.where(later).select("file", "row")))
+    rows = docs.select(whole(docs).alias("doc"), *place)
+    return rows.join(dropped, ["file", "row"], "left_anti").select("doc.*")

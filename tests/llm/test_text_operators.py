@@ -104,6 +104,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [found[i].fingerprint for i in range(10, 10 + len(texts))] == prints.view(np.int64).tolist()
 
 
+def test_one_document_of_each_near_copy_group_stays(odd_docs):
+    # Documents 12 and 13 look alike but are composed of different characters.
+    kept = simhash.drop_near_duplicates(odd_docs).collect()
+    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [1, 3, 7, 12, 13]
+    assert [r.text for r in kept if r.doc_id is None] == ["nowhere else"]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, tmp_path):
+    rows = [(1, "first text here"), (2, "First text  here"), (2, "quite another one"), (3, "quite another one")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    kept = simhash.drop_near_duplicates(spark.read.parquet(str(tmp_path / "t"))).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, "first text here"), (2, "quite another one")]
+
+
 def test_spark_and_python_hash_alike(spark):
     text = "naïve one two"
     expected = spark.createDataFrame([(text,)], "t string").select(F.xxhash64("t")).first()[0] % 2**64
