@@ -24,6 +24,8 @@ from platewise.llm.tokens import encode_texts, runs
 
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 65_536
+#: Bytes of text packed at once: ids and pieces take many times that memory.
+PACKED_BYTES = 3_000_000
 
 Piece = tuple[int, int, int]  # document, first token, length
 
@@ -105,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: Sequence
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = first_step = TaskContext.get().partitionId() << 36
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, size=PACKED_BYTES):
             tokens = encode_texts(tokenizer, texts.column("text"), end_id)
             starts, lengths = tokens.starts(), np.diff(tokens.ends, prepend=0)
             # Longest first: as lengths are powers of two, no sequence then crosses the end of a step.
