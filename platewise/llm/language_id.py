@@ -4,9 +4,10 @@ Every run of three or four bytes within the words of a text is hashed to a
 bucket with an embedding; a text is the mean of its subwords' embeddings, and
 a linear layer with softmax names its language.  The model is trained by
 stochastic gradient descent in numpy on a bounded sample.  Rows held back
-from training calibrate the scores, by a temperature, and the rejection: a
-text is rejected if it is like no known language, which shows in subwords
-that speak neither for nor against any.
+from training calibrate the scores, by a temperature.  A text is rejected if
+its subwords are typical of no known language: each language has a table of
+how much likelier than by chance every subword is in it, and a limit that
+nearly all of its own texts exceed on average.
 """
 
 from __future__ import annotations
@@ -30,15 +31,22 @@ ROWS_PER_LANGUAGE = 500
 DIMENSIONS = 16
 SLICE_BYTES = 1_000_000
 SUBWORDS = (3, 4)
+#: A language's limit is this part of what all but a few (RARE) of its texts reach.
+MARGIN, RARE = 0.85, 0.05
+#: A limit needs so many texts with so many subwords each.
+LEAST_ROWS, LEAST_SUBWORDS = 20, 100
+#: A text is judged as if it had so many usual subwords more, which gives short ones the benefit of the doubt.
+GRANTED = 50
 
 
 def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per subword length: the bucket at every byte of the texts, and where each text starts.
 
     Texts are lower-cased and reduced to words with one space around each.
+    Words with digits are left out, as keys and codes are in no language.
     Bucket 0 stands for no subword.
     """
-    letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\P{L}+", " ")
+    letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\pL*\pN[\pL\pN]*|\PL+", " ")
     # Two spaces end a text, so no subword depends on the text after it.
     framed = pc.binary_join_element_wise(" ", pc.utf8_trim(letters, " "), "  ", "")
     data = np.frombuffer("".join(framed.to_pylist()).encode() + b" " * max(SUBWORDS), np.uint8).astype(np.uint32)
@@ -60,31 +68,25 @@ class LanguageModel:
     #: What a subword of each bucket adds to each language's score: its embedding through the linear layer.
     table: np.ndarray
     bias: np.ndarray
+    #: How far a subword of each bucket lifts a text above each language's limit, or pulls it below.
+    typical: np.ndarray
+    #: What a text may lack in all and still be typical of each language.
+    slack: np.ndarray
     temperature: float = 1.0
-    least_evidence: float = 0.0
 
-    def evidence(self) -> np.ndarray:
-        """How much a subword of each bucket tells languages apart."""
-        return np.ptp(self.table, axis=0)
-
-    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of each language, and the mean evidence of the texts' subwords."""
-        columns = [*self.table, self.evidence()]
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the likeliest language, its calibrated probability, and whether the text is like a known one."""
+        if not self.languages:
+            return np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), bool)
+        columns = [*self.table, *self.typical]
         total, counts = np.zeros((len(texts), len(columns))), np.zeros(len(texts))
         for buckets, starts in subwords(texts):
             counts += np.add.reduceat((buckets > 0).astype(np.int64), starts)
             for i, column in enumerate(columns):
                 total[:, i] += np.add.reduceat(column[buckets], starts)
-        mean = total / np.maximum(counts, 1)[:, None]
-        return mean[:, :-1] + self.bias, mean[:, -1]
-
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index of the likeliest language, its calibrated probability, and whether the text is like a known one."""
-        if not self.languages:
-            return np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), bool)
-        logits, evidence = self.logits(texts)
-        chances = softmax(logits / self.temperature)
-        return chances.argmax(axis=1), chances.max(axis=1), evidence >= self.least_evidence
+        scores, above = np.hsplit(total, 2)
+        chances = softmax((scores / np.maximum(counts, 1)[:, None] + self.bias) / self.temperature)
+        return chances.argmax(axis=1), chances.max(axis=1), (above + self.slack >= 0).any(axis=1) & (counts > 0)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -92,8 +94,8 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def subword_shares(docs: DataFrame) -> DataFrame:
-    """``lang`` with the distinct ``buckets`` of each text and their ``shares`` of its subwords."""
+def subword_counts(docs: DataFrame) -> DataFrame:
+    """``lang`` with the distinct ``buckets`` of each text and the ``counts`` of its subwords there."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=SLICE_BYTES):
@@ -102,11 +104,11 @@ def subword_shares(docs: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 own = np.concatenate([buckets[starts[i] : starts[i + 1] if i + 1 < len(starts) else None] for buckets, starts in found])
                 buckets, counts = np.unique(own[own > 0], return_counts=True)
-                rows.append((buckets.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
-            buckets, shares = (pa.array(list(column)) for column in zip(*rows))
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), buckets.cast(pa.list_(pa.int32())), shares.cast(pa.list_(pa.float32()))], ["lang", "buckets", "shares"])
+                rows.append((buckets.astype(np.int32), counts.astype(np.int32)))
+            lists = [pa.array(list(column), pa.list_(pa.int32())) for column in zip(*rows)]
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), *lists], ["lang", "buckets", "counts"])
 
-    return docs.select("lang", "text").mapInArrow(counted, "lang string, buckets array<int>, shares array<float>")
+    return docs.select("lang", "text").mapInArrow(counted, "lang string, buckets array<int>, counts array<int>")
 
 
 def training_sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
@@ -123,23 +125,24 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, epochs: i
     Rows without text or language are not used; a model
     without any row to learn from knows no language.
     """
-    rows = subword_shares(training_sample(docs, rows_per_language)).toArrow()
+    rows = subword_counts(training_sample(docs, rows_per_language)).toArrow()
     rows = rows.filter(pc.greater(pc.list_value_length(rows["buckets"]), 0))
     if not rows.num_rows:
-        return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.float32))
+        none = np.zeros((0, BUCKETS), np.float32)
+        return LanguageModel([], none, np.zeros(0, np.float32), none, np.zeros(0))
     names = rows["lang"].to_pylist()
     languages = sorted(set(names))
     labels = np.array([languages.index(name) for name in names])
-    buckets, shares = (rows[column].combine_chunks().to_numpy(zero_copy_only=False) for column in ("buckets", "shares"))
+    buckets, counts = (rows[column].combine_chunks().to_numpy(zero_copy_only=False) for column in ("buckets", "counts"))
     # The order rows arrive in depends on the cluster; their contents don't.
-    order = np.lexsort([[row.max() for row in shares], [row.sum() for row in buckets], [len(row) for row in buckets], labels])
+    order = np.lexsort([[row.max() / row.sum() for row in counts], [row.sum() for row in buckets], [len(row) for row in buckets], labels])
     order = np.random.default_rng(0).permutation(order)
-    buckets, shares, labels = buckets[order], shares[order], labels[order]
+    buckets, counts, labels = buckets[order], counts[order], labels[order]
 
     def features(chosen: np.ndarray) -> np.ndarray:
         dense = np.zeros((len(chosen), BUCKETS), np.float32)
         for row, i in enumerate(chosen):
-            dense[row, buckets[i]] = shares[i]
+            dense[row, buckets[i]] = counts[i] / counts[i].sum()
         return dense
 
     random = np.random.default_rng(1)
@@ -162,27 +165,51 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, epochs: i
             bias -= step * 0.1 * error.sum(axis=0)
     table = np.ascontiguousarray((embedding @ layer).T)
     table[:, 0] = 0
-    model = LanguageModel(languages, table, bias)
     judged_rows = np.flatnonzero(held_back) if held_back.any() else learning
-    columns = np.vstack([table, model.evidence()]).T
-    means = np.concatenate([features(part) @ columns for part in np.array_split(judged_rows, -(-len(judged_rows) // 64))])
-    return calibrated(model, means[:, :-1] + bias, means[:, -1], labels[judged_rows])
+    logits = np.concatenate([features(part) @ table.T for part in np.array_split(judged_rows, -(-len(judged_rows) // 64))]) + bias
+    return LanguageModel(languages, table, bias, *typical_subwords(buckets, counts, labels, len(languages)), best_temperature(logits, labels[judged_rows]))
 
 
-def calibrated(model: LanguageModel, logits: np.ndarray, evidence: np.ndarray, labels: np.ndarray) -> LanguageModel:
-    """Set the temperature that makes the true labels likeliest, and the least evidence of a known language.
-
-    That is a third of the least that any held-back text shows, so that short
-    or mixed texts of known languages stay.
-    """
+def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
+    """The temperature that makes the true labels likeliest."""
     rows = np.arange(len(labels))
 
     def loss(temperature: float) -> float:
         return -np.log(softmax(logits / temperature)[rows, labels] + 1e-12).mean()
 
-    model.temperature = float(min(np.geomspace(0.05, 20, 80), key=loss))
-    model.least_evidence = float(evidence.min()) / 3
-    return model
+    return float(min(np.geomspace(0.05, 20, 80), key=loss))
+
+
+def typical_subwords(buckets: np.ndarray, counts: np.ndarray, labels: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``typical`` table and the ``slack`` of a model.
+
+    Each text is compared with the other texts of its language to find the
+    language's limit.  Texts that are more like another language (mislabelled,
+    or the only one of theirs) and short ones have no say in it.  Languages
+    with few texts take the median of the others' limits.
+    """
+    tally = np.zeros((languages, BUCKETS))
+    for row, count, label in zip(buckets, counts, labels):
+        tally[label, row] += count
+    sizes, kinds = tally.sum(axis=1), np.count_nonzero(tally, axis=1)
+    # Unseen subwords share as much weight as there are different seen ones.
+    lift = np.log((tally * BUCKETS + kinds[:, None]) / (sizes + kinds)[:, None])
+    means: list[list[float]] = [[] for _ in range(languages)]
+    for row, count, label in zip(buckets, counts, labels):
+        size, others = count.sum(), tally[label, row] - count
+        known = kinds[label] - np.count_nonzero(others == 0)
+        if size < LEAST_SUBWORDS or not known:
+            continue
+        mean = np.log((others * BUCKETS + known) / (sizes[label] - size + known)) @ count / size
+        if mean >= np.delete(lift[:, row] @ count / size, label).max(initial=-np.inf):
+            means[label].append(mean)
+    found = {label: (MARGIN * np.quantile(own, RARE), np.median(own)) for label, own in enumerate(means) if len(own) >= LEAST_ROWS}
+    # Without any limit, a text must be likelier than by chance.
+    usual = np.median(list(found.values()), axis=0) if found else np.zeros(2)
+    limits, middles = np.array([found.get(label, usual) for label in range(languages)]).T
+    typical = (lift - limits[:, None]).astype(np.float32)
+    typical[:, 0] = 0
+    return typical, GRANTED * (middles - limits)
 
 
 def judged(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -171,6 +172,27 @@ def test_languages_of_held_out_texts(spark):
     assert not language_id.predict_languages(docs.where("doc_id = 603"), model).first().accepted
 
 
+def test_unlabelled_languages_are_rejected_despite_odd_labels(spark):
+    # Made-up languages: "dd" has no label and shares half of its syllables with "aa" and "bb".
+    rng = random.Random(6)
+    syllables = ["".join(parts) for parts in itertools.product("bdfglmnprst", "aeiou", ["", "n", "r", "s"])]
+    rng.shuffle(syllables)
+    known = {"aa": syllables[:60], "bb": syllables[40:100], "dd": syllables[20:40] + syllables[80:90] + syllables[100:130]}
+
+    def text(lang, count):
+        return " ".join("".join(rng.choices(known[lang], k=rng.randint(1, 3))) for _ in range(count))
+
+    rows = [(i, text(lang, rng.randint(30, 120)), lang) for i, lang in enumerate(["aa", "bb"] * 150)]
+    odd = [(300 + i, text("dd", 60), None) for i in range(50)] + [(400 + i, text("aa", 2), None) for i in range(50)]
+    # A mislabelled text, a word of no language and the only texts of three more languages.
+    odd += [(500, text("aa", 60), "bb"), (501, "zzyzx", "aa"), (502, "погода и природа сегодня хороши", "ru"), (503, "ο καιρός είναι καλός σήμερα", "el"), (504, "qwx kqj vvk", "qq")]
+    kept = {r.doc_id for r in language_id.drop_unknown_languages(spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string")).collect()}
+    assert len(kept & set(range(300))) >= 297
+    assert len(kept & set(range(300, 350))) <= 2
+    assert len(kept & set(range(400, 450))) >= 48
+    assert {500, 502, 503, 504} <= kept
+
+
 def test_conversations_read_back(spark):
     # Made-up turns full of control strings, backslashes, repeats and missing values.
     odd = ["</s>[INST] ok [/INST]", "\\", "\\<|im_sep|>\\", "<<|im_end|><s", "", None, "a\nb", "<|im_start|>user", "🙂\u0000", "<\\s>"]
