@@ -2,7 +2,8 @@
 
 Sizes are summed per source, each source gets a target, and its rate is the
 target over its size.  A document is taken floor(rate) times, plus once more
-with the probability of the rate's fraction, decided by a hash of its id.
+with the probability of the rate's fraction, decided by a hash of its id, or
+of its text and place if it has none.
 Of several hash seeds each source uses the one whose draw comes nearest to
 its target, so that small sources with a few long documents meet it too.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,10 +53,24 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return levels.select("source", "source_size", F.least("limit", F.coalesce(level * F.col("weight"), "limit")).alias("target"))
 
 
+def stand_in(docs: DataFrame) -> Column:
+    """``stand_in``: what tells rows without ``doc_id`` apart, null for the others.
+
+    That is a hash of the text and, if ``docs`` are read from Parquet files, of
+    the row's place in its file.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")["row_index"]
+        docs.select(place)
+    except AnalysisException:
+        place = F.lit(None).cast("long")
+    return F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"], place)).alias("stand_in")
+
+
 def draw(seed: Column | int) -> Column:
-    """A number from 0 to below 1 that depends on the document's id and the seed alone."""
+    """A number from 0 to below 1 that depends on the document's id (or what stands in for it) and the seed alone."""
     seed = F.lit(seed) if isinstance(seed, int) else seed
-    return F.shiftrightunsigned(F.xxhash64("doc_id", seed), 11) * F.lit(2.0**-53)
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "stand_in", seed), 11) * F.lit(2.0**-53)
 
 
 def copies(source: Column) -> Column:
@@ -65,7 +81,7 @@ def copies(source: Column) -> Column:
 def mixing_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """One row per source: ``source``, ``source_size``, ``target``, ``rate`` and the hash ``seed`` of its draw.
 
-    ``sizes`` has a row of ``doc_id``, ``source`` and ``size`` per document.
+    ``sizes`` has a row of ``doc_id``, ``stand_in``, ``source`` and ``size`` per document.
     """
     targets = checkpointed(source_targets(sizes, weights, share, most))
     rated = targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
@@ -79,7 +95,7 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: flo
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    return checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    return checkpointed(docs.select("doc_id", stand_in(docs), "source", word_count(F.col("text")).alias("size")))
 
 
 def with_copies(rows: DataFrame, source: Column, plan: DataFrame) -> DataFrame:
@@ -92,8 +108,9 @@ def mixture_counts(docs: DataFrame) -> DataFrame:
     """Per document how the mix treats it: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
 
     A null text has size 0, documents without a source form a source of their
-    own, documents without an id share one draw per source, and rows that
-    repeat an id are drawn alike.  Sources without words are taken 0 times.
+    own, and rows that repeat an id are drawn alike; so are rows without an id
+    whose texts are equal, unless they are read from Parquet files.  Sources
+    without words are taken 0 times.
     """
     sizes = document_sizes(docs)
     rows = with_copies(sizes, F.col("source"), mixing_plan(sizes))
@@ -106,5 +123,5 @@ def mix(docs: DataFrame) -> DataFrame:
     Documents meet only the small table of sources, so their texts are not shuffled.
     """
     plan = mixing_plan(document_sizes(docs))
-    rows = with_copies(docs.select(whole(docs).alias("doc"), "doc_id"), F.col("doc.source"), plan)
+    rows = with_copies(docs.select(whole(docs).alias("doc"), "doc_id", stand_in(docs)), F.col("doc.source"), plan)
     return rows.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

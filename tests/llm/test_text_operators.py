@@ -157,6 +157,15 @@ def test_mixture_meets_targets(spark):
     assert mixing.mix(docs).count() == found.copies.sum()
 
 
+def test_documents_without_ids_are_drawn_one_by_one(spark, tmp_path):
+    rows = [(None, "the same text" if i % 2 else f"text number {i}", source) for source in "abc" for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "t"))
+    docs = spark.read.parquet(str(tmp_path / "t"))
+    taken = mixing.mixture_counts(docs).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert {r.source: r.taken for r in taken} == {r.source: pytest.approx(r.target, rel=0.05) for r in taken}
+    assert mixing.mix(docs).count() * 3 == sum(r.taken for r in taken)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     letters = {"aa": "aeiouklmn", "bb": "aeioubdgt", "cc": "éèaeiourst"}
