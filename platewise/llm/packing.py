@@ -5,7 +5,8 @@ windows of the longest size are cut off before.  Tiers are packed from the
 longest down.  The gap that a document leaves in its window is filled with
 documents of shorter tiers that fit, and at last with a cut one, so windows
 are full.  The sequences are then dealt into step groups of equal token
-counts.  Tasks pack what they read, so texts are never shuffled.
+counts.  Tasks pack what they read, so texts are never shuffled.  They read
+it in slices; what fills no window or step yet is packed with the next slice.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from platewise.llm.frames import text_slices
-from platewise.llm.tokens import encode_texts, runs
+from platewise.llm.tokens import TokenBatch, encode_texts, runs
 
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 65_536
@@ -33,9 +36,15 @@ Piece = tuple[int, int, int]  # document, first token, length
 def fill_windows(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[list[Piece]]:
     """Windows of pieces that cover every document; each is as long as one of the tiers.
 
-    ``tiers`` are ascending powers of two.  The tokens left at the very end
-    make windows of smaller powers of two, so that nothing needs padding.
+    The tokens left at the very end make windows of smaller powers of two, so
+    that nothing needs padding.
     """
+    windows, rest = full_windows(lengths, tiers)
+    return windows + powers_of_two(rest)
+
+
+def full_windows(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> tuple[list[list[Piece]], list[Piece]]:
+    """Windows as long as one of the ``tiers`` (ascending powers of two), and the pieces left that fill none."""
     longest = tiers[-1]
     windows: list[list[Piece]] = []
     waiting: list[deque[Piece]] = [deque() for _ in tiers]
@@ -69,7 +78,7 @@ def fill_windows(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[l
                 last = window
             else:
                 windows.append(window)
-    return windows + powers_of_two(last)
+    return windows, last
 
 
 def powers_of_two(pieces: list[Piece]) -> list[list[Piece]]:
@@ -90,6 +99,30 @@ def powers_of_two(pieces: list[Piece]) -> list[list[Piece]]:
     return windows
 
 
+@dataclass
+class Parts:
+    """Runs of tokens, each with its document's id and size and its first token's place there."""
+
+    doc_ids: pa.Array
+    doc_tokens: np.ndarray
+    first: np.ndarray
+    tokens: TokenBatch
+
+    def cut(self, pieces: list[Piece]) -> Parts:
+        part, start, length = np.array(pieces, np.int64).reshape(-1, 3).T
+        ids = self.tokens.ids[runs(self.tokens.starts()[part] + start, length)]
+        return Parts(self.doc_ids.take(pa.array(part)), self.doc_tokens[part], self.first[part] + start, TokenBatch(ids, np.cumsum(length)))
+
+    def followed_by(self, other: Parts) -> Parts:
+        tokens = TokenBatch(np.concatenate([self.tokens.ids, other.tokens.ids]), np.concatenate([self.tokens.ends, len(self.tokens.ids) + other.tokens.ends]))
+        first, doc_tokens = np.concatenate([self.first, other.first]), np.concatenate([self.doc_tokens, other.doc_tokens])
+        return Parts(pa.concat_arrays([self.doc_ids, other.doc_ids]), doc_tokens, first, tokens)
+
+
+def whole_documents(doc_ids: pa.Array, tokens: TokenBatch) -> Parts:
+    return Parts(doc_ids, np.diff(tokens.ends, prepend=0), np.zeros(len(doc_ids), np.int64), tokens)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: Sequence[int] = TIERS, step_tokens: int = STEP_TOKENS) -> DataFrame:
     """One row per piece of a document in a sequence.
 
@@ -107,24 +140,36 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: Sequence
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = first_step = TaskContext.get().partitionId() << 36
-        for texts in text_slices(batches, size=PACKED_BYTES):
-            tokens = encode_texts(tokenizer, texts.column("text"), end_id)
-            starts, lengths = tokens.starts(), np.diff(tokens.ends, prepend=0)
+        waiting: Parts | None = None
+        for texts in chain(text_slices(batches, size=PACKED_BYTES), [None]):
+            if texts is not None:
+                read = whole_documents(texts.column("doc_id"), encode_texts(tokenizer, texts.column("text"), end_id))
+                waiting = waiting.followed_by(read) if waiting else read
+            if waiting is None:
+                return
+            windows, rest = full_windows(np.diff(waiting.tokens.ends, prepend=0).tolist(), tiers)
+            if texts is None:
+                windows, rest = windows + powers_of_two(rest), []
             # Longest first: as lengths are powers of two, no sequence then crosses the end of a step.
-            windows = sorted(fill_windows(lengths.tolist(), tiers), key=lambda window: -sum(piece[2] for piece in window))
-            pieces = np.array([piece for window in windows for piece in window], np.int64)
+            windows.sort(key=lambda window: -sum(piece[2] for piece in window))
+            ends = np.cumsum([sum(piece[2] for piece in window) for window in windows], dtype=np.int64)
+            if texts is not None:
+                # The open step waits for the task's next texts.
+                done = int(np.searchsorted(ends, ends[-1] // step_tokens * step_tokens, side="right")) if windows else 0
+                rest = [piece for window in windows[done:] for piece in window] + rest
+                windows, ends = windows[:done], ends[:done]
+            packed, waiting = waiting.cut([piece for window in windows for piece in window]), waiting.cut(rest)
+            if not windows:
+                continue
             counts = np.array([len(window) for window in windows])
-            doc, start, length = pieces.T
-            firsts = np.cumsum(counts) - counts
-            sizes = np.add.reduceat(length, firsts)
-            before = np.cumsum(length) - length
+            sizes = np.diff(ends, prepend=0)
             sequence = np.repeat(np.arange(len(windows)), counts)
-            step = np.repeat((np.cumsum(sizes) - sizes) // step_tokens, counts)
-            values = [start, length, lengths[doc], first_sequence + sequence, before - before[firsts][sequence], sizes[sequence], first_step + step]
-            places = runs(starts[doc] + start, length)
-            ends = np.concatenate([[0], np.cumsum(length) * 4]).astype(np.int32)
-            ids = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(tokens.ids[places].astype("<u4"))])
-            yield pa.RecordBatch.from_arrays([texts.column("doc_id").take(pa.array(doc)), *map(pa.array, values), ids], ["doc_id", *columns, "ids"])
+            starts, length = packed.tokens.starts(), np.diff(packed.tokens.ends, prepend=0)
+            step = (ends - sizes) // step_tokens
+            values = [packed.first, length, packed.doc_tokens, first_sequence + sequence, starts - (ends - sizes)[sequence], sizes[sequence], first_step + step[sequence]]
+            places = pa.py_buffer(np.concatenate([[0], packed.tokens.ends * 4]).astype(np.int32))
+            ids = pa.Array.from_buffers(pa.binary(), len(length), [None, places, pa.py_buffer(packed.tokens.ids.astype("<u4"))])
+            yield pa.RecordBatch.from_arrays([packed.doc_ids, *map(pa.array, values), ids], ["doc_id", *columns, "ids"])
             first_sequence += len(windows)
             first_step += int(step[-1]) + 1
 

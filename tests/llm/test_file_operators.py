@@ -71,6 +71,21 @@ def test_packed_pieces_cover_every_token_once(docs):
     assert pieces.length.sum() == sum(len(library_ids(r.text, 2)) for r in docs.collect())
 
 
+def test_only_the_last_step_of_a_task_is_short(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PACKED_BYTES", 20_000)
+    rows = [(i, f"word{i} and more, " * (i * 37 % 400 + 1)) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(docs, tokenizer_file(), 2, step_tokens=8192).toPandas()
+    steps = pieces.groupby("step").length.sum()
+    assert len(steps) > 10 and (steps.iloc[:-1] == 8192).all()
+    assert (pieces[pieces.step < steps.index[-1]].sequence_tokens >= 512).all()
+    assert (pieces.groupby("sequence_id").length.sum() == pieces.groupby("sequence_id").sequence_tokens.first()).all()
+    for doc_id, part in pieces.groupby("doc_id"):
+        part = part.sort_values("start")
+        assert part.start.tolist() == np.cumsum([0, *part.length])[:-1].tolist()
+        assert np.frombuffer(b"".join(part.ids), "<u4").tolist() == library_ids(rows[doc_id][1], 2)
+
+
 def test_windows_fill_gaps_from_shorter_tiers():
     windows = packing.fill_windows([3000, 1000, 90, 6, 5000, 0, 1])
     assert [(0, 0, 3000), (1, 0, 1000), (2, 0, 90), (3, 0, 6)] in windows
