@@ -145,6 +145,18 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, block):
     assert vector_links.linked_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_link_whatever_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK_ROWS", 3)
+    wide = [(i, [1.0, i / 100, 0.0, 0.0]) for i in range(8)]
+    narrow = [(20, [1.0, 0.0]), (21, [1.0, 0.0]), (None, [1.0, 0.1]), (22, [0.0, 1.0])]
+    shared = [(30, [0.0, 0.0, 1.0]), (30, [0.0, 0.1, 1.0]), (30, [1.0, 0.0, 0.0]), (None, [0.0, 1.0, 0.0])]
+    table = spark.createDataFrame(wide + narrow + shared, "vec_id long, embedding array<double>")
+    found = sorted(str(tuple(r)) for r in vector_links.linked_vectors(table).collect())
+    expected = [(i, 7, 0) for i in range(8)] + [(20, 2, 20), (21, 2, 20), (None, 2, 20), (22, 0, 22)]
+    expected += [(30, 1, 30), (30, 1, 30), (30, 0, 30), (None, 0, None)]
+    assert found == sorted(map(str, expected))
+
+
 def test_pipeline_stages_on_repeats_and_an_empty_table(spark, tmp_path):
     rows = [(i, f"word{i % 10} " * (i % 10 * 20) + "the end", "en", f"s{i % 3}", 1) for i in range(40)] + [(50, None, None, None, None), (51, "???", "en", "s1", 3)]
     for name, kept in (("full", rows), ("empty", [])):
