@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import exact_dedup, language_id, mixing, packing, simhash, token_records, vector_links, warc
+from platewise.llm import byte_bpe, exact_dedup, language_id, mixing, packing, simhash, source_audit, token_records, vector_links, warc, whitening
 from platewise.llm.tokens import tokenizer_file
 from platewise.session import checkpointed, scratch_folder
 
 #: Ids that end a document in token files and in packed sequences.
 RECORD_END, SEQUENCE_END = 1, 2
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CRAWL_DATE = "2026-03-01T00:00:00Z"
 
 
@@ -78,3 +79,20 @@ def run_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
         token_records.write_token_records(read(spark, data_dir, "documents"), folder, tokenizer_file(), RECORD_END)
         records = token_records.read_token_records(spark, folder)
         return checkpointed(records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def run_whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main components of all embeddings and every vector's place along them, in standard deviations."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
+
+
+def run_audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their use of words, and the words that set each apart."""
+    return source_audit.audit_sources(read(spark, data_dir, "documents"))
+
+
+def run_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level token ids of every document and the text they decode to, both as digests."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(read(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256")
