@@ -34,6 +34,11 @@ def train_test_split(rows: DataFrame) -> DataFrame:
     return rows.withColumn("side", split_side(F.col("restaurant_id")))
 
 
+def fold_of(restaurant_id: Column, folds: int) -> Column:
+    """The fold, from 1, that an id is tested in; depends on the id alone, so copies share it."""
+    return (F.pmod(F.xxhash64(restaurant_id, F.lit("fold")), F.lit(folds)) + 1).cast("int")
+
+
 def scaled_features(training: DataFrame) -> DataFrame:
     """votes and avg_cost divided by their sample standard deviations over all rows (not centred).
 

@@ -113,18 +113,25 @@ def votes_in_block(listings: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFra
     return pd.DataFrame(np.concatenate(counts, axis=1).T, columns=["sig_id", "votes", "fewer", "equal", "n"])
 
 
-def in_blocks(listings: DataFrame, requests: DataFrame, work: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """``work`` applied to every block of listings and of requests that share a city."""
+def in_blocks(
+    listings: DataFrame,
+    requests: DataFrame,
+    work: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+    listing_key: Sequence[str] = ("restaurant_id", "rating", "cost", "votes"),
+    block_requests: int = BLOCK_REQUESTS,
+) -> DataFrame:
+    """``work`` applied to every block of listings and of requests that share a city; ``listing_key`` deals the listings."""
     sizes = listings.groupBy("city").agg(F.ceil(F.count("*") / BLOCK_LISTINGS).alias("listing_blocks"))
-    sizes = sizes.join(requests.groupBy("city").agg(F.ceil(F.count("*") / BLOCK_REQUESTS).alias("request_blocks")), "city")
+    sizes = sizes.join(requests.groupBy("city").agg(F.ceil(F.count("*") / block_requests).alias("request_blocks")), "city")
     blocks = ["city", "listing_block", "request_block"]
 
-    def dealt(rows: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, key: Sequence[str], own: str, other: str) -> DataFrame:
         """Every row in one block of its own side, for each block of the other."""
         rows = rows.join(sizes, "city").withColumn(f"{own}_block", F.pmod(F.xxhash64(*key), f"{own}_blocks"))
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1))
         return rows.withColumn(f"{other}_block", every).drop("listing_blocks", "request_blocks")
 
-    left = dealt(listings, ["restaurant_id", "rating", "cost", "votes"], "listing", "request")
+    left = dealt(listings, listing_key, "listing", "request")
     right = dealt(requests, ["sig_id"], "request", "listing")
     return left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInPandas(work, schema)

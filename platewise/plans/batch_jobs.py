@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewise.operators import cleaning, graph, insights
+from platewise.operators import cleaning, funnel, graph, insights, similar
 from platewise.functions.numbers import DIGITS_SCALE, exact_mean_expression
 from platewise.operators.graph import EDGES_CTE
 from platewise.operators.sql_fragments import (
@@ -262,3 +262,26 @@ SELECT * FROM (
          restaurant_id, name, city, cuisines, rating, cost, votes, cost_per_vote, rating_weighted FROM featured)
 WHERE rank <= 10
 """
+
+
+# -- recommendation reports ----------------------------------------------------
+
+
+def written(report: DataFrame, out_dir: str) -> DataFrame:
+    """``report`` written to a fresh run folder and read back."""
+    run = fresh_path(out_dir)
+    report.write.parquet(run)
+    return report.sparkSession.read.parquet(run)
+
+
+def run_recommendation_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each recommendation request has few or no results."""
+    strict = cleaning.clean_strict(read_table(spark, data_dir, "listings"))
+    report = funnel.recommendation_funnel(strict, read_table(spark, data_dir, "rec_requests"))
+    return written(report, _out(spark, "recommendation_funnel_job", data_dir, "rec_requests"))
+
+
+def run_similar_restaurants_job(spark: SparkSession, data_dir: str, k: int = similar.SUGGESTIONS) -> DataFrame:
+    """For every restaurant, the k of its city that offer the most similar cuisines."""
+    strict = cleaning.clean_strict(read_table(spark, data_dir, "listings"))
+    return written(similar.similar_restaurants(strict, k), _out(spark, "similar_restaurants_job", data_dir, "listings"))

@@ -8,6 +8,8 @@ in service.  Nothing saved earlier is overwritten.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,10 @@ from platewise.operators import cleaning, ml
 from platewise.session import fresh_path, input_tag, move_into_place, newest_folder, work_path
 from platewise.sources.tables import read_table, table_path
 
+FOLDS = 3
+#: The rating models to choose from, both on votes and cost of strict listings; the first wins a tie.
+RATING_MODELS = {"forest": ml.forest_pipeline, "gbt": partial(ml.gbt_pipeline, cost="cost", label="rating")}
+
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
@@ -119,6 +125,54 @@ def forest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def cross_validate(rows: DataFrame, folds: int = FOLDS) -> list[tuple[str, int, int, int, float | None]]:
+    """model, tested fold, train_rows, test_rows and rmse of each model and of the plain mean, all on the same folds.
+
+    A fold without rows on either side has no rmse.
+    """
+    sizes = {row.fold: row["count"] for row in rows.groupBy("fold").count().collect()}
+    total, results = sum(sizes.values()), []
+    for fold in range(1, folds + 1):
+        tested = sizes.get(fold, 0)
+        train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
+        scored = {"mean": test.withColumn("prediction", mean)}
+        if tested and tested < total:
+            scored |= {name: pipeline().fit(train).transform(test) for name, pipeline in RATING_MODELS.items()}
+        for name in ["mean", *RATING_MODELS]:
+            error = ml.rmse(scored[name], "rating").first()[0] if name in scored else None
+            results.append((name, fold, total - tested, tested, error))
+    return results
+
+
+def better_model(results: list[tuple[str, int, int, int, float | None]]) -> str:
+    """The model with the lower mean rmse over the folds; the forest if they are equal."""
+    errors = {name: [row[4] for row in results if row[0] == name and row[4] is not None] for name in RATING_MODELS}
+    return min(RATING_MODELS, key=lambda name: sum(errors[name]) / max(len(errors[name]), 1))
+
+
+def rating_model_selection_job(strict: DataFrame, model_path: str) -> DataFrame:
+    """Cross-validate both rating models, fit the better one on all rows and save it with its feature steps."""
+    spark = strict.sparkSession
+    rows = strict.select("restaurant_id", "votes", "cost", "rating", ml.fold_of(F.col("restaurant_id"), FOLDS).alias("fold")).persist()
+    try:
+        results = cross_validate(rows)
+        chosen = better_model(results)
+        if any(row[4] is not None for row in results):
+            save_model(RATING_MODELS[chosen]().fit(rows), model_path)
+    finally:
+        rows.unpersist()
+    schema = "model string, fold int, train_rows long, test_rows long, rmse double, chosen boolean"
+    return spark.createDataFrame([(*row, row[0] == chosen) for row in results], schema)
+
+
+def run_rating_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rating model predicts better on unseen restaurants; that one is saved, fitted on all."""
+    strict = cleaning.clean_strict(_listings(spark, data_dir))
+    report = rating_model_selection_job(strict, fresh_path(_model_path(spark, "chosen_rating", data_dir)))
+    return _materialize(spark, report, "rating_model_selection_job", data_dir)
+
+
 def run_gbt_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every prediction request with the saved boosted-tree model, checked against the in-memory fit."""
     model = fit_gbt(training_sides(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from platewise.operators import cleaning, graph, insights, ml, questions, recommend
+from platewise.operators import cleaning, funnel, graph, insights, ml, questions, recommend, similar
 from platewise.plans import batch_jobs, model_jobs, runs, service_jobs, stream_jobs
 
 from .frames import assert_same_rows, duckdb_over
@@ -50,6 +50,8 @@ CASES = {
     "restaurant_insights_job": (batch_jobs.run_restaurant_insights_job, batch_jobs.RESTAURANT_INSIGHTS_JOB_SQL),
     "city_cuisine_graph_job": (batch_jobs.run_city_cuisine_graph_job, batch_jobs.CITY_CUISINE_GRAPH_JOB_SQL),
     "dashboard_overview_job": (batch_jobs.run_dashboard_overview_job, batch_jobs.DASHBOARD_OVERVIEW_JOB_SQL),
+    "recommendation_funnel_job": (batch_jobs.run_recommendation_funnel_job, funnel.RECOMMENDATION_FUNNEL_SQL),
+    "similar_restaurants_job": (batch_jobs.run_similar_restaurants_job, similar.SIMILAR_RESTAURANTS_SQL),
     "scaled_features": (model_jobs.run_scaled_features, ml.SCALED_FEATURES_SQL),
     "recommendation_service_job": (
         service_jobs.run_recommendation_service_job,
