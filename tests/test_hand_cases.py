@@ -184,15 +184,15 @@ def test_explode_keeps_repeats_and_one_null_piece(spark):
     assert [tuple(r) for r in got] == [(1, 1, "Cafe"), (1, 2, "Cafe"), (2, 1, "Cafe,Tea"), (3, 1, None), (4, 1, None)]
 
 
-# Event payloads made up for the test.
+# Payloads made up for the test, by the rule that each one tries.
 ROUTED = [
-    (b'{"event":"recommendation","city":"Kochi","results":7}',
-     "Update trending restaurants: 7 recommendations for Kochi"),
-    (b'{"event":"chat_query","query":"late breakfast?"}', "Update popular queries: 'late breakfast?'"),
-    (b'{"event":"rating_prediction","prediction":3.5}', "Update ML stats: predicted rating = 3.50"),
-    (b'{"event":"menu_opened"}', "Unhandled analytics event type: menu_opened"),
+    (b'{"results":"many","event":"recommendation","city":null}', "Update trending restaurants: many recommendations for unknown city"),
+    (b'{"event":"recommendation","results":null,"city":"Kochi"}', "Update trending restaurants for Kochi"),
+    (b'{"event":"Chat_Query"}', "Update popular queries: 'unknown query'"),
+    (b'{"predicted_rating":2.5,"prediction":false,"event":"rating_prediction"}', "Update ML stats: predicted rating = 2.50"),
+    (b'{"event":null,"city":"Kochi"}', "Unhandled analytics event type: "),
+    (b'{"event":12}', "Unhandled analytics event type: 12"),
     (b'{"event":"RECOMMENDATION","results":0}', "Update trending restaurants: 0 recommendations for unknown city"),
-    (b'{"event":"recommendation","city":"Delhi"}', "Update trending restaurants for Delhi"),
     (b'{"event":"rating_prediction","prediction":0,"predicted_rating":4.125}', "Update ML stats: predicted rating = 4.12"),
     (b'{"event":"rating_prediction","prediction":0}', "Update ML stats"),
     (b'{"event":"rating_prediction","predicted_rating":0}', "Update ML stats: predicted rating = 0.00"),
