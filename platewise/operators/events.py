@@ -366,35 +366,25 @@ def interaction_events(
 OFFSET_BLOCK = 4096
 
 
-def with_previous_value(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
-    """Distinct records (one per topic, partition, offset) with the value of the record just before
-    them in offset order, as ``previous_value``.
+def with_retries(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Distinct records (one per topic, partition, offset); ``retry`` tells those that repeat the value just before them.
 
     A window over a whole topic partition would put it in one task, so
-    offsets are cut into blocks: the previous value comes from within the
-    block, or for a block's first record from the last record of the
-    nearest earlier block (a small table of one row per block).
+    offsets are cut into blocks: the value before is found within the
+    block, or for a block's first record at the end of the nearest earlier
+    block.  Values are compared by their SHA-256, so that what goes from block
+    to block is short however long they are.
     """
-    distinct = records.dropDuplicates(["topic", "partition", "offset"]).withColumn(
-        "block", F.floor(F.col("offset") / F.lit(block))
+    distinct = records.dropDuplicates(["topic", "partition", "offset"]).withColumns(
+        {"block": F.floor(F.col("offset") / F.lit(block)), "digest": F.sha2("value", 256)}
     )
-    in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset")
-    lagged = distinct.withColumns(
-        {"previous_value": F.lag("value").over(in_block), "first_in_block": F.row_number().over(in_block) == 1}
-    )
-    blocks = distinct.groupBy("topic", "partition", "block").agg(F.max_by("value", "offset").alias("last_value"))
-    by_block = Window.partitionBy("topic", "partition").orderBy("block")
-    carried = blocks.select(
-        "topic", "partition", "block", F.lag("last_value").over(by_block).alias("carried_value"),
-        F.lag("block").over(by_block).isNotNull().alias("has_earlier"),
-    )
-    joined = lagged.join(carried, ["topic", "partition", "block"])
-    return joined.withColumn(
-        "previous_value",
-        F.when(F.col("first_in_block"), F.col("carried_value")).otherwise(F.col("previous_value")),
-    ).withColumn(
-        "has_previous", F.when(F.col("first_in_block"), F.col("has_earlier")).otherwise(F.lit(True))
-    ).drop("carried_value", "has_earlier", "first_in_block", "block")
+    place = ["topic", "partition", "block"]
+    in_block = Window.partitionBy(*place).orderBy("offset")
+    before = distinct.withColumns({"before": F.lag("digest").over(in_block), "first": F.row_number().over(in_block) == 1})
+    last = distinct.select(*place, "digest", F.lead("offset").over(in_block).isNull().alias("last")).where("last")
+    carried = last.select(*place, F.lag("digest").over(Window.partitionBy("topic", "partition").orderBy("block")).alias("carried"))
+    repeats = F.col("digest") == F.when(F.col("first"), F.col("carried")).otherwise(F.col("before"))
+    return before.join(carried, place).withColumn("retry", F.coalesce(repeats, F.lit(False))).drop("block", "digest", "before", "first", "carried")
 
 
 def duplicate_event_sends(records: DataFrame) -> DataFrame:
@@ -407,12 +397,11 @@ def duplicate_event_sends(records: DataFrame) -> DataFrame:
     'invalid' for records that are not JSON objects.
     """
     copies = records.groupBy("topic", "partition", "offset").agg((F.count(F.lit(1)) - 1).alias("extra"))
-    typed = with_fields(with_payload(with_previous_value(records)), ["event"])
+    typed = with_fields(with_payload(with_retries(records)), ["event"])
     t = F.when(~F.col("is_valid"), F.lit("invalid")).otherwise(
         F.lower(F.coalesce(F.when(F.col("k_event") == "string", as_text(F.col("f_event"))), F.lit("")))
     )
-    retry = F.col("has_previous") & F.col("value").isNotNull() & (F.col("value") == F.col("previous_value"))
-    per_record = typed.select("topic", "partition", "offset", t.alias("event"), retry.alias("retry")).join(
+    per_record = typed.select("topic", "partition", "offset", t.alias("event"), "retry").join(
         copies, ["topic", "partition", "offset"]
     )
     return per_record.groupBy("event").agg(

@@ -106,12 +106,6 @@ def evaluate_split(model: PipelineModel, sided: DataFrame, label: str) -> DataFr
     return counts.withColumn("rmse", err.select("rmse").scalar())
 
 
-def predictions_differ(a: DataFrame, b: DataFrame, key: str) -> int:
-    """Rows whose prediction differs between two scorings of the same rows (null-safe)."""
-    joined = a.select(key, F.col("prediction").alias("pa")).join(b.select(key, F.col("prediction").alias("pb")), key)
-    return joined.where(~F.col("pa").eqNullSafe(F.col("pb"))).count()
-
-
 def count_changed_predictions(first: PipelineModel, second: PipelineModel, rows: DataFrame) -> int:
     """Rows that two models score differently, both scorings computed in one pass over ``rows``."""
     once = first.transform(rows).select(*rows.columns, F.col("prediction").alias("first_prediction"))

@@ -23,35 +23,22 @@ def classify_questions(questions: DataFrame, text_col: str = "question") -> Data
 def answer_table(strict: DataFrame) -> DataFrame:
     """(intent, answer) for best, cheap, city, popular and help; five rows.
 
-    One pass over the listings: per city, the best-rated, cheapest and
-    most-voted rows (as ordered structs, the restaurant id breaking ties
-    toward the smaller id) and the exact mean rating; then one aggregate
-    over the per-city rows picks the four answers.  With no listings the
-    four answers are null.
+    Each task keeps only its first row in each order, so nothing is sorted
+    or shuffled but the cities' exact mean ratings.  With no listings only
+    the help text is there.
     """
     spark = strict.sparkSession
-    rid = F.col("restaurant_id")
-    per_city = strict.groupBy("city").agg(
-        F.max(F.struct(F.col("rating"), -rid, F.col("name"))).alias("best"),
-        F.min(F.struct(F.col("cost"), rid, F.col("name"))).alias("cheap"),
-        F.max(F.struct(F.col("votes"), -rid, F.col("name"))).alias("popular"),
-        exact_mean("rating").alias("mean"),
-    )
-    picks = per_city.agg(
-        F.max("best").getField("name").alias("best"),
-        F.min("cheap").getField("name").alias("cheap"),
-        F.max("popular").getField("name").alias("popular"),
-        F.min_by("city", F.struct(-F.col("mean"), F.col("city"))).alias("city"),
-    )
-    answers = picks.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(i).alias("intent"), F.col(i).alias("answer")) for i in ["best", "cheap", "city", "popular"]]
-            )
-        ).alias("a")
-    ).select("a.*")
-    helper = spark.range(1).select(F.lit(HELP_INTENT).alias("intent"), F.lit(HELP_TEXT).alias("answer"))
-    return answers.unionByName(helper)
+    cities = strict.groupBy("city").agg(exact_mean("rating").alias("mean"))
+    firsts = {
+        "best": (strict, "name", [F.desc("rating"), F.asc("restaurant_id"), F.desc("name")]),
+        "cheap": (strict, "name", [F.asc("cost"), F.asc("restaurant_id"), F.asc("name")]),
+        "popular": (strict, "name", [F.desc("votes"), F.asc("restaurant_id"), F.desc("name")]),
+        "city": (cities, "city", [F.desc("mean"), F.asc("city")]),
+    }
+    answers = spark.range(1).select(F.lit(HELP_INTENT).alias("intent"), F.lit(HELP_TEXT).alias("answer"))
+    for intent, (rows, answer, order) in firsts.items():
+        answers = answers.unionByName(rows.orderBy(*order).limit(1).select(F.lit(intent).alias("intent"), F.col(answer).alias("answer")))
+    return answers
 
 
 def answer_questions(strict: DataFrame, questions: DataFrame, text_col: str = "question") -> DataFrame:

@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.operators.funnel import recommendation_funnel
 from platewise.operators.request_blocks import FOUND, VOTE_COUNTS, best_in_block, best_of_blocks, in_blocks, pattern_hits, votes_in_block
 from platewise.operators.sql_fragments import STRICT_LISTINGS_CTE
 from platewise.operators.topk import top_k
@@ -144,14 +145,9 @@ def recommend_batch(strict: DataFrame, requests: DataFrame, k: int = TOP_N) -> D
 
 
 def recommend_match_count(strict: DataFrame, requests: DataFrame, k: int = TOP_N) -> DataFrame:
-    """Recommendations each request gets after the top-k cut, 0 included."""
-    asked = checkpointed(distinct_requests(requests))
-    # A request with at least k candidates keeps at least k, one with fewer keeps all.
-    best = in_blocks(merged_listings(strict), asked, best_in_block(k, VOTES_WORTH), FOUND)
-    ids = _request_ids(requests).join(best.groupBy("sig_id").agg(F.sum("copies").alias("n")), "sig_id")
-    return requests.select("request_id").join(ids, "request_id", "left").select(
-        "request_id", F.least(F.coalesce(F.col("n"), F.lit(0)), F.lit(k)).cast("int").alias("results")
-    )
+    """Recommendations each request gets after the top-k cut, 0 included; counted without a search."""
+    counts = recommendation_funnel(strict, requests)
+    return counts.select("request_id", F.least(F.col("matching"), F.lit(k)).cast("int").alias("results"))
 
 
 _S = STRICT_LISTINGS_CTE.strip()

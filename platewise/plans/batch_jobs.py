@@ -1,14 +1,17 @@
 """Batch jobs that write their reports, over a data folder.
 
 Each job takes its input DataFrames and an output folder, writes what it
-produces to a fresh ``run=<time>-<id>`` folder under it and returns the
-written result read back.  Earlier runs are never deleted; the newest run
-folder is the current output (``platewise.session.newest_folder``).  The ``run_*`` functions pick the inputs from a data folder and an
-output folder under the session's checkpoint root.
+produces and returns the written result read back.  The output folder always
+holds the latest run, whole: a run writes aside and then takes the place of
+the one before (``platewise.session.replace_folder``).  The ``run_*``
+functions pick the inputs from a data folder and an output folder under the
+session's checkpoint root.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from platewise.operators.sql_fragments import (
     exact_mean_sql,
 )
 from platewise.operators.topk import top_k
-from platewise.session import fresh_path, input_tag, stage_table, work_path
+from platewise.session import input_name, stage_table, work_path, write_replacing
 from platewise.sources.csv_exports import parse_export_bodies
 from platewise.sources.tables import read_table, table_path
 
@@ -30,7 +33,7 @@ RESTAURANTS_VIEW = "restaurants"
 
 
 def _out(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
-    return work_path(spark, "jobs", job, input_tag(spark, table_path(data_dir, table)))
+    return work_path(spark, "jobs", job, input_name(table_path(data_dir, table)), "current")
 
 
 # -- SQL insights report -------------------------------------------------------
@@ -66,10 +69,8 @@ def restaurant_insights_job(listings: DataFrame, out_dir: str, k: int = 20) -> D
             _REPORT_SQL.format(report="top_cuisines", key="cuisines", rating=rating, cost="CAST(NULL AS DOUBLE)", view=RESTAURANTS_VIEW, k=k)
         ),
     }
-    run = fresh_path(out_dir)
-    for name, report in reports.items():
-        report.write.parquet(f"{run}/{name}")
-    return spark.read.parquet(f"{run}/top_cities").unionByName(spark.read.parquet(f"{run}/top_cuisines"))
+    written = write_replacing(out_dir, **reports)
+    return written["top_cities"].unionByName(written["top_cuisines"])
 
 
 def run_restaurant_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +82,9 @@ def run_restaurant_insights_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def city_cuisine_graph_job(listings: DataFrame, out_dir: str) -> DataFrame:
-    """Write vertices, edges and the six summaries; the summaries read the written edges."""
-    spark = listings.sparkSession
-    run = fresh_path(out_dir)
-    graph.graph_vertices(listings).write.parquet(f"{run}/vertices")
-    graph.graph_edges(listings).write.parquet(f"{run}/edges")
-    edges = spark.read.parquet(f"{run}/edges")
-    graph.graph_summaries(edges).write.parquet(f"{run}/summaries")
-    return spark.read.parquet(f"{run}/summaries")
+    """Write vertices, edges and the six summaries; edges are computed once for both."""
+    edges = stage_table(graph.graph_edges(listings), "edges")
+    return write_replacing(out_dir, vertices=graph.graph_vertices(listings), edges=edges, summaries=graph.graph_summaries(edges))["summaries"]
 
 
 def run_city_cuisine_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +97,7 @@ def run_city_cuisine_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_csv_ingest(exports: DataFrame, out_dir: str) -> DataFrame:
     """Parse every export body into one typed listing table written as Parquet."""
-    run = fresh_path(out_dir)
-    parse_export_bodies(exports).write.parquet(run)
-    return exports.sparkSession.read.parquet(run)
+    return write_replacing(out_dir, listings=parse_export_bodies(exports))["listings"]
 
 
 def run_listing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,16 +138,8 @@ def cuisine_reports(rows: DataFrame) -> dict[str, DataFrame]:
 
 def cuisine_report_job(exports: DataFrame, out_dir: str) -> DataFrame:
     """Parse the exports, split cuisine lists and write the three reports."""
-    spark = exports.sparkSession
-    run = fresh_path(out_dir)
-    parse_export_bodies(exports).select("city", "cuisines", "rating", "votes").write.parquet(f"{run}/rows")
-    rows = spark.read.parquet(f"{run}/rows")
-    result = None
-    for name, report in cuisine_reports(rows).items():
-        report.write.parquet(f"{run}/{name}")
-        written = spark.read.parquet(f"{run}/{name}")
-        result = written if result is None else result.unionByName(written)
-    return result
+    rows = stage_table(parse_export_bodies(exports).select("city", "cuisines", "rating", "votes"), "exported listings")
+    return reduce(DataFrame.unionByName, write_replacing(out_dir, **cuisine_reports(rows)).values())
 
 
 def run_cuisine_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,21 +253,15 @@ WHERE rank <= 10
 # -- recommendation reports ----------------------------------------------------
 
 
-def written(report: DataFrame, out_dir: str) -> DataFrame:
-    """``report`` written to a fresh run folder and read back."""
-    run = fresh_path(out_dir)
-    report.write.parquet(run)
-    return report.sparkSession.read.parquet(run)
-
-
 def run_recommendation_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each recommendation request has few or no results."""
     strict = cleaning.clean_strict(read_table(spark, data_dir, "listings"))
     report = funnel.recommendation_funnel(strict, read_table(spark, data_dir, "rec_requests"))
-    return written(report, _out(spark, "recommendation_funnel_job", data_dir, "rec_requests"))
+    return write_replacing(_out(spark, "recommendation_funnel_job", data_dir, "rec_requests"), funnel=report)["funnel"]
 
 
 def run_similar_restaurants_job(spark: SparkSession, data_dir: str, k: int = similar.SUGGESTIONS) -> DataFrame:
     """For every restaurant, the k of its city that offer the most similar cuisines."""
     strict = cleaning.clean_strict(read_table(spark, data_dir, "listings"))
-    return written(similar.similar_restaurants(strict, k), _out(spark, "similar_restaurants_job", data_dir, "listings"))
+    out = _out(spark, "similar_restaurants_job", data_dir, "listings")
+    return write_replacing(out, similar=similar.similar_restaurants(strict, k))["similar"]

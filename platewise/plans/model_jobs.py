@@ -1,9 +1,10 @@
 """Model jobs over a data folder: fit, evaluate, save, load and score.
 
 Fitted models are saved under the session's checkpoint folder (the
-cluster's shared storage), keyed by the input they were fitted on; each
-fit is saved to a fresh ``run=`` folder, and the newest one is the model
-in service.  Nothing saved earlier is overwritten.
+cluster's shared storage).  A model's path depends on the state of the
+listings it was fitted on, so scoring jobs find the model that belongs to
+the present listings and fit one only if there is none; a new fit on the
+same listings replaces the saved one.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, ml
-from platewise.session import fresh_path, input_tag, move_into_place, newest_folder, work_path
+from platewise.session import exists, fresh_path, input_name, input_tag, replace_folder, work_path, write_replacing
 from platewise.sources.tables import read_table, table_path
 
 FOLDS = 3
@@ -28,7 +29,7 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    return work_path(spark, "models", name, input_tag(spark, table_path(data_dir, "listings")))
+    return work_path(spark, "models", name, input_tag(spark, table_path(data_dir, "listings")), "current")
 
 
 def training_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +53,11 @@ def _train_rows(sided: DataFrame) -> DataFrame:
     return sided.where(F.col("side") == "train").persist()
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Save under a name that appears only once the model is complete."""
-    spark = SparkSession.active()
-    aside = fresh_path(path.rsplit("/", 1)[0], "_saving")
+def save_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Save with the feature steps, replacing a model saved there earlier; returns the saved model, loaded."""
+    aside = fresh_path(f"{path}.attempts")
     model.write().save(aside)
-    if not move_into_place(spark, aside, path):
-        raise FileExistsError(f"there is a model at {path} already")
-    return path
+    return PipelineModel.load(replace_folder(SparkSession.active(), aside, path))
 
 
 def fit_gbt(sided: DataFrame) -> PipelineModel:
@@ -78,16 +76,19 @@ def fit_forest(sided: DataFrame) -> PipelineModel:
         train.unpersist()
 
 
-def gbt_rating_model_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit the boosted-tree model, report hold-out error, save it and check the saved copy predicts the same."""
-    sided = training_sides(spark, data_dir)
+def fit_and_save_gbt(sided: DataFrame, path: str) -> PipelineModel:
+    """Fit the boosted-tree model, save it and check that the saved copy predicts the same."""
     model = fit_gbt(sided)
-    path = model_path or fresh_path(_model_path(spark, "gbt_rating", data_dir))
-    save_model(model, path)
-    loaded = PipelineModel.load(path)
-    test = sided.where(F.col("side") == "test")
-    if ml.count_changed_predictions(model, loaded, test):
+    loaded = save_model(model, path)
+    if ml.count_changed_predictions(model, loaded, sided.where(F.col("side") == "test")):
         raise RuntimeError(f"model saved at {path} predicts differently after loading")
+    return loaded
+
+
+def gbt_rating_model_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit and save the boosted-tree model and report its hold-out error."""
+    sided = training_sides(spark, data_dir)
+    loaded = fit_and_save_gbt(sided, model_path or _model_path(spark, "gbt_rating", data_dir))
     return ml.evaluate_split(loaded, sided, "label")
 
 
@@ -97,16 +98,14 @@ def run_gbt_rating_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _materialize(spark: SparkSession, df: DataFrame, name: str, data_dir: str) -> DataFrame:
     """Write a small job result and read it back, so callers do not refit models when they look at it."""
-    path = fresh_path(work_path(spark, "jobs", name, input_tag(spark, table_path(data_dir, "listings"))))
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_replacing(work_path(spark, "jobs", name, input_name(table_path(data_dir, "listings")), "current"), result=df)["result"]
 
 
 def forest_rating_model_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the random forest on strict rows, report hold-out error and save it for the prediction service."""
     sided = strict_sides(spark, data_dir)
     model = fit_forest(sided)
-    save_model(model, model_path or fresh_path(_model_path(spark, "forest_rating", data_dir)))
+    save_model(model, model_path or _model_path(spark, "forest_rating", data_dir))
     return ml.evaluate_split(model, sided, "rating")
 
 
@@ -115,14 +114,19 @@ def run_forest_rating_model_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def forest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The newest saved forest for these listings, fitted and saved first if there is none."""
-    base = _model_path(spark, "forest_rating", data_dir)
-    newest = newest_folder(spark, base)
-    if newest is not None:
-        return PipelineModel.load(newest)
-    path = fresh_path(base)
-    save_model(fit_forest(strict_sides(spark, data_dir)), path)
-    return PipelineModel.load(path)
+    """The saved forest for these listings, fitted and saved first if there is none."""
+    path = _model_path(spark, "forest_rating", data_dir)
+    if exists(spark, path):
+        return PipelineModel.load(path)
+    return save_model(fit_forest(strict_sides(spark, data_dir)), path)
+
+
+def gbt_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved boosted-tree model for these listings, fitted and saved first if there is none."""
+    path = _model_path(spark, "gbt_rating", data_dir)
+    if exists(spark, path):
+        return PipelineModel.load(path)
+    return fit_and_save_gbt(training_sides(spark, data_dir), path)
 
 
 def cross_validate(rows: DataFrame, folds: int = FOLDS) -> list[tuple[str, int, int, int, float | None]]:
@@ -169,20 +173,11 @@ def rating_model_selection_job(strict: DataFrame, model_path: str) -> DataFrame:
 def run_rating_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rating model predicts better on unseen restaurants; that one is saved, fitted on all."""
     strict = cleaning.clean_strict(_listings(spark, data_dir))
-    report = rating_model_selection_job(strict, fresh_path(_model_path(spark, "chosen_rating", data_dir)))
+    report = rating_model_selection_job(strict, _model_path(spark, "chosen_rating", data_dir))
     return _materialize(spark, report, "rating_model_selection_job", data_dir)
 
 
 def run_gbt_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every prediction request with the saved boosted-tree model, checked against the in-memory fit."""
-    model = fit_gbt(training_sides(spark, data_dir))
-    path = fresh_path(_model_path(spark, "gbt_rating", data_dir))
-    save_model(model, path)
-    loaded = PipelineModel.load(path)
+    """Score every prediction request with the saved boosted-tree model."""
     requests = read_table(spark, data_dir, "prediction_requests").withColumn("avg_cost", F.col("cost"))
-    keep = ["request_id", "votes", "cost"]
-    before = ml.predict(model, requests, ["votes", "cost"], keep)
-    after = ml.predict(loaded, requests, ["votes", "cost"], keep)
-    if ml.predictions_differ(before, after, "request_id"):
-        raise RuntimeError(f"model saved at {path} predicts differently after loading")
-    return _materialize(spark, after, "gbt_score_requests", data_dir)
+    return ml.predict(gbt_model(spark, data_dir), requests, ["votes", "cost"], ["request_id", "votes", "cost"])

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -74,21 +75,66 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder to a name that must be free; False if it is taken.
+
+    The file system itself refuses a taken name, so of two writers only one
+    succeeds, and none moves its folder inside the other's.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path, files = file_system(spark, target)
+    files.mkdirs(path.getParent())
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(hadoop.Path(source), path, no_options)
+    except Py4JJavaError:
+        if files.exists(path):
+            return False
+        raise
+    return True
+
+
 def move_into_place(spark: SparkSession, made: str, place: str) -> bool:
     """Rename a folder that this run wrote to its final name, whole; False if that name is taken.
 
     A folder that lost the race is removed.  Readers of the final name never
     see a half-written folder.
     """
-    source, files = file_system(spark, made)
-    target, _ = file_system(spark, place)
-    files.mkdirs(target.getParent())
-    if not files.exists(target) and files.rename(source, target):
+    if not exists(spark, place) and rename_new(spark, made, place):
         return True
+    source, files = file_system(spark, made)
     files.delete(source, True)
     return False
 
 
+def replace_folder(spark: SparkSession, made: str, place: str) -> str:
+    """Put a finished folder that this run wrote at ``place``, instead of what was there.
+
+    Earlier content is not deleted: it moves to ``<place>.earlier/run=...``.
+    Readers that open ``place`` find one run's output, whole; a table
+    opened before the exchange has to be opened again.
+    """
+    while not rename_new(spark, made, place):
+        try:
+            rename_new(spark, place, fresh_path(f"{place}.earlier"))
+        except Py4JJavaError:
+            # Another writer has moved it already.
+            if exists(spark, place):
+                raise
+    return place
+
+
+def write_replacing(place: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write each table to ``<place>/<name>``, all of them replacing earlier output at once; returns them read back."""
+    spark = next(iter(tables.values())).sparkSession
+    aside = fresh_path(f"{place}.attempts")
+    for name, table in tables.items():
+        table.write.parquet(f"{aside}/{name}")
+    replace_folder(spark, aside, place)
+    return {name: spark.read.schema(table.schema).parquet(f"{place}/{name}") for name, table in tables.items()}
+
+
 def input_tag(spark: SparkSession, *paths: str) -> str:
     """Short tag for the present state of a set of inputs.
 
@@ -104,27 +150,21 @@ def input_tag(spark: SparkSession, *paths: str) -> str:
     return hashlib.sha1("|".join(states).encode()).hexdigest()[:12]
 
 
+def input_name(path: str) -> str:
+    """Short name for an input, the same whatever its state: where output that later runs replace is kept."""
+    return f"{path.rstrip('/').rsplit('/', 1)[-1].removesuffix('.parquet')}-{hashlib.sha1(path.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def fresh_path(base: str, prefix: str = "run") -> str:
     """A new, unused folder under ``base``: ``<base>/<prefix>=<UTC time>-<random id>``.
 
-    Jobs never delete or overwrite earlier output; each run writes a fresh
-    folder, and names sort by time so the newest is the current one.
+    Names sort by time.
     """
     now = time.time()
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now)) + f".{int(now % 1 * 1_000_000):06d}"
     return f"{base.rstrip('/')}/{prefix}={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def newest_folder(spark: SparkSession, base: str, prefix: str = "run") -> str | None:
-    """The newest ``<prefix>=...`` folder under ``base`` (names sort by time), or None."""
-    place, files = file_system(spark, base)
-    if not files.exists(place):
-        return None
-    names = [status.getPath().getName() for status in files.listStatus(place) if status.isDirectory()]
-    runs = sorted(name for name in names if name.startswith(prefix + "="))
-    return f"{base.rstrip('/')}/{runs[-1]}" if runs else None
-
-
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """A checkpointed copy of ``df``, shown as ``name`` in Spark's job list.
 

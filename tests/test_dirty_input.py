@@ -131,7 +131,7 @@ def test_daily_usage_counts_every_event_once(spark):
         record(9, event="heartbeat", timestamp=late), record(10, event="chat_query", timestamp=None),
     ]
     records = spark.createDataFrame(rows * 2, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestamp_type int")
-    assert {tuple(map(str, r)) for r in event_jobs.daily_usage(records).collect()} == {
+    assert {tuple(map(str, r)) for r in event_jobs.daily_usage(event_jobs.counted_events(records)).collect()} == {
         ("2026-03-02", "recommendation", "1", "1", "None"), ("2026-03-01", "recommendation", "1", "0", "None"),
         ("2026-03-02", "rating_prediction", "1", "None", "4.0"), ("None", "chat_query", "1", "None", "None"),
     }

@@ -254,8 +254,7 @@ def test_duplicate_sends(case, block):
     df, rows = case
     got = {r.event: (r.records, r.retries, r.redelivered) for r in events.duplicate_event_sends(df).collect()}
     # Small blocks exercise the carry from one block to the next.
-    prev = events.with_previous_value(df, block=block).select("partition", "offset", "previous_value", "has_previous")
-    prev = {(r.partition, r.offset): (r.previous_value, r.has_previous) for r in prev.collect()}
+    marked = {(r.topic, r.partition, r.offset): r.retry for r in events.with_retries(df, block=block).collect()}
     seen, extra = {}, {}
     for rec in rows:
         key = (rec["topic"], rec["partition"], rec["offset"])
@@ -268,10 +267,10 @@ def test_duplicate_sends(case, block):
     for key in sorted(seen):
         rec = seen[key]
         before = last.get(key[:2])
-        assert prev[(key[1], key[2])] == ((before["value"] if before else None), before is not None)
         retry = before is not None and rec["value"] is not None and rec["value"] == before["value"]
+        assert marked.pop(key) == retry
         t = _event_type(rec["value"])
         n, r, x = want.get(t, (0, 0, 0))
         want[t] = (n + 1, r + int(retry), x + extra.get(key, 0))
         last[key[:2]] = rec
-    assert got == want
+    assert got == want and not marked

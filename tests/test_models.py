@@ -83,3 +83,14 @@ def test_scaling_keeps_ratios(spark, small_dir, column):
     out = "votes_scaled" if column == "votes" else "cost_scaled"
     ratios = joined.select((F.col(out) / F.col(column)).alias("r")).agg(F.min("r"), F.max("r")).first()
     assert ratios[0] > 0 and ratios[1] == pytest.approx(ratios[0])
+
+
+def test_scoring_uses_the_saved_model(spark, small_dir, monkeypatch):
+    first = model_jobs.run_gbt_score_requests(spark, small_dir).toPandas()
+
+    def refuse(*_):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(model_jobs, "fit_gbt", refuse)
+    assert_same_rows(model_jobs.run_gbt_score_requests(spark, small_dir).toPandas(), first)
+    assert first.prediction.notna().any()

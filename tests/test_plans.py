@@ -1,5 +1,6 @@
-"""Plan shape: filters and columns reach the scan, no Python evaluation,
-no cartesian products, and results do not depend on partitioning."""
+"""Plan shape: filters and columns reach the scan, no Python functions called
+on columns (requests are searched in pandas, block by block), no cartesian
+products, no sorting for maxima, and results do not depend on partitioning."""
 
 from __future__ import annotations
 
@@ -25,12 +26,16 @@ PLANNED = [
 
 
 @pytest.mark.parametrize("run", PLANNED, ids=lambda f: f.__name__)
-def test_no_python_rows_or_cartesian_products(spark, small_dir, run):
+def test_no_python_columns_or_cartesian_products(spark, small_dir, run):
     plan = plan_of(run(spark, small_dir))
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert bad not in plan, bad
 
 
+def test_answers_need_no_sorted_listings(spark, small_dir):
+    assert "SortAggregate" not in plan_of(runs.run_answer_questions(spark, small_dir))
+
+
 def read_columns(df) -> set[str]:
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = re.findall(r"ReadSchema: struct<([^>]*)>", plan)

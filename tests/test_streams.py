@@ -14,7 +14,7 @@ from platewise.sources.tables import stream_table
 from platewise.streaming import events as sev
 from platewise.streaming.listings import microbatch_cuisine_report
 from platewise.streaming.requests import REQUEST_SCHEMA, serve_recommendation_stream
-from platewise.session import fresh_path, newest_folder
+from platewise.session import rename_new, write_replacing
 from platewise.streaming.runner import append_parquet, append_updates, latest_per_key, read_batches, write_batch
 
 from .conftest import data_root
@@ -145,11 +145,19 @@ def test_latest_row_per_key_with_a_null_key(spark, scratch):
     assert got == {"x": 3, None: 1}
 
 
-def test_newest_run_folder_wins(spark, scratch):
-    base = os.path.join(scratch, "reports")
-    assert newest_folder(spark, base) is None
-    first = fresh_path(base)
-    spark.range(1).write.parquet(first)
-    second = fresh_path(base)
-    spark.range(2).write.parquet(second)
-    assert newest_folder(spark, base) == second
+def test_a_run_takes_the_place_of_the_one_before(spark, scratch):
+    place = os.path.join(scratch, "reports", "current")
+    for rows in (1, 2, 3):
+        written = write_replacing(place, one=spark.range(rows), other=spark.range(rows * 10))
+        assert written["one"].count() == spark.read.parquet(f"{place}/one").count() == rows
+        assert sorted(os.listdir(place)) == ["one", "other"] and written["other"].count() == rows * 10
+    # What was there before is kept beside it.
+    assert len(os.listdir(f"{place}.earlier")) == 2
+
+
+def test_a_taken_name_is_left_as_it_is(spark, scratch):
+    for name in ("a", "b"):
+        os.makedirs(os.path.join(scratch, name, name))
+    assert not rename_new(spark, f"{scratch}/a", f"{scratch}/b")
+    assert os.listdir(f"{scratch}/b") == ["b"] and rename_new(spark, f"{scratch}/a", f"{scratch}/c")
+    assert os.listdir(f"{scratch}/c") == ["a"]
