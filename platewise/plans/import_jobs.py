@@ -31,7 +31,7 @@ def import_listing_folder(spark: SparkSession, folder: str, out_dir: str, files_
     """Import the CSV files that are new in ``folder``; returns ``files``, with those of earlier runs.
 
     A file is known by its name: one that changes after its import is not read
-    again.  Files are parsed whole, as quoted cells may hold line breaks, so
+    again.  A file of no bytes is passed over and has no row.  Files are parsed whole, as quoted cells may hold line breaks, so
     each must fit into a task's memory.
     """
     path, files = file_system(spark, folder)
