@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.frames import text_slices
+from platewise.llm.frames import small_if_counted, text_slices
 from platewise.session import checkpointed
 
 UNKNOWN = "und"
@@ -112,11 +112,20 @@ def subword_counts(docs: DataFrame) -> DataFrame:
 
 
 def training_sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
-    """At most so many documents of each language, by a hash of their ids; texts are read for these only."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-    chosen = checkpointed(ids.where(F.col("place") <= rows_per_language).select("doc_id", "place"))
-    return docs.where("lang IS NOT NULL AND text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    """``lang`` and ``text`` of at most so many documents of each language, by a hash of id and text.
+
+    Rows that repeat both count as one; those that share only an id, or have
+    none, are told apart by their texts.  Each task passes on the rows below
+    a hash that about twice as many as needed stay below, so what meets for
+    the final choice doesn't grow with the corpus.
+    """
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("doc_id", "text").alias("key"))
+    sizes = checkpointed(labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("size")))
+    place = F.col("key") / 2.0**64 + 0.5
+    drawn = labelled.join(small_if_counted(sizes), "lang").where(place * F.col("size") <= 2 * rows_per_language + 50)
+    order = Window.partitionBy("lang").orderBy("key")
+    ranked = drawn.dropDuplicates(["lang", "key"]).withColumn("place", F.row_number().over(order))
+    return ranked.where(F.col("place") <= rows_per_language).select("lang", "text")
 
 
 def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, epochs: int = 12, rate: float = 2.0) -> LanguageModel:
@@ -241,7 +250,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def held_out() -> Column:
-    """Whether a document only judges models: so does a third of them, by a checksum of the id."""
+    """Whether a document only judges models: so does a third of them, by a checksum of the id.
+
+    It is null for documents without an id, which neither train nor judge.
+    """
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 

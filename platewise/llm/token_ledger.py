@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.frames import text_slices
 from platewise.llm.tokens import encode_texts
-from platewise.session import fresh_path
+from platewise.session import exists, fresh_path, move_into_place
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -52,19 +52,13 @@ def commit(ledger: str, batch: str, added: DataFrame | None = None, removed: Dat
     if not changes:
         raise ValueError("a batch needs rows that were added or removed")
     spark = changes[0].sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    place = path(f"{ledger}/batches/batch={quote(batch, safe='')}")
-    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(place):
+    place = f"{ledger}/batches/batch={quote(batch, safe='')}"
+    if exists(spark, place):
         return False
     total = changes[0] if len(changes) == 1 else changes[0].unionByName(changes[1])
     aside = fresh_path(f"{ledger}/aside", "attempt")
     total.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).coalesce(1).write.parquet(aside)
-    files.mkdirs(place.getParent())
-    if not files.exists(place) and files.rename(path(aside), place):
-        return True
-    files.delete(path(aside), True)
-    return False
+    return move_into_place(spark, aside, place)
 
 
 def ledger_totals(spark: SparkSession, ledger: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.frames import text_slices
-from platewise.llm.stores import open_folder
+from platewise.llm.stores import open_folder, shared_uri
 from platewise.llm.tokens import encode_texts
 
 #: Stands for a document without an id.
@@ -68,6 +68,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     side by side; an empty table gives an empty manifest.
     """
 
+    folder = shared_uri(docs.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}"
@@ -111,6 +113,8 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` holds unsigned 32-bit little-endian integers.  Checksums are verified.
     """
 
+    folder = shared_uri(spark, folder)
+
     def rows(store, path: str, start: int) -> Iterator[tuple]:
         with store.open_input_file(f"{path}.index") as index:
             offsets = np.frombuffer(index.read(), "<u8").tolist()

@@ -181,6 +181,15 @@ def test_languages_of_held_out_texts(spark):
     assert not language_id.predict_languages(docs.where("doc_id = 603"), model).first().accepted
 
 
+def test_training_samples_stay_small_whatever_ids_repeat(spark):
+    # Made-up rows: one id for 700 texts, one row 300 times, and no id at all.
+    rows = [(1, f"text {i}", "aa") for i in range(700)] + [(2, "the same", "aa")] * 300 + [(None, f"none {i}", "bb") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = [tuple(r) for r in language_id.training_sample(docs, 100).collect()]
+    assert sum(lang == "aa" for lang, _ in found) == 100 and sum(lang == "bb" for lang, _ in found) == 30
+    assert len(set(found)) == 130
+
+
 def test_unlabelled_languages_are_rejected_despite_odd_labels(spark):
     # Made-up languages: "dd" has no label and shares half of its syllables with "aa" and "bb".
     rng = random.Random(6)
