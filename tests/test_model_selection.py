@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml import PipelineModel
 
+from platewise.operators import ml
 from platewise.plans import model_jobs
 
 
@@ -24,3 +26,14 @@ def test_models_share_folds_and_the_better_one_is_saved(spark, scratch):
 def test_ties_go_to_the_forest_and_empty_folds_have_no_error():
     assert model_jobs.better_model([("gbt", 1, 2, 1, 0.5), ("forest", 1, 2, 1, 0.5), ("mean", 1, 2, 1, 0.1)]) == "forest"
     assert model_jobs.better_model([("gbt", 1, 0, 0, None), ("forest", 1, 0, 0, None)]) == "forest"
+
+
+def test_large_tables_are_merged_without_losing_a_row(spark, monkeypatch):
+    monkeypatch.setattr(ml, "SINGLE_ROWS", 1000)
+    monkeypatch.setattr(ml, "RANGES", 64)
+    rows = spark.range(120_000).selectExpr("id AS restaurant_id", "id * 7 % 6000 AS votes", "100.0D + id % 900 AS cost", "id % 50 / 10 AS rating")
+    merged = ml.weighted_rows(rows, ["votes", "cost"], "rating")
+    found = merged.selectExpr("count(*) AS n", "sum(weight) AS rows", "sum(weight * rating) / sum(weight) AS mean").first()
+    assert found.n < 60_000 and found.rows == 120_000 and found.mean == pytest.approx(2.45)
+    few = ml.weighted_rows(rows.limit(1000), ["votes", "cost"], "rating")
+    assert few.count() == 1000 and few.where("weight <> 1").isEmpty()
