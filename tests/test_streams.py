@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, events, recommend
+from platewise.plans import event_jobs
 from platewise.sources.event_topic import read_topic, stream_topic
 from platewise.sources.tables import stream_table
 from platewise.streaming import events as sev
@@ -161,3 +162,10 @@ def test_a_taken_name_is_left_as_it_is(spark, scratch):
     assert not rename_new(spark, f"{scratch}/a", f"{scratch}/b")
     assert os.listdir(f"{scratch}/b") == ["b"] and rename_new(spark, f"{scratch}/a", f"{scratch}/c")
     assert os.listdir(f"{scratch}/c") == ["a"]
+
+
+def test_decoded_rows_are_kept_in_files_not_in_memory(spark, small_dir):
+    found = event_jobs.run_event_decode_stream_job(spark, small_dir)
+    assert found.inputFiles()
+    want = events.decode_events(read_topic(spark, os.path.join(small_dir, "event_records.parquet")))
+    assert_same_rows(found.toPandas(), want.toPandas())
