@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 
 from platewise.operators import request_blocks
@@ -16,3 +18,12 @@ def test_listings_are_not_searched_again_for_every_budget(monkeypatch):
     requests = pd.DataFrame({"sig_id": range(200), "city": "Delhi", "budget": [i * 9.0 + 100 for i in range(200)], "min_rating": 1.0, "pattern": "", "request_block": 0})
     found = request_blocks.best_in_block(5, 0.5)(listings.assign(city="Delhi"), requests)
     assert found.sig_id.nunique() == 200 and sum(seen) < 20 * n
+
+
+def test_plain_patterns_match_as_regular_expressions_do(monkeypatch):
+    texts = ["Thai, Cafe", "thai", "", "North Indian", "Café"]
+    patterns = ["Thai", "Cafe|Indian", "Thai|", "North Indian, ", "é", "^Thai", "a.", "("]
+    want = [[bool(re.search(p, t)) for t in texts] if p != "(" else [False] * 5 for p in patterns]
+    assert [request_blocks.pattern_hits(p, texts).tolist() for p in patterns] == want
+    monkeypatch.setattr(request_blocks.re, "compile", None)
+    assert request_blocks.pattern_hits("Cafe|Indian", texts).tolist() == want[1]
