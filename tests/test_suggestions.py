@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,18 @@ def test_counts_within_budget_and_rating():
         assert well_rated.tolist() == [int(copies[(cost <= b) & (rating >= r)].sum()) for b, r in zip(budget, least)]
 
 
+def test_a_block_of_sets_gives_only_the_best_of_each():
+    draw = random.Random(8)
+    names = [f"c{i}" for i in range(9)]
+    offers = [np.array(draw.sample(names, 3), object) for _ in range(1200)]
+    sets = pd.DataFrame({"cuisines": offers, "ids": [np.array([i]) for i in range(1200)], "ratings": [np.array([i % 50 / 10]) for i in range(1200)]})
+    found = similar.nearest_in_block(4)(sets, sets[:30].assign(sig_id=range(30)))
+    for i in range(30):
+        near = sorted((-len({*offers[i]} & {*other}) / len({*offers[i]} | {*other}), -(j % 50) / 10, j) for j, other in enumerate(offers))[:4]
+        assert found.similar_id[found.set_id == i].tolist() == [j for _, _, j in near]
+    assert len(found) == 30 * 4
+
+
 def test_hourly_trends_count_local_times_in_their_zone(spark, small_dir):
     got = {(row.window_start, row.city): row.events for row in event_jobs.run_trending_cities_hourly(spark, small_dir).collect()}
     typed = events.normalize_events(read_topic(spark, f"{small_dir}/event_records.parquet"), zone="+05:30")
