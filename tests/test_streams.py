@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from platewise.operators import cleaning, events, recommend
 from platewise.plans import event_jobs
+from platewise.plans.batch_jobs import cuisine_reports
 from platewise.sources.event_topic import read_topic, stream_topic
 from platewise.sources.tables import stream_table
 from platewise.streaming import events as sev
-from platewise.streaming.listings import microbatch_cuisine_report
+from platewise.streaming.listings import batch_reports, microbatch_cuisine_report
 from platewise.streaming.requests import REQUEST_SCHEMA, serve_recommendation_stream
 from platewise.session import rename_new, write_replacing
 from platewise.streaming.runner import append_parquet, append_updates, latest_per_key, read_batches, write_batch
@@ -127,6 +128,14 @@ def test_microbatch_reports_one_folder_per_batch(spark, scratch):
     assert got.where(F.col("report") == "cuisine_popularity").count() == 40
 
 
+def test_reports_of_a_batch_take_one_pass(spark, small_dir):
+    listings = spark.read.parquet(f"{small_dir}/listings.parquet")
+    got, reports = batch_reports(listings), cuisine_reports(listings)
+    want = reports["city_cuisine_rating"].unionByName(reports["cuisine_popularity"])
+    assert_same_rows(got.toPandas(), want.toPandas())
+    assert got._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
 def test_replayed_batch_is_read_once(spark, scratch):
     out = os.path.join(scratch, "out")
     rows = spark.createDataFrame([(1, "a"), (2, None)], "n long, key string")
