@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pandas as pd
 
 from platewise.operators import request_blocks
@@ -25,5 +26,24 @@ def test_plain_patterns_match_as_regular_expressions_do(monkeypatch):
     patterns = ["Thai", "Cafe|Indian", "Thai|", "North Indian, ", "é", "^Thai", "a.", "("]
     want = [[bool(re.search(p, t)) for t in texts] if p != "(" else [False] * 5 for p in patterns]
     assert [request_blocks.pattern_hits(p, texts).tolist() for p in patterns] == want
+    assert [request_blocks.CuisineTexts(texts).hits(p).tolist() for p in patterns] == want
     monkeypatch.setattr(request_blocks.re, "compile", None)
     assert request_blocks.pattern_hits("Cafe|Indian", texts).tolist() == want[1]
+
+
+def test_votes_are_counted_for_many_listings_at_once(monkeypatch):
+    draw, n, words = np.random.default_rng(5), 640, []
+    count_before = request_blocks.count_before
+    monkeypatch.setattr(request_blocks, "count_before", lambda chosen, places: words.append(len(chosen)) or count_before(chosen, places))
+    listings = pd.DataFrame({name: draw.integers(0, top, n) for name, top in {"rating": 6, "cost": 30, "votes": 90}.items()})
+    listings = listings.assign(cuisines=draw.choice(["Thai", "Cafe, Thai", "Cafe"], n), copies=draw.integers(1, 5, n))
+    asked = [(i, float(draw.integers(0, 31)), float(draw.integers(0, 6)), pattern) for i, pattern in enumerate(["", "Thai", "^Cafe", "none"] * 9)]
+    requests = pd.DataFrame(asked, columns=["sig_id", "budget", "min_rating", "pattern"]).assign(wanted=[np.array([0, 17, 89])] * len(asked))
+    want = set()
+    for i, budget, least, pattern in asked:
+        found = listings[(listings.cost <= budget) & (listings.rating >= least) & listings.cuisines.str.contains(pattern)]
+        for votes in (0, 17, 89):
+            want.add((i, votes, found.copies[found.votes < votes].sum(), found.copies[found.votes == votes].sum(), found.copies.sum()))
+    got = request_blocks.votes_in_block(listings, requests)[["sig_id", "votes", "fewer", "equal", "n"]]
+    assert {row for row in got.itertuples(index=False, name=None)} == {row for row in want if row[0] % 4 != 3}
+    assert max(words) == n // 64 + 1
