@@ -47,6 +47,13 @@ def test_counts_within_budget_and_rating():
         assert well_rated.tolist() == [int(copies[(cost <= b) & (rating >= r)].sum()) for b, r in zip(budget, least)]
 
 
+def test_few_requests_are_counted_without_ranking_the_ratings(monkeypatch):
+    cost, rating, copies = np.array([3.0, 1.0, 2.0]), np.array([4.0, 2.0, 5.0]), np.array([1, 2, 3])
+    monkeypatch.setattr(np, "unique", None)
+    affordable, well_rated = funnel.count_within(cost, rating, copies, np.array([2.0, 9.0, 0.0]), np.array([3.0, 4.5, 0.0]))
+    assert affordable.tolist() == [5, 6, 0] and well_rated.tolist() == [3, 3, 0]
+
+
 def test_a_block_of_sets_gives_only_the_best_of_each():
     draw = random.Random(8)
     names = [f"c{i}" for i in range(9)]
