@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import weakref
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,8 @@ import pytest
 
 import corpus_pipeline
 from platewise.llm import packing, token_ledger, token_records, vector_links, warc
-from platewise.llm.tokens import encode_texts, load_tokenizer, tokenizer_file
+from platewise.llm.frames import text_slices
+from platewise.llm.tokens import encode_each, encode_texts, load_tokenizer, tokenizer_file
 
 TEXTS = [
     "", None, " \n\t ", "A.b.c,d's It's I'M x.'s <|endoftext|> ok", "<|ENDOFTEXT|> a", "naïve,Straße ΑΣ ς İstanbul a\u0085b a\x1cb \x00",
@@ -165,3 +168,29 @@ def test_pipeline_stages_on_repeats_and_an_empty_table(spark, tmp_path):
         pieces = corpus_pipeline.run(spark, str(folder))
         assert (pieces.count() > 0) == bool(kept)
         assert {r.doc_id for r in pieces.select("doc_id").collect()} <= set(range(10))
+
+
+def test_a_batch_is_freed_before_the_next_one_is_read():
+    held = []
+
+    def batches():
+        for _ in range(2):
+            batch = pa.record_batch({"text": ["one two"] * 3})
+            known = weakref.ref(batch)
+            yield batch
+            del batch
+            held.append(known() is not None)
+
+    assert sum(part.num_rows for part in text_slices(batches(), size=7)) == 6
+    assert held == [False, False]
+
+
+def test_the_tokenizer_gets_few_texts_at_once():
+    sizes = []
+
+    def encode(texts, add_special_tokens):
+        sizes.append(len(texts))
+        return [SimpleNamespace(ids=[int(text)]) for text in texts]
+
+    assert encode_each(SimpleNamespace(encode_batch_fast=encode), [str(i) for i in range(1200)]) == [[i] for i in range(1200)]
+    assert max(sizes) <= 500
