@@ -47,3 +47,17 @@ def test_votes_are_counted_for_many_listings_at_once(monkeypatch):
     got = request_blocks.votes_in_block(listings, requests)[["sig_id", "votes", "fewer", "equal", "n"]]
     assert {row for row in got.itertuples(index=False, name=None)} == {row for row in want if row[0] % 4 != 3}
     assert max(words) == n // 64 + 1
+
+
+def test_listings_found_for_a_pattern_are_listed_once_for_all_its_requests():
+    draw, n = np.random.default_rng(8), 3000
+    listings = pd.DataFrame({name: draw.integers(0, top, n) for name, top in {"rating": 50, "cost": 300, "votes": 900}.items()})
+    listings = listings.assign(restaurant_id=range(n), cuisines=draw.choice(["Thai", "Cafe"], n), copies=1)
+    requests = pd.DataFrame({"sig_id": range(400), "budget": draw.integers(0, 300, 400) * 1.0, "min_rating": draw.integers(0, 50, 400) * 1.0, "pattern": "Thai", "search_id": 0})
+    searches = pd.DataFrame({"sig_id": [0], "pattern": ["Thai"], "budgets": [requests.budget.unique()]})
+    hopeful = request_blocks.hopeful_in_block(5)(listings, searches)
+    assert hopeful.restaurant_id.is_unique and len(hopeful) < n / 5
+    want = request_blocks.best_in_block(5, 20)(listings, requests)
+    got = request_blocks.best_in_block(5, 20, request_blocks.of_searches)(hopeful, requests)
+    assert len(want) > 5 * len(hopeful)
+    assert {*zip(got.sig_id, got.restaurant_id)} == {*zip(want.sig_id, want.restaurant_id)}
