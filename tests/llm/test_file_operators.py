@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from platewise.llm import packing, token_ledger, token_records, vector_links, warc
+from platewise.llm import packing, token_ledger, token_records, tokens, vector_links, warc
 from platewise.llm.frames import text_slices
 from platewise.llm.tokens import encode_each, encode_texts, load_tokenizer, tokenizer_file
 
@@ -38,6 +38,16 @@ def test_batch_ids_are_the_librarys(name):
     assert len(encode_texts(tokenizer_file(name), pa.array([], pa.string())).ends) == 0
 
 
+def test_only_words_not_met_lately_are_tokenized(monkeypatch):
+    seen, encode_words = [], tokens.encode_words
+    monkeypatch.setattr(tokens, "encode_words", lambda tokenizer, words: seen.append(sorted(words)) or encode_words(tokenizer, words))
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 4)
+    tokens.known_words.cache_clear()
+    for text in ["red fish", "fish red blue fish", "one red two three", "blue red"]:
+        assert encode_texts(tokenizer_file(), pa.array([text]), 2).ids.tolist() == library_ids(text, 2)
+    assert seen == [["fish", "red"], ["blue"], ["one", "three", "two"], ["blue"]]
+
+
 def test_token_records_round_trip(spark, docs, scratch):
     token_records.write_token_records(docs, scratch + "/records", tokenizer_file(), 1)
     found = sorted(token_records.read_token_records(spark, scratch + "/records").collect(), key=lambda r: r.start)
